@@ -252,3 +252,127 @@ def batch_date_check(spark: SparkSession, root: str) -> DataFrame:
 
 def transform_runs(spark: SparkSession, root: str) -> DataFrame:
     return item_checks.transform_runs(Tables(spark, root).quote_pages())
+
+
+# ---- Publishing -------------------------------------------------------------------
+
+
+def _fresh_warehouse(spark: SparkSession, root: str, label: str):
+    from quoteyard.plans.warehouse import Warehouse
+    from quoteyard.session import new_output_dir
+
+    return Warehouse(spark, new_output_dir(spark, label), base_root=root)
+
+
+def publish_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Transform, gate and publish every collected run into a fresh warehouse
+    whose initial version is the given Staging and Mart; returns each run's
+    outcome."""
+    from quoteyard.plans import publish
+
+    wh = _fresh_warehouse(spark, root, "publish")
+    publish.publish(wh, Tables(spark, root).quote_pages())
+    return publish.latest_receipts(wh).select(*publish.OUTCOME_COLUMNS)
+
+
+def verify_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every run, then verify the published dates from a fresh read."""
+    from quoteyard.plans import publish
+
+    wh = _fresh_warehouse(spark, root, "verify")
+    publish.publish(wh, Tables(spark, root).quote_pages())
+    return publish.verify(wh)
+
+
+def skip_empty_source(spark: SparkSession, root: str) -> DataFrame:
+    from quoteyard.plans import publish
+
+    return publish.skip_empty_source(Tables(spark, root).quote_pages())
+
+
+def staging_load(spark: SparkSession, root: str) -> DataFrame:
+    """Append valid runs' typed rows to Staging; returns rows loaded per run."""
+    from quoteyard.operators.item_checks import TransformStage
+    from quoteyard.plans import publish
+    from quoteyard.session import new_output_dir
+
+    t = Tables(spark, root)
+    stage = TransformStage(t.quote_pages())
+    loaded, _ = publish.staging_load(new_output_dir(spark, "staging-load"), t.stock_prices(), stage)
+    return loaded
+
+
+def staging_load_check(spark: SparkSession, root: str) -> DataFrame:
+    from quoteyard.operators.item_checks import TransformStage
+    from quoteyard.plans import publish
+
+    t = Tables(spark, root)
+    return publish.staging_load_check(t.stock_prices(), TransformStage(t.quote_pages(), materialize=None))
+
+
+def snapshot_delete(spark: SparkSession, root: str) -> DataFrame:
+    """Remove every collected date from Staging and Mart; rows lost per date."""
+    from pyspark.sql import functions as F
+
+    from quoteyard.plans import publish
+
+    t = Tables(spark, root)
+    wh = _fresh_warehouse(spark, root, "delete")
+    dates = t.quote_pages().select(F.col("requested_base_date").alias("base_date"))
+    return publish.snapshot_delete(wh, dates)
+
+
+def snapshot_replace(spark: SparkSession, root: str) -> DataFrame:
+    """Staging with every collected date replaced by its latest valid run."""
+    from quoteyard.operators.item_checks import TransformStage
+    from quoteyard.plans import publish
+    from quoteyard.session import new_output_dir
+
+    t = Tables(spark, root)
+    qp = t.quote_pages()
+    return publish.snapshot_replace(new_output_dir(spark, "replace"), t.stock_prices(), qp, TransformStage(qp))
+
+
+def mart_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The Mart after merging rankings recomputed from current Staging."""
+    from quoteyard.plans import publish
+    from quoteyard.session import new_output_dir
+
+    t = Tables(spark, root)
+    return publish.mart_upsert(new_output_dir(spark, "upsert"), t.stock_prices(), t.published_rankings())
+
+
+# ---- Dates, backfill, re-collection --------------------------------------------
+
+
+def latest_available_date(spark: SparkSession, root: str) -> DataFrame:
+    from quoteyard.plans import dates
+
+    t = Tables(spark, root)
+    return dates.latest_available_date(t.run_requests(), t.quote_pages())
+
+
+def resolve_run_dates(spark: SparkSession, root: str) -> DataFrame:
+    from quoteyard.plans import dates
+
+    t = Tables(spark, root)
+    return dates.resolve_run_dates(t.run_requests(), t.quote_pages())
+
+
+def recollect_dates(spark: SparkSession, root: str) -> DataFrame:
+    from quoteyard.operators.item_checks import TransformStage
+    from quoteyard.plans import dates, publish
+
+    qp = Tables(spark, root).quote_pages()
+    outcomes = publish.run_outcomes(qp, TransformStage(qp, materialize=None))
+    return dates.recollect_dates(outcomes, qp)
+
+
+def backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every date of each requested range up to its first failing
+    date into a fresh warehouse, then verify; returns each date's status."""
+    from quoteyard.plans import backfill as bf
+
+    wh = _fresh_warehouse(spark, root, "backfill")
+    t = Tables(spark, root)
+    return bf.run_backfill(wh, t.run_requests(), t.quote_pages())
