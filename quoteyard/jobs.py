@@ -376,3 +376,94 @@ def backfill(spark: SparkSession, root: str) -> DataFrame:
     wh = _fresh_warehouse(spark, root, "backfill")
     t = Tables(spark, root)
     return bf.run_backfill(wh, t.run_requests(), t.quote_pages())
+
+
+# ---- Collection ---------------------------------------------------------------
+
+
+def raw_append(spark: SparkSession, root: str) -> DataFrame:
+    """Append the recorded pages to a fresh Raw table (first arrival per page
+    key wins); returns the stored table."""
+    from quoteyard.plans import ingest
+    from quoteyard.session import new_output_dir
+
+    path = new_output_dir(spark, "raw-append") + "/raw"
+    _, table = ingest.raw_append(spark, Tables(spark, root).quote_pages(), path)
+    return table
+
+
+def ingest_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the recorded responses per run, keep valid runs in Raw, and
+    return each run's receipt."""
+    from quoteyard.operators.raw import distinct_pages
+    from quoteyard.plans import ingest
+    from quoteyard.session import new_output_dir
+
+    t = Tables(spark, root)
+    receipts, _ = ingest.ingest(spark, t.fetch_log(), distinct_pages(t.quote_pages()), new_output_dir(spark, "ingest"))
+    return receipts
+
+
+def paged_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """Resolve the run requests to dates and fetch every page of each date
+    through the recorded transport (first recorded collection of the date)."""
+    from pyspark.sql import functions as F
+
+    from quoteyard.plans import dates, ingest
+    from quoteyard.sources.transport import RecordedTransport
+
+    t = Tables(spark, root)
+    resolved = dates.resolve_run_dates(t.run_requests(), t.quote_pages()).where(F.col("base_date").isNotNull())
+    wanted = resolved.where(F.col("page_size") > 0).select("base_date", "page_size").dropDuplicates(["base_date"])
+    return ingest.paged_fetch(wanted, RecordedTransport(t.fetch_log()))
+
+
+# ---- Streaming ----------------------------------------------------------------------
+
+
+def stream_raw_append(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the recorded pages into a fresh Raw table; returns the table."""
+    from quoteyard.session import new_output_dir
+    from quoteyard.sources.tables import table_path
+    from quoteyard.streaming import raw_stream
+
+    out = new_output_dir(spark, "stream-raw")
+    return raw_stream.stream_raw_append(spark, table_path(root, "quote_pages"), f"{out}/raw", f"{out}/checkpoint")
+
+
+def stream_ingest_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the recorded responses through run validation into Raw; returns
+    each run's receipt."""
+    from quoteyard.operators.raw import distinct_pages
+    from quoteyard.session import new_output_dir
+    from quoteyard.sources.tables import table_path
+    from quoteyard.streaming import ingest_stream
+
+    out = new_output_dir(spark, "stream-ingest")
+    stored = distinct_pages(Tables(spark, root).quote_pages())
+    return ingest_stream.stream_ingest_runs(spark, table_path(root, "fetch_log"), stored, out, f"{out}/checkpoint")
+
+
+def incremental_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the stored pages through publishing into a fresh warehouse whose
+    initial version is the given Staging and Mart; returns run outcomes."""
+    from quoteyard.sources.tables import table_path
+    from quoteyard.streaming import publish_stream
+
+    wh = _fresh_warehouse(spark, root, "stream-publish")
+    return publish_stream.incremental_publish(spark, table_path(root, "quote_pages"), wh, wh.path("checkpoint"))
+
+
+def daily_run(spark: SparkSession, root: str) -> DataFrame:
+    """Scheduled job for every run request: resolve, collect through the
+    recorded transport (attempt k replays the k-th recorded collection of the
+    date), keep valid runs, publish and verify."""
+    from quoteyard.plans import daily
+    from quoteyard.sources.transport import RecordedTransport
+
+    t = Tables(spark, root)
+    wh = _fresh_warehouse(spark, root, "daily")
+    fetch_log = t.fetch_log()
+    return daily.daily_run(
+        spark, wh, t.run_requests(), t.quote_pages(), lambda attempt: RecordedTransport(fetch_log, attempt)
+    )

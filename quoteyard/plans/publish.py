@@ -20,7 +20,7 @@ from quoteyard.operators.item_checks import TransformStage
 from quoteyard.operators.mart import build_rankings, current_snapshot
 from quoteyard.operators.raw import RUN, run_first_pages, success_pages
 from quoteyard.operators.raw_checks import PAGE_RULES, raw_quality_report
-from quoteyard.plans.warehouse import STAGING_COLUMNS, Warehouse, new_publish_id, next_seq
+from quoteyard.plans.warehouse import BASE_VERSION, STAGING_COLUMNS, Warehouse, new_publish_id, next_seq
 from quoteyard.session import job_timestamp
 
 OUTCOME_COLUMNS = ["run_id", "base_date", "status", "error_class", "staging_row_count", "mart_row_count"]
@@ -167,6 +167,7 @@ def publish(
             F.lit(ts).cast("timestamp").alias("logged_at"),
         )
         wh.commit(pointers)
+    _revert_unpublished(wh, outcomes, winners, current, ts)
     wh.append_receipts(outcomes.select(*OUTCOME_COLUMNS).withColumn("seq", F.lit(next_seq())))
     result = outcomes.select(*OUTCOME_COLUMNS)
     todo.unpersist()
@@ -175,6 +176,37 @@ def publish(
     return result
 
 
+def _revert_unpublished(wh: Warehouse, outcomes: DataFrame, winners: DataFrame, current: DataFrame, ts) -> None:
+    """Dates of the input that point at a run which is no longer published,
+    and have no published run left, go back to their base rows."""
+    input_dates = outcomes.select("base_date").distinct()
+    stale = (
+        current.where(F.col("visible_run").isNotNull())
+        .join(input_dates, "base_date", "left_semi")
+        .join(winners.select("base_date"), "base_date", "left_anti")
+        .join(
+            outcomes.where(F.col("status") != "published").select(F.col("run_id").alias("visible_run"), "base_date"),
+            ["base_date", "visible_run"],
+            "left_semi",
+        )
+    )
+    if stale.limit(1).count() == 0:
+        return
+    seq = next_seq()
+    wh.commit(
+        stale.select(
+            "base_date",
+            F.lit(seq).alias("seq"),
+            F.lit(BASE_VERSION).alias("publish_id"),
+            F.lit(None).cast("string").alias("run_id"),
+            F.lit(None).cast("date").alias("requested_base_date"),
+            F.lit(0).cast("bigint").alias("staging_rows"),
+            F.lit(0).cast("bigint").alias("mart_rows"),
+            F.lit(ts).cast("timestamp").alias("logged_at"),
+        )
+    )
+
+
 def latest_receipts(wh: Warehouse) -> DataFrame:
     """Each run's latest receipt, read from the warehouse."""
     r = wh.receipts()
@@ -192,7 +224,11 @@ def verify(wh: Warehouse) -> DataFrame:
     published runs that a later run replaced.
     """
     receipts = latest_receipts(wh)
-    ptr = wh.pointers().where(F.col("publish_id").isNotNull()).select("base_date", F.col("run_id").alias("visible_run"))
+    ptr = (
+        wh.pointers()
+        .where(F.col("publish_id").isNotNull() & (F.col("publish_id") != BASE_VERSION))
+        .select("base_date", F.col("run_id").alias("visible_run"))
+    )
     dates = F.broadcast(ptr.select("base_date"))
     s = wh.staging().join(dates, "base_date", "left_semi")
     m = wh.mart().join(dates, "base_date", "left_semi")

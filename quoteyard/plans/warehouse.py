@@ -58,6 +58,9 @@ RECEIPT_SCHEMA = T.StructType(
     ]
 )
 
+# Pointer to the base tables' rows of a date (a published date reverted).
+BASE_VERSION = "base"
+
 _VERSION_COLS = [T.StructField("publish_id", T.StringType())]
 STAGING_VERSION = T.StructType(schemas.STAGING.fields + _VERSION_COLS)
 MART_VERSION = T.StructType(schemas.MART.fields + _VERSION_COLS)
@@ -129,7 +132,8 @@ class Warehouse:
 
     def _current(self, base: DataFrame, versions: DataFrame, columns: list[str]) -> DataFrame:
         ptr = F.broadcast(self.pointers().select("base_date", "publish_id"))
-        kept_base = base.join(ptr.select("base_date"), "base_date", "left_anti")
+        overridden = ptr.where(F.col("publish_id").isNull() | (F.col("publish_id") != BASE_VERSION))
+        kept_base = base.join(overridden.select("base_date"), "base_date", "left_anti")
         visible = versions.join(ptr.where(F.col("publish_id").isNotNull()), ["base_date", "publish_id"], "left_semi")
         return kept_base.select(*columns).unionByName(visible.select(*columns))
 
