@@ -20,12 +20,6 @@ from pyspark.sql import functions as F
 
 from quoteyard import schemas
 
-_PAGE_TEXT_SCHEMA = (
-    "struct<response: struct<header: struct<resultCode: string, resultMsg: string>, "
-    "body: struct<items: string, numOfRows: string, pageNo: string, totalCount: string>>>"
-)
-
-
 def variant(payload: Column) -> Column:
     """The payload as a VARIANT, null when it is not JSON."""
     return F.try_parse_json(payload)
@@ -52,28 +46,28 @@ def is_present(node_v: Column) -> Column:
     return node_v.isNotNull() & ~F.is_variant_null(node_v)
 
 
-def _is_empty_object(k: Column, node_v: Column) -> Column:
-    return (k == "OBJECT") & (F.schema_of_variant(node_v) == "OBJECT<>")
-
-
 def item_shape(v: Column) -> Column:
     """Shape of ``response.body.items.item``.
 
     'list' (a JSON array), 'object' (one non-empty object), 'empty' (absent,
     null, '', {} or [] at either level) or 'bad' (a non-empty string, number
     or boolean in ``items`` or ``item``; any other container counts as empty).
+    Kinds are inferred only for the nodes that need them: an array is
+    recognised by casting, and ``items`` is inspected only when it has no
+    ``item``.
     """
     items_v = node(v, "$.response.body.items")
     item_v = node(v, "$.response.body.items.item")
-    items_k = kind(items_v)
-    item_k = kind(item_v)
     scalar = ["BIGINT", "DECIMAL", "DOUBLE", "BOOLEAN"]
-    items_bad = (items_k.isin(scalar)) | ((items_k == "STRING") & (text_of(items_v) != ""))
-    item_bad = (item_k.isin(scalar)) | ((item_k == "STRING") & (text_of(item_v) != ""))
+    is_array = F.try_variant_get(item_v, "$", "array<variant>").isNotNull()
+    item_k = kind(item_v)
+    items_k = kind(items_v)
+    items_bad = item_v.isNull() & (items_k.isin(scalar) | ((items_k == "STRING") & (text_of(items_v) != "")))
+    item_bad = item_k.isin(scalar) | ((item_k == "STRING") & (text_of(item_v) != ""))
     return (
-        F.when(items_bad | item_bad, F.lit("bad"))
-        .when(item_k == "ARRAY", F.lit("list"))
-        .when((item_k == "OBJECT") & ~_is_empty_object(item_k, item_v), F.lit("object"))
+        F.when(is_array, F.lit("list"))
+        .when(items_bad | item_bad, F.lit("bad"))
+        .when((item_k == "OBJECT") & (F.schema_of_variant(item_v) != "OBJECT<>"), F.lit("object"))
         .otherwise(F.lit("empty"))
     )
 
@@ -84,24 +78,31 @@ def item_count(v: Column, shape: Column) -> Column:
     return F.when(shape == "list", arr_size).when(shape == "object", F.lit(1)).otherwise(F.lit(0))
 
 
-def item_texts(payload: Column, shape: Column) -> Column:
-    """The page's items as an array of JSON texts (one per element)."""
-    page = F.from_json(payload, _PAGE_TEXT_SCHEMA)
-    items_text = page["response"]["body"]["items"]
-    item_text = F.from_json(items_text, "struct<item: string>")["item"]
-    return (
-        F.when(shape == "list", F.from_json(item_text, "array<string>"))
-        .when(shape == "object", F.array(item_text))
-        .otherwise(F.array().cast("array<string>"))
+_LIST_SCHEMA = "struct<response: struct<body: struct<items: struct<item: array<string>>>>>"
+_ONE_SCHEMA = "struct<response: struct<body: struct<items: struct<item: string>>>>"
+
+
+def item_texts(payload: Column) -> Column:
+    """The page's items as an array of JSON texts (one per element).
+
+    One ``from_json`` reads a list's element texts directly; only pages whose
+    ``item`` is not a list are parsed as VARIANT to tell a single object from
+    the empty and malformed shapes.
+    """
+    as_list = F.from_json(payload, _LIST_SCHEMA)["response"]["body"]["items"]["item"]
+    one = F.from_json(payload, _ONE_SCHEMA)["response"]["body"]["items"]["item"]
+    shape = item_shape(variant(payload))
+    return F.coalesce(
+        as_list,
+        F.when(shape == "object", F.array(one)).otherwise(F.array().cast("array<string>")),
     )
 
 
 def item_fields(element_text: Column) -> Column:
-    """The 15 item fields of one element, as sent; all null for a non-object."""
-    is_object = F.ltrim(element_text).startswith("{")
-    parsed = F.from_json(element_text, schemas.ITEM_STRUCT)
-    null_struct = F.lit(None).cast(schemas.ITEM_STRUCT)
-    return F.when(is_object, parsed).otherwise(null_struct)
+    """The 15 item fields of one element as sent (a struct of texts); a
+    non-object element gives all fields null. Select it once as a column
+    and expand it afterwards, so each element is parsed once."""
+    return F.from_json(element_text, schemas.ITEM_STRUCT)
 
 
 def header_text(v: Column, field: str) -> Column:

@@ -8,11 +8,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whitespace as the feed's consumers understand it: Unicode whitespace plus
-# the ASCII separators \x1c-\x1f. Spark's trim() only strips spaces.
-WHITESPACE_CLASS = r"[\s\x1c-\x1f]"
-_WS_RUN = r"(?U)" + WHITESPACE_CLASS + "+"
-_EDGE_WS = r"(?U)^" + WHITESPACE_CLASS + "+|" + WHITESPACE_CLASS + "+$"
+# Whitespace as the feed's consumers understand it (Python's str.isspace):
+# tab, line feed, vertical tab, form feed, carriage return, the separators
+# \x1c-\x1f, space, next line, no-break space, ogham space mark, the spaces
+# U+2000-U+200A, line and paragraph separators, narrow no-break space,
+# medium mathematical space and ideographic space. Spark's trim() only
+# strips ASCII spaces.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+WHITESPACE_CLASS = "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in WHITESPACE_CHARS) + "]"
+_WS_RUN = WHITESPACE_CLASS + "+"
 
 # Code formats, anchored on the whole string (\A...\z: no trailing newline).
 SHORT_CODE_PATTERN = r"\A[A-Z0-9]{6}\z"
@@ -22,8 +30,8 @@ PREVIEW_LENGTH = 200
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing Unicode whitespace."""
-    return F.regexp_replace(c, _EDGE_WS, "")
+    """Remove leading and trailing whitespace (a character-set trim, no regex)."""
+    return F.trim(c, F.lit(WHITESPACE_CHARS))
 
 
 def is_blank(c: Column) -> Column:

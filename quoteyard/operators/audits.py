@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteyard import schemas
+from quoteyard.functions.rows import expand
 from quoteyard.functions.text import ISIN_PATTERN, SHORT_CODE_PATTERN
 from quoteyard.operators.raw import RUN, run_first_pages, success_pages
 from quoteyard.operators.ranking import DEFAULT_MAX_WINDOW_ROWS, choose_plan, dense_rank_desc
@@ -144,7 +145,7 @@ def raw_constraints(quote_pages: DataFrame) -> DataFrame:
             ("http_status_range", violated(F.col("http_status").between(100, 599))),
         ]
     )
-    rows = quote_pages.select(*ident, F.explode(row_rules).alias("rule"))
+    rows = quote_pages.select(*ident, expand(row_rules, "rule"))
     dup_id = _duplicate_rows(quote_pages, ["response_id"], ident).withColumn("rule", F.lit("duplicate_response_id"))
     dup_key = _duplicate_rows(quote_pages, schemas.RAW_KEY, ident).withColumn("rule", F.lit("duplicate_key"))
     return (
@@ -167,7 +168,7 @@ def staging_constraints(staging: DataFrame, quote_pages: DataFrame) -> DataFrame
             ("high_below_low", violated(F.col("high_price") >= F.col("low_price"))),
         ]
     )
-    rows = staging.select(*ident, F.explode(row_rules).alias("rule"))
+    rows = staging.select(*ident, expand(row_rules, "rule"))
     dup = _duplicate_rows(staging, KEY, ident).withColumn("rule", F.lit("duplicate_key"))
     ids = quote_pages.select(F.col("response_id").alias("source_response_id"))
     orphan = (
@@ -210,7 +211,7 @@ def mart_constraints(mart: DataFrame, staging: DataFrame) -> DataFrame:
             ),
         ]
     )
-    rows = mart.select(*KEY, F.explode(row_rules).alias("rule"))
+    rows = mart.select(*KEY, expand(row_rules, "rule"))
     dup = (
         mart.groupBy(*KEY)
         .agg(F.count(F.lit(1)).alias("n"))
@@ -265,7 +266,7 @@ def mart_metric_checks(mart: DataFrame, staging: DataFrame) -> DataFrame:
             ("rate", F.coalesce(rate_bad, F.lit(True))),
         ]
     )
-    rows = mart.select(*KEY, F.explode(row_rules).alias("rule"))
+    rows = mart.select(*KEY, expand(row_rules, "rule"))
     dup = (
         mart.groupBy(*KEY)
         .agg(F.count(F.lit(1)).alias("n"))

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteyard import schemas
+from quoteyard.functions.rows import expand
 from quoteyard.functions.text import ISIN_PATTERN, SHORT_CODE_PATTERN, is_blank
-from quoteyard.operators.items import cast_failures, explode_items, typed_prices
+from quoteyard.operators.items import cast_checks, cast_failures, explode_items, typed_columns, typed_prices
 from quoteyard.operators.raw import RUN, run_first_pages, success_pages
 from quoteyard.operators.raw_checks import item_count_check
 
@@ -41,7 +42,7 @@ def required_fields(typed: DataFrame) -> DataFrame:
         "run_id",
         F.col("requested_base_date").alias("base_date"),
         *ITEM_ID,
-        F.explode(missing_cols).alias("column"),
+        expand(missing_cols, "column"),
     ).withColumn("error_class", F.lit("DQ"))
 
 
@@ -64,7 +65,7 @@ def value_ranges(typed: DataFrame) -> DataFrame:
         "run_id",
         F.col("requested_base_date").alias("base_date"),
         *ITEM_ID,
-        F.explode(F.array_compact(F.array(*checks))).alias("rule"),
+        expand(F.array_compact(F.array(*checks)), "rule"),
     ).withColumn("error_class", F.lit("DQ"))
 
 
@@ -86,8 +87,8 @@ def code_formats(typed: DataFrame) -> DataFrame:
         "run_id",
         F.col("requested_base_date").alias("base_date"),
         *ITEM_ID,
-        F.explode(F.filter(checks, lambda x: x["bad"])).alias("x"),
-    ).select("run_id", "base_date", *ITEM_ID, "x.rule", "x.value", F.lit("DQ").alias("error_class"))
+        F.inline(F.filter(checks, lambda x: x["bad"])),
+    ).select("run_id", "base_date", *ITEM_ID, "rule", "value", F.lit("DQ").alias("error_class"))
 
 
 def batch_date_check(quote_pages: DataFrame, typed: DataFrame) -> DataFrame:
@@ -116,6 +117,37 @@ def batch_date_check(quote_pages: DataFrame, typed: DataFrame) -> DataFrame:
     ).where(F.col("rule").isNotNull())
 
 
+ROW_FLAGS = ["f_cast", "f_required", "f_range", "f_code"]
+
+
+def item_flags(items: DataFrame) -> DataFrame:
+    """Run, typed date and ISIN of each flattened item plus one boolean per
+    row-level gate: cast failure, missing required field, value range and
+    code format. One projection; nothing is shuffled."""
+    typed = items.select(*RUN, "source_response_id", *typed_columns(), cast_checks().alias("__casts"))
+    missing = F.lit(False)
+    for column in schemas.REQUIRED_COLUMNS:
+        c = F.col(column)
+        missing = missing | (is_blank(c) if column in schemas.TEXT_COLUMNS else c.isNull())
+    ranges = F.lit(False)
+    for c in schemas.MEASURE_COLUMNS:
+        ranges = ranges | F.coalesce(F.col(c) < 0, F.lit(False))
+    ranges = ranges | F.coalesce(F.col("high_price") < F.col("low_price"), F.lit(False))
+    sc, isin = F.col("short_code"), F.col("isin_code")
+    codes = (~is_blank(sc) & ~F.coalesce(sc.rlike(SHORT_CODE_PATTERN), F.lit(False))) | (
+        ~is_blank(isin) & ~F.coalesce(isin.rlike(ISIN_PATTERN), F.lit(False))
+    )
+    return typed.select(
+        *RUN,
+        "base_date",
+        "isin_code",
+        F.exists("__casts", lambda x: x["bad"]).alias("f_cast"),
+        missing.alias("f_required"),
+        ranges.alias("f_range"),
+        codes.alias("f_code"),
+    )
+
+
 class TransformStage:
     """Flatten, type and gate every run of Raw, reading Raw once.
 
@@ -137,14 +169,13 @@ class TransformStage:
         self.typed = typed
 
     def checks(self) -> dict[str, DataFrame]:
-        """Each gate's violations, reduced to (run_id, base_date, error_class)."""
+        """Each gate's violation rows, in report order."""
         it = self.items
         return {
             "cast_failures": cast_failures(it),
             "item_count_check": item_count_check(self.quote_pages, it),
             "required_fields": required_fields(self.typed),
-            "duplicate_keys": duplicate_keys(self.typed).withColumnRenamed("requested_base_date", "base_date_req")
-            .select("run_id", F.col("base_date_req").alias("base_date"), "error_class"),
+            "duplicate_keys": duplicate_keys(self.typed),
             "value_ranges": value_ranges(self.typed),
             "batch_date_check": batch_date_check(self.quote_pages, self.typed),
             "code_formats": code_formats(self.typed),
@@ -152,28 +183,56 @@ class TransformStage:
 
     def runs(self) -> DataFrame:
         """Per run: status ('invalid', 'empty', 'valid'), first failing check,
-        its class, the declared total and the number of items."""
+        its class, the declared total and the number of items.
+
+        Every item carries one boolean per row-level gate; items are grouped
+        per (run, date, ISIN) and then per run, so duplicate keys, date
+        mixes, counts and all row gates come out of two small aggregations
+        instead of one query per gate.
+        """
         qp = self.quote_pages
         runs = qp.select(*RUN).distinct()
-        first = run_first_pages(success_pages(qp)).select(*RUN, "declared_total")
-        counts = self.items.groupBy(*RUN).agg(F.count(F.lit(1)).alias("item_count"))
-        flagged = None
-        for i, (name, df) in enumerate(self.checks().items()):
-            part = df.select(
-                "run_id",
-                F.col("base_date").alias("requested_base_date"),
-                F.lit(i).alias("check_order"),
-                F.lit(name).alias("check"),
-                "error_class",
-            )
-            flagged = part if flagged is None else flagged.unionByName(part)
-        first_fail = flagged.groupBy(*RUN).agg(
-            F.min_by(F.struct("check", "error_class"), F.struct("check_order", "error_class")).alias("f")
+        first = run_first_pages(success_pages(qp)).select(*RUN, "first_page_no", "declared_total")
+        flags = item_flags(self.items)
+        per_key = flags.groupBy(*RUN, "base_date", "isin_code").agg(
+            F.count(F.lit(1)).alias("n"),
+            *[F.max(c).alias(c) for c in ROW_FLAGS],
+        )
+        keyed = F.col("base_date").isNotNull() & ~is_blank(F.col("isin_code"))
+        per_run = per_key.groupBy(*RUN).agg(
+            F.sum("n").alias("item_count"),
+            F.max(keyed & (F.col("n") > 1)).alias("f_duplicate"),
+            F.min("base_date").alias("d_min"),
+            F.max("base_date").alias("d_max"),
+            *[F.max(c).alias(c) for c in ROW_FLAGS],
         )
-        j = runs.join(first, RUN, "left").join(counts, RUN, "left").join(first_fail, RUN, "left")
+        j = runs.join(first, RUN, "left").join(per_run, RUN, "left")
+        n = F.coalesce(F.col("item_count"), F.lit(0)).cast("bigint")
         raw_items = F.coalesce(F.col("declared_total"), F.lit(0)).cast("bigint")
+        no_pages = F.col("first_page_no").isNull()
+        count_bad = ~no_pages & F.coalesce(F.col("declared_total").cast("bigint") != n, F.lit(True))
+        declared = F.coalesce(F.col("declared_total") > 0, F.lit(False))
+        date_bad = declared & (
+            (n == 0)
+            | (F.col("d_min") != F.col("d_max"))
+            | ((F.col("d_min") == F.col("d_max")) & (F.col("d_min") != F.col("requested_base_date")))
+        )
+        checks = [
+            ("cast_failures", F.coalesce(F.col("f_cast"), F.lit(False)), F.lit("DQ")),
+            ("item_count_check", no_pages | count_bad, F.when(no_pages, F.lit("DQ")).otherwise(F.lit("PG"))),
+            ("required_fields", F.coalesce(F.col("f_required"), F.lit(False)), F.lit("DQ")),
+            ("duplicate_keys", F.coalesce(F.col("f_duplicate"), F.lit(False)), F.lit("PG")),
+            ("value_ranges", F.coalesce(F.col("f_range"), F.lit(False)), F.lit("DQ")),
+            ("batch_date_check", F.coalesce(date_bad, F.lit(False)), F.lit("DQ")),
+            ("code_formats", F.coalesce(F.col("f_code"), F.lit(False)), F.lit("DQ")),
+        ]
+        first_check = F.lit(None).cast("string")
+        first_class = F.lit(None).cast("string")
+        for name, hit, cls in reversed(checks):
+            first_check = F.when(hit, F.lit(name)).otherwise(first_check)
+            first_class = F.when(hit, cls).otherwise(first_class)
         status = (
-            F.when(F.col("f").isNotNull(), F.lit("invalid"))
+            F.when(first_check.isNotNull(), F.lit("invalid"))
             .when(raw_items == 0, F.lit("empty"))
             .otherwise(F.lit("valid"))
         )
@@ -181,10 +240,10 @@ class TransformStage:
             "run_id",
             F.col("requested_base_date").alias("base_date"),
             status.alias("status"),
-            F.col("f.check").alias("first_check"),
-            F.col("f.error_class").alias("error_class"),
+            first_check.alias("first_check"),
+            first_class.alias("error_class"),
             raw_items.alias("raw_item_count"),
-            F.coalesce(F.col("item_count"), F.lit(0)).cast("bigint").alias("item_count"),
+            n.alias("item_count"),
         )
 
     def release(self) -> None:

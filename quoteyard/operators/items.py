@@ -30,28 +30,20 @@ def explode_items(quote_pages: DataFrame) -> DataFrame:
     absent, null, '', {} or [] give none, as does any other shape.
     """
     pages = success_pages(quote_pages).select("response_id", "run_id", "requested_base_date", "page_no", "payload")
-    v = pj.variant(F.col("payload"))
-    shape = pj.item_shape(v)
-    with_items = pages.where(v.isNotNull()).select(
+    with_items = pages.select(
         F.col("response_id").alias("source_response_id"),
         "run_id",
         "requested_base_date",
         "page_no",
-        pj.item_texts(F.col("payload"), shape).alias("items"),
+        pj.item_texts(F.col("payload")).alias("items"),
     )
     exploded = with_items.select(*PAGE_COLUMNS, F.posexplode("items").alias("item_pos", "item"))
-    fields = pj.item_fields(F.col("item"))
-    return exploded.select(*PAGE_COLUMNS, "item_pos", *[fields[f].alias(f) for f in ITEM_FIELD_NAMES])
+    parsed = exploded.select(*PAGE_COLUMNS, "item_pos", pj.item_fields(F.col("item")).alias("f"))
+    return parsed.select(*PAGE_COLUMNS, "item_pos", *[F.col(f"f.{f}").alias(f) for f in ITEM_FIELD_NAMES])
 
 
-def typed_prices(items: DataFrame, processed_at: dt.datetime | None = None) -> DataFrame:
-    """Rename and type flattened items into Staging columns.
-
-    Text columns are copied unchanged; typed columns are trimmed and parsed
-    strictly, blank or malformed giving null. Page columns (run_id,
-    requested_base_date, page_no) are carried along for the gates.
-    """
-    ts = processed_at or job_timestamp()
+def typed_columns() -> list:
+    """The 15 Staging columns parsed from the flattened item fields."""
     cols = []
     for field, column in schemas.ITEM_FIELDS:
         raw = F.col(field)
@@ -63,10 +55,41 @@ def typed_prices(items: DataFrame, processed_at: dt.datetime | None = None) -> D
             cols.append(raw.alias(column))
         else:
             cols.append(parse_bigint(raw).alias(column))
+    return cols
+
+
+def cast_checks():
+    """Per item, an array of (column, value, bad) for the 11 typed columns;
+    ``bad`` marks a non-blank value that does not parse."""
+    checks = []
+    for field, column in schemas.ITEM_FIELDS:
+        if column in schemas.TEXT_COLUMNS:
+            continue
+        raw = F.col(field)
+        if column == "base_date":
+            parsed = parse_date(raw)
+        elif column == "change_rate":
+            parsed = parse_rate(raw)
+        else:
+            parsed = parse_bigint(raw)
+        checks.append(
+            F.struct(F.lit(column).alias("column"), raw.alias("value"), (~is_blank(raw) & parsed.isNull()).alias("bad"))
+        )
+    return F.array(*checks)
+
+
+def typed_prices(items: DataFrame, processed_at: dt.datetime | None = None) -> DataFrame:
+    """Rename and type flattened items into Staging columns.
+
+    Text columns are copied unchanged; typed columns are trimmed and parsed
+    strictly, blank or malformed giving null. Page columns (run_id,
+    requested_base_date, page_no) are carried along for the gates.
+    """
+    ts = processed_at or job_timestamp()
     return items.select(
         "source_response_id",
         "item_pos",
-        *cols,
+        *typed_columns(),
         F.lit(ts).cast("timestamp").alias("processed_at"),
         "run_id",
         "requested_base_date",
@@ -82,33 +105,15 @@ TYPED_PRICES_COLUMNS = ["source_response_id", "item_pos", "base_date", "short_co
 
 def cast_failures(items: DataFrame) -> DataFrame:
     """Non-blank raw values of typed columns that do not parse."""
-    checks = []
-    for field, column in schemas.ITEM_FIELDS:
-        if column in schemas.TEXT_COLUMNS:
-            continue
-        raw = F.col(field)
-        if column == "base_date":
-            parsed = parse_date(raw)
-        elif column == "change_rate":
-            parsed = parse_rate(raw)
-        else:
-            parsed = parse_bigint(raw)
-        checks.append(
-            F.struct(
-                F.lit(column).alias("column"),
-                raw.alias("value"),
-                (~is_blank(raw) & parsed.isNull()).alias("bad"),
-            )
-        )
-    failing = F.filter(F.array(*checks), lambda x: x["bad"])
+    failing = F.filter(cast_checks(), lambda x: x["bad"])
     return items.select(
-        "source_response_id", "item_pos", "run_id", "requested_base_date", F.explode(failing).alias("x")
+        "source_response_id", "item_pos", "run_id", "requested_base_date", F.inline(failing)
     ).select(
         "source_response_id",
         "item_pos",
         "run_id",
         F.col("requested_base_date").alias("base_date"),
-        F.col("x.column").alias("column"),
-        F.col("x.value").alias("value"),
+        "column",
+        "value",
         F.lit("DQ").alias("error_class"),
     )

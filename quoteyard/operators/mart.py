@@ -19,18 +19,28 @@ STAGING_COLUMNS = [f.name for f in schemas.STAGING.fields]
 MART_COLUMNS = [f.name for f in schemas.MART.fields]
 
 
-def current_snapshot(stock_prices: DataFrame) -> DataFrame:
+def latest_loads(stock_prices: DataFrame) -> DataFrame:
+    """Per date: its latest load time and its row count (one row per date,
+    built with map-side partial aggregation, so it grows with the calendar,
+    not with the data)."""
+    return stock_prices.groupBy("base_date").agg(
+        F.max("processed_at").alias("processed_at"), F.count(F.lit(1)).alias("date_rows")
+    )
+
+
+def current_snapshot(stock_prices: DataFrame, latest: DataFrame | None = None, cluster_by_date: bool = False) -> DataFrame:
     """Rows of each date's latest load (greatest processed_at), exact repeats once.
 
-    The latest load time per date is a tiny aggregate (one row per date, built
-    with map-side partial aggregation) that is joined back on
-    (base_date, processed_at); rows of one (date, isin, load) are copies by
-    the table's promise, so duplicates are dropped on that key.
+    The per-date latest load time is broadcast into a semi-join, so the big
+    table is filtered without a shuffle. Exact repeats are then removed with
+    a hash aggregate; with ``cluster_by_date`` the rows are first clustered by
+    date, so a following per-date window needs no further shuffle.
     """
-    latest = stock_prices.groupBy("base_date").agg(F.max("processed_at").alias("processed_at"))
-    return stock_prices.join(latest, ["base_date", "processed_at"], "left_semi").dropDuplicates(
-        ["base_date", "isin_code", "processed_at"]
-    )
+    latest = latest if latest is not None else latest_loads(stock_prices)
+    cur = stock_prices.join(F.broadcast(latest.select("base_date", "processed_at")), ["base_date", "processed_at"], "left_semi")
+    if cluster_by_date:
+        cur = cur.repartition("base_date")
+    return cur.distinct().select(*STAGING_COLUMNS)
 
 
 def with_metrics(quotes: DataFrame) -> DataFrame:
@@ -91,10 +101,25 @@ def build_rankings(
     return ranked.withColumn("calculated_at", F.lit(ts).cast("timestamp")).select(*MART_COLUMNS)
 
 
+def plan_for(latest: DataFrame, max_window_rows: int = DEFAULT_MAX_WINDOW_ROWS) -> str:
+    """'window' when every date fits one task, else 'bounded' (one tiny action)."""
+    row = latest.agg(F.max("date_rows").alias("m")).first()
+    largest = int(row["m"] or 0) if row else 0
+    return "window" if largest <= max_window_rows else "bounded"
+
+
 def daily_rankings(stock_prices: DataFrame, calculated_at: dt.datetime | None = None, plan: str = "auto") -> DataFrame:
-    """The whole Mart from current Staging, every date at once."""
-    probe = stock_prices.select("base_date")
-    return build_rankings(current_snapshot(stock_prices), calculated_at, plan=plan, size_probe=probe)
+    """The whole Mart from current Staging, every date at once.
+
+    With every date small enough for one task, the plan is one scan, a
+    broadcast semi-join, one shuffle by date and three windows over it;
+    otherwise the bounded ranking keeps every task small.
+    """
+    latest = latest_loads(stock_prices).persist()
+    if plan == "auto":
+        plan = plan_for(latest)
+    cur = current_snapshot(stock_prices, latest, cluster_by_date=(plan == "window"))
+    return build_rankings(cur, calculated_at, plan=plan)
 
 
 def intraday_change(stock_prices: DataFrame) -> DataFrame:
@@ -128,26 +153,28 @@ def movement_direction(stock_prices: DataFrame) -> DataFrame:
     )
 
 
-def movement_rank(stock_prices: DataFrame, plan: str = "auto") -> DataFrame:
-    cur = with_metrics(current_snapshot(stock_prices))
+def _ranked_input(stock_prices: DataFrame, plan: str) -> tuple[DataFrame, str]:
+    latest = latest_loads(stock_prices).persist()
     if plan == "auto":
-        plan = choose_plan(stock_prices.select("base_date"), ["base_date"], plan, DEFAULT_MAX_WINDOW_ROWS)
+        plan = plan_for(latest)
+    return current_snapshot(stock_prices, latest, cluster_by_date=(plan == "window")), plan
+
+
+def movement_rank(stock_prices: DataFrame, plan: str = "auto") -> DataFrame:
+    cur, plan = _ranked_input(stock_prices, plan)
+    cur = with_metrics(cur)
     ranked = dense_rank_desc(cur, ["base_date", "movement_direction"], movement_key(cur), "movement_rank", plan)
     return ranked.select("base_date", "isin_code", "movement_direction", "intraday_change_rate", "movement_rank")
 
 
 def volume_rank(stock_prices: DataFrame, plan: str = "auto") -> DataFrame:
-    cur = current_snapshot(stock_prices)
-    if plan == "auto":
-        plan = choose_plan(stock_prices.select("base_date"), ["base_date"], plan, DEFAULT_MAX_WINDOW_ROWS)
+    cur, plan = _ranked_input(stock_prices, plan)
     ranked = dense_rank_desc(cur, ["base_date"], F.col("trading_volume"), "trading_volume_rank", plan)
     return ranked.select("base_date", "isin_code", "trading_volume", "trading_volume_rank")
 
 
 def value_rank(stock_prices: DataFrame, plan: str = "auto") -> DataFrame:
-    cur = current_snapshot(stock_prices)
-    if plan == "auto":
-        plan = choose_plan(stock_prices.select("base_date"), ["base_date"], plan, DEFAULT_MAX_WINDOW_ROWS)
+    cur, plan = _ranked_input(stock_prices, plan)
     ranked = dense_rank_desc(cur, ["base_date"], F.col("trading_value"), "trading_value_rank", plan)
     return ranked.select("base_date", "isin_code", "trading_value", "trading_value_rank")
 

@@ -1,8 +1,8 @@
 """Raw layer: stored API pages, one row per page of a collection run.
 
-A run is a (run_id, requested_base_date) pair. Rows with equal response_id
-are copies by the table's contract, so de-duplication is on response_id
-(cheap to hash) rather than on the whole row with its payload.
+A run is a (run_id, requested_base_date) pair. Exact repeats of a stored
+page are removed with a hash aggregate over the whole row (rows with equal
+response_id are copies by the table's contract).
 """
 
 from __future__ import annotations
@@ -17,8 +17,15 @@ RAW_COLUMNS = [f.name for f in schemas.RAW.fields]
 
 
 def distinct_pages(quote_pages: DataFrame) -> DataFrame:
-    """Distinct stored pages (exact repeats once)."""
-    return quote_pages.dropDuplicates(["response_id"])
+    """Distinct stored pages (exact repeats once).
+
+    Copies share their response_id, so the rows are hash-partitioned on it
+    into ``spark.sql.shuffle.partitions`` parts and de-duplicated inside each
+    part. The explicit partition count keeps the JSON work that follows
+    spread over that many tasks even when the pages are few but heavy.
+    """
+    n = int(quote_pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return quote_pages.repartition(n, "response_id").distinct()
 
 
 def success_pages(quote_pages: DataFrame) -> DataFrame:

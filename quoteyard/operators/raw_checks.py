@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quoteyard.functions import json as pj
 from quoteyard.functions.parse import parse_bigint
+from quoteyard.functions.rows import expand
 from quoteyard.operators.raw import RUN, run_first_pages, success_pages
 
 PAGE_RULES = [
@@ -53,35 +54,12 @@ def _mismatch(node_v, stored):
 
 def page_checks(pages: DataFrame) -> DataFrame:
     """Every broken per-page rule of the given pages (all class 'DQ')."""
-    v = pj.variant(F.col("payload"))
-    header = pj.node(v, "$.response.header")
-    body = pj.node(v, "$.response.body")
-    structure_ok = (pj.kind(v) == "OBJECT") & pj.is_present(header) & pj.is_present(body)
-    shape = pj.item_shape(v)
-    count = pj.item_count(v, shape)
-    missing = F.lit(False)
-    for c in _REQUIRED:
-        missing = missing | F.col(c).isNull()
-    rules = _rules(
-        [
-            ("missing_field", missing),
-            ("page_no", F.col("page_no") <= 0),
-            ("total_count", F.col("response_total_count") < 0),
-            ("returned_count", F.col("returned_item_count") < 0),
-            ("structure", ~F.coalesce(structure_ok, F.lit(False))),
-            ("result_code", structure_ok & F.coalesce(pj.header_text(v, "resultCode") != "00", F.lit(True))),
-            ("item_shape", structure_ok & (shape == "bad")),
-            ("item_count", structure_ok & (count != F.col("returned_item_count"))),
-            ("page_no_mismatch", structure_ok & _mismatch(pj.body_node(v, "pageNo"), F.col("page_no"))),
-            ("total_mismatch", structure_ok & _mismatch(pj.body_node(v, "totalCount"), F.col("response_total_count"))),
-        ]
-    )
-    return pages.select(
+    return with_page_rules(pages).select(
         "response_id",
         "run_id",
         F.col("requested_base_date").alias("base_date"),
         "page_no",
-        F.explode(rules).alias("rule"),
+        expand(F.col("rules"), "rule"),
     ).withColumn("error_class", F.lit("DQ"))
 
 
@@ -162,10 +140,122 @@ def quality_report(runs: DataFrame, page_violations: DataFrame, batch_violations
     )
 
 
+def with_page_rules(pages: DataFrame, out: str = "rules") -> DataFrame:
+    """Add ``out``: the array of per-page rules each page breaks.
+
+    The payload is parsed once into a VARIANT column, the nodes the rules
+    need are extracted once into columns, and the rules are evaluated on
+    those columns (three projections, no shuffle).
+    """
+    base = pages.columns
+    parsed = pages.withColumn("__v", pj.variant(F.col("payload")))
+    v = F.col("__v")
+    nodes = parsed.select(
+        *base,
+        (pj.kind(v) == "OBJECT").alias("__is_object"),
+        pj.is_present(pj.node(v, "$.response.header")).alias("__has_header"),
+        pj.is_present(pj.node(v, "$.response.body")).alias("__has_body"),
+        pj.header_text(v, "resultCode").alias("__code"),
+        pj.item_shape(v).alias("__shape"),
+        F.size(F.try_variant_get(pj.node(v, "$.response.body.items.item"), "$", "array<variant>")).alias("__n_list"),
+        pj.body_node(v, "pageNo").alias("__page_no"),
+        pj.body_node(v, "totalCount").alias("__total"),
+    )
+    structure_ok = F.coalesce(F.col("__is_object") & F.col("__has_header") & F.col("__has_body"), F.lit(False))
+    shape = F.col("__shape")
+    count = F.when(shape == "list", F.col("__n_list")).when(shape == "object", F.lit(1)).otherwise(F.lit(0))
+    missing = F.lit(False)
+    for c in _REQUIRED:
+        missing = missing | F.col(c).isNull()
+    rules = _rules(
+        [
+            ("missing_field", missing),
+            ("page_no", F.col("page_no") <= 0),
+            ("total_count", F.col("response_total_count") < 0),
+            ("returned_count", F.col("returned_item_count") < 0),
+            ("structure", ~structure_ok),
+            ("result_code", structure_ok & F.coalesce(F.col("__code") != "00", F.lit(True))),
+            ("item_shape", structure_ok & (shape == "bad")),
+            ("item_count", structure_ok & (count != F.col("returned_item_count"))),
+            ("page_no_mismatch", structure_ok & _mismatch(F.col("__page_no"), F.col("page_no"))),
+            ("total_mismatch", structure_ok & _mismatch(F.col("__total"), F.col("response_total_count"))),
+        ]
+    )
+    return nodes.select(*base, rules.alias(out))
+
+
+def run_verdicts(runs: DataFrame, pages: DataFrame) -> DataFrame:
+    """Verdict of each run from its pages in two small aggregations.
+
+    Pages are first grouped per (run, page_no), then per run; every rule is
+    a boolean or a count in fixed-size aggregation state, so a run with many
+    pages (a hot date) never gathers its pages in one place. Equivalent to
+    ``quality_report(runs, page_checks(pages), batch_checks(runs, pages))``.
+    """
+    flagged = with_page_rules(pages, "r").select(*RUN, "page_no", "response_total_count", "returned_item_count", "r")
+    per_page = flagged.groupBy(*RUN, "page_no").agg(
+        F.count(F.lit(1)).alias("c"),
+        F.min("response_total_count").alias("tmin"),
+        F.max("response_total_count").alias("tmax"),
+        F.sum("returned_item_count").alias("ret"),
+        F.sum(F.size("r")).alias("viol"),
+        *[F.max(F.array_contains("r", r)).alias(f"p_{r}") for r in PAGE_RULES],
+    )
+    per_run = per_page.groupBy(*RUN).agg(
+        F.sum("c").alias("n"),
+        F.sum(F.when(F.col("page_no").isNotNull(), F.col("c"))).alias("n_numbered"),
+        F.count("page_no").alias("nd"),
+        F.min("page_no").alias("mn"),
+        F.max("page_no").alias("mx"),
+        F.min("tmin").alias("tmin"),
+        F.max("tmax").alias("tmax"),
+        F.sum("ret").alias("ret"),
+        F.sum("viol").alias("page_viol"),
+        *[F.max(f"p_{r}").alias(f"p_{r}") for r in PAGE_RULES],
+    )
+    j = runs.select(*RUN).distinct().join(per_run, RUN, "left")
+    empty = F.col("n").isNull()
+    single_total = F.col("tmin").isNotNull() & (F.col("tmin") == F.col("tmax"))
+    contiguous = (
+        (F.coalesce(F.col("n_numbered"), F.lit(0)) == F.col("n"))
+        & (F.col("nd") == F.col("n"))
+        & (F.col("mn") == 1)
+        & (F.col("mx") == F.col("n"))
+    )
+    batch = {
+        "empty_batch": empty,
+        "total_differs": ~empty & F.col("tmin").isNotNull() & (F.col("tmin") != F.col("tmax")),
+        "page_sequence": ~empty & ~F.coalesce(contiguous, F.lit(False)),
+        "item_sum": ~empty & single_total & F.coalesce(F.col("ret") != F.col("tmin"), F.lit(False)),
+    }
+    page_hit = F.lit(False)
+    for r in PAGE_RULES:
+        page_hit = page_hit | F.coalesce(F.col(f"p_{r}"), F.lit(False))
+    batch_names = F.array_compact(F.array(*[F.when(cond, F.lit(r)) for r, cond in batch.items()]))
+    page_names = F.array_compact(
+        F.array(*[F.when(F.coalesce(F.col(f"p_{r}"), F.lit(False)), F.lit(r)) for r in PAGE_RULES])
+    )
+    n_viol = (F.coalesce(F.col("page_viol"), F.lit(0)) + F.size(batch_names)).cast("bigint")
+    first_batch = F.lit(None).cast("string")
+    for r in reversed(BATCH_RULES):
+        first_batch = F.when(batch[r], F.lit(BATCH_RULE_CLASS[r])).otherwise(first_batch)
+    return j.select(
+        "run_id",
+        F.col("requested_base_date").alias("base_date"),
+        F.when(n_viol > 0, F.lit("invalid")).otherwise(F.lit("valid")).alias("status"),
+        F.when(page_hit, F.lit("DQ")).otherwise(first_batch).alias("error_class"),
+        n_viol.alias("violation_count"),
+        F.array_sort(F.array_union(page_names, batch_names)).alias("rules"),
+        F.when(page_hit, F.lit("raw_page_checks")).when(F.size(batch_names) > 0, F.lit("raw_batch_checks")).alias(
+            "failed_check"
+        ),
+    )
+
+
 def raw_quality_report(quote_pages: DataFrame) -> DataFrame:
     """Verdict of every run of Raw from all Raw gates."""
     runs = quote_pages.select(*RUN).distinct()
-    return quality_report(runs, raw_page_checks(quote_pages), raw_batch_checks(quote_pages))
+    return run_verdicts(runs, success_pages(quote_pages)).drop("failed_check")
 
 
 def item_count_check(quote_pages: DataFrame, items: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from quoteyard.operators import audits
 from quoteyard.operators.item_checks import TransformStage
 from quoteyard.operators.mart import build_rankings, current_snapshot
 from quoteyard.operators.raw import RUN, run_first_pages, success_pages
-from quoteyard.operators.raw_checks import PAGE_RULES, raw_quality_report
+from quoteyard.operators.raw_checks import raw_quality_report, run_verdicts
 from quoteyard.plans.warehouse import BASE_VERSION, STAGING_COLUMNS, Warehouse, new_publish_id, next_seq
 from quoteyard.session import job_timestamp
 
@@ -41,14 +41,13 @@ def run_outcomes(quote_pages: DataFrame, stage: TransformStage) -> DataFrame:
     """Status of every run: 'failed' (a Raw or transform gate broke; the
     class of the first broken check), 'skipped_empty_source' (valid, declared
     total 0) or 'published'. Counts are the item count when published."""
-    report = raw_quality_report(quote_pages).select(
+    runs = quote_pages.select(*RUN).distinct()
+    report = run_verdicts(runs, success_pages(quote_pages)).select(
         "run_id",
         F.col("base_date").alias("requested_base_date"),
         F.col("status").alias("raw_status"),
         F.col("error_class").alias("raw_class"),
-        F.when(
-            F.exists("rules", lambda r: r.isin(*PAGE_RULES)), F.lit("raw_page_checks")
-        ).otherwise(F.lit("raw_batch_checks")).alias("raw_check"),
+        F.col("failed_check").alias("raw_check"),
     )
     tr = stage.runs().select(
         "run_id",
