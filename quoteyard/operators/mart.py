@@ -220,3 +220,29 @@ SELECT base_date, isin_code, short_code, item_name, market_category, open_price,
 FROM metrics
 """
 )
+
+CURRENT_SNAPSHOT_SQL = "WITH " + CURRENT_STAGING_SQL + "\nSELECT * FROM current_staging"
+
+INTRADAY_CHANGE_SQL = (
+    "WITH " + CURRENT_STAGING_SQL + """
+SELECT base_date, isin_code, open_price, close_price, close_price - open_price AS intraday_price_change
+FROM current_staging"""
+)
+
+INTRADAY_RATE_SQL = (
+    "WITH " + CURRENT_STAGING_SQL + """
+SELECT base_date, isin_code, open_price, close_price, """ + EXACT_RATE_SQL + """ AS intraday_change_rate
+FROM current_staging"""
+)
+
+MOVEMENT_DIRECTION_SQL = (
+    "WITH " + CURRENT_STAGING_SQL + """
+SELECT base_date, isin_code,
+       CASE WHEN close_price > open_price THEN 'UP' WHEN close_price < open_price THEN 'DOWN' ELSE 'FLAT' END
+         AS movement_direction
+FROM current_staging"""
+)
+
+MOVEMENT_RANK_SQL = "SELECT base_date, isin_code, movement_direction, intraday_change_rate, movement_rank FROM (" + DAILY_RANKINGS_SQL + ")"
+VOLUME_RANK_SQL = "SELECT base_date, isin_code, trading_volume, trading_volume_rank FROM (" + DAILY_RANKINGS_SQL + ")"
+VALUE_RANK_SQL = "SELECT base_date, isin_code, trading_value, trading_value_rank FROM (" + DAILY_RANKINGS_SQL + ")"

@@ -152,3 +152,50 @@ def date_range(start: dt.date, end: dt.date) -> list[dt.date]:
     if end < start:
         raise ValueError(f"end {end} is before start {start}")
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+
+
+# Reference SQL (DuckDB) of the date jobs, used as test oracles. A date is
+# available when a run's first successful page declares items.
+_AVAILABLE_SQL = """
+avail AS (
+  SELECT DISTINCT requested_base_date AS d FROM (
+    SELECT run_id, requested_base_date, arg_min(response_total_count, (page_no, response_id)) AS total
+    FROM (SELECT DISTINCT * FROM quote_pages WHERE result_code = '00') GROUP BY ALL) WHERE total > 0),
+sched AS (
+  SELECT request_id, CAST(timezone('Asia/Seoul', logical_ts) AS DATE) AS reference_date,
+         CAST(coalesce(lookback_days, 14) AS INTEGER) AS lookback_days
+  FROM run_requests WHERE base_date IS NULL AND logical_ts IS NOT NULL),
+found AS (
+  SELECT s.request_id, max(a.d) AS result_date FROM sched s JOIN avail a
+    ON a.d < s.reference_date AND a.d >= s.reference_date - s.lookback_days
+  GROUP BY 1),
+latest AS (
+  SELECT s.request_id, s.reference_date, s.lookback_days,
+         CASE WHEN s.lookback_days <= 0 THEN 'invalid_lookback'
+              WHEN f.result_date IS NOT NULL THEN 'found' ELSE 'not_found' END AS status,
+         CASE WHEN s.lookback_days > 0 THEN f.result_date END AS result_date
+  FROM sched s LEFT JOIN found f USING (request_id))"""
+
+LATEST_AVAILABLE_DATE_SQL = "WITH " + _AVAILABLE_SQL + "\nSELECT * FROM latest"
+
+RESOLVE_RUN_DATES_SQL = (
+    "WITH "
+    + _AVAILABLE_SQL
+    + """
+SELECT request_id, base_date, 'explicit' AS status, CAST(coalesce(num_of_rows, 100) AS INTEGER) AS page_size
+FROM run_requests WHERE base_date IS NOT NULL AND end_date IS NULL
+UNION ALL
+SELECT request_id, CAST(g.generate_series AS DATE), 'range', CAST(coalesce(num_of_rows, 100) AS INTEGER)
+FROM run_requests, generate_series(base_date, end_date, INTERVAL 1 DAY) g
+WHERE base_date IS NOT NULL AND end_date IS NOT NULL AND end_date >= base_date
+UNION ALL
+SELECT request_id, NULL, 'rejected_range', CAST(coalesce(num_of_rows, 100) AS INTEGER)
+FROM run_requests WHERE base_date IS NOT NULL AND end_date IS NOT NULL AND end_date < base_date
+UNION ALL
+SELECT request_id, NULL, 'missing_date', CAST(coalesce(num_of_rows, 100) AS INTEGER)
+FROM run_requests WHERE base_date IS NULL AND logical_ts IS NULL
+UNION ALL
+SELECT l.request_id, l.result_date, CASE WHEN l.status = 'found' THEN 'resolved' ELSE l.status END,
+       CAST(coalesce(r.num_of_rows, 100) AS INTEGER)
+FROM latest l JOIN run_requests r USING (request_id)"""
+)

@@ -416,3 +416,29 @@ def mart_upsert(
     path = f"{out_root.rstrip('/')}/published_rankings"
     merged.repartition("base_date").write.mode("overwrite").partitionBy("base_date").parquet(path)
     return spark.read.schema(schemas.MART).parquet(path).select(*new.columns)
+
+
+# Reference SQL (DuckDB) of the table-only publishing jobs, used as test oracles.
+SNAPSHOT_DELETE_SQL = """
+WITH d AS (SELECT DISTINCT requested_base_date AS base_date FROM quote_pages)
+SELECT d.base_date,
+       CAST((SELECT count(*) FROM stock_prices s WHERE s.base_date = d.base_date) AS BIGINT) AS staging_deleted,
+       CAST((SELECT count(*) FROM published_rankings m WHERE m.base_date = d.base_date) AS BIGINT) AS mart_deleted
+FROM d"""
+
+
+def mart_upsert_sql(daily_rankings_sql: str) -> str:
+    """Merged Mart: recomputed rows plus old rows whose key was not recomputed
+    (the job's calculated_at is left out of the comparison)."""
+    return (
+        "WITH new AS ("
+        + daily_rankings_sql
+        + """)
+SELECT * FROM new
+UNION ALL
+SELECT base_date, isin_code, short_code, item_name, market_category, open_price, close_price,
+       intraday_price_change, intraday_change_rate, movement_direction, movement_rank, trading_volume,
+       trading_value, trading_volume_rank, trading_value_rank
+FROM published_rankings o
+WHERE NOT EXISTS (SELECT 1 FROM new n WHERE n.base_date = o.base_date AND n.isin_code = o.isin_code)"""
+    )

@@ -8,6 +8,7 @@ import pytest
 from conftest import assert_matches_sql, data_dir
 from quoteyard import jobs
 from quoteyard.operators import audits, mart, raw, raw_checks, reports
+from quoteyard.plans import dates, publish
 
 ORACLES = {
     "daily_rankings": (jobs.daily_rankings, mart.DAILY_RANKINGS_SQL),
@@ -38,6 +39,19 @@ ORACLES = {
     "page_plan": (jobs.page_plan, raw.PAGE_PLAN_SQL),
     "page_gaps": (jobs.page_gaps, raw.PAGE_GAPS_SQL),
     "raw_batch_checks": (jobs.raw_batch_checks, raw_checks.RAW_BATCH_CHECKS_SQL),
+    "current_snapshot": (jobs.current_snapshot, mart.CURRENT_SNAPSHOT_SQL),
+    "intraday_change": (jobs.intraday_change, mart.INTRADAY_CHANGE_SQL),
+    "intraday_rate": (jobs.intraday_rate, mart.INTRADAY_RATE_SQL),
+    "movement_direction": (jobs.movement_direction, mart.MOVEMENT_DIRECTION_SQL),
+    "movement_rank": (jobs.movement_rank, mart.MOVEMENT_RANK_SQL),
+    "volume_rank": (jobs.volume_rank, mart.VOLUME_RANK_SQL),
+    "value_rank": (jobs.value_rank, mart.VALUE_RANK_SQL),
+    "latest_available_date": (jobs.latest_available_date, dates.LATEST_AVAILABLE_DATE_SQL),
+    "resolve_run_dates": (jobs.resolve_run_dates, dates.RESOLVE_RUN_DATES_SQL),
+    "snapshot_delete": (jobs.snapshot_delete, publish.SNAPSHOT_DELETE_SQL),
+    "mart_upsert": (jobs.mart_upsert, publish.mart_upsert_sql(mart.DAILY_RANKINGS_SQL)),
+    "raw_append": (jobs.raw_append, raw.RAW_APPEND_SQL),
+    "stream_raw_append": (jobs.stream_raw_append, raw.RAW_APPEND_SQL),
 }
 
 
