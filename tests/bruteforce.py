@@ -395,3 +395,237 @@ def publish_outcomes(pages):
         n = t[6] if status == "published" else 0
         out.append(k + (status, cls, n, n))
     return out
+
+
+def preview(body):
+    flat = " ".join((body or "").split())
+    return flat[:200] + "..." if len(flat) > 200 else flat
+
+
+def triage(row):
+    """Outcome and result code of one recorded response."""
+    if row["timed_out"]:
+        return "timeout", None
+    obj, ok = load(row["body"]) if row["body"] not in (None, "") else (None, False)
+    code = None
+    if ok:
+        resp = obj.get("response") if isinstance(obj, dict) else None
+        header = resp.get("header") if isinstance(resp, dict) else None
+        if isinstance(header, dict) and "resultCode" in header and header["resultCode"] is not None:
+            code = json_text(header["resultCode"])
+    status = row["http_status"]
+    if status is not None and 400 <= status <= 599:
+        return "http_error", code
+    if not ok:
+        return "non_json", None
+    resp = obj.get("response") if isinstance(obj, dict) else None
+    header = resp.get("header") if isinstance(resp, dict) else None
+    rc = header.get("resultCode") if isinstance(header, dict) else None
+    if rc != "00":
+        return "api_error", code
+    return "ok", code
+
+
+def response_triage(log):
+    out = []
+    for r in log:
+        outcome, code = triage(r)
+        out.append((r["request_id"], r["run_id"], r["base_date"], r["page_no"], outcome, r["http_status"], code,
+                    preview(r["body"]) if outcome == "non_json" else None))
+    return out
+
+
+def envelope(r):
+    obj, _ = load(r["body"])
+    body = obj["response"].get("body") if isinstance(obj.get("response"), dict) else None
+    total = _int_of(body.get("totalCount")) if isinstance(body, dict) and "totalCount" in body else None
+    header = obj["response"]["header"]
+    return {
+        "run_id": r["run_id"], "requested_base_date": r["base_date"], "page_no": r["page_no"],
+        "requested_num_of_rows": r["num_of_rows"], "response_total_count": total,
+        "returned_item_count": len(items_of(obj)), "http_status": r["http_status"],
+        "result_code": json_text(header.get("resultCode")), "result_message": json_text(header.get("resultMsg")),
+        "payload": r["body"], "response_id": (r["run_id"], r["base_date"], r["page_no"]),
+    }
+
+
+def raw_envelope(log):
+    cols = ["run_id", "requested_base_date", "page_no", "requested_num_of_rows", "response_total_count",
+            "returned_item_count", "http_status", "result_code", "result_message", "payload"]
+    return [tuple(envelope(r)[c] for c in cols) for r in log if triage(r)[0] == "ok"]
+
+
+def ingest_runs(log):
+    """Receipt per run: kept only when all responses are ok, no Raw rule
+    breaks and the pages are exactly 1..planned."""
+    runs = {}
+    for r in log:
+        runs.setdefault(r["run_id"], []).append(r)
+    out = []
+    for run_id, rows in runs.items():
+        base_date = min(r["base_date"] for r in rows)
+        failing = sorted((r["page_no"], r["request_id"], triage(r)[0]) for r in rows if triage(r)[0] != "ok")
+        failure = failing[0][2] if failing else None
+        pages = []
+        if failure is None:
+            for r in rows:
+                e = envelope(r)
+                e["response_id"] = hash(e["response_id"])
+                pages.append(e)
+            pv = raw_page_checks(pages)
+            if pv:
+                failure = min((v[4] for v in pv), key=PAGE_RULES.index)
+            else:
+                bv = raw_batch_checks(pages)
+                if bv:
+                    failure = min((v[2] for v in bv), key=BATCH_RULES.index)
+                else:
+                    first = [p for p in pages if p["page_no"] == 1]
+                    total = first[0]["response_total_count"] if first else None
+                    size = first[0]["requested_num_of_rows"] if first else None
+                    if total is None or not size or size <= 0:
+                        failure = "incomplete"
+                    else:
+                        n = max(1, -(-total // size))
+                        if sorted(p["page_no"] for p in pages) != list(range(1, n + 1)):
+                            failure = "incomplete"
+        if failure is None:
+            total = [p for p in pages if p["page_no"] == 1][0]["response_total_count"]
+            out.append((run_id, base_date, "kept", None, len(pages), total))
+        else:
+            out.append((run_id, base_date, "failed", failure, 0, 0))
+    return out
+
+
+def latest_run_per_date(pages):
+    best = {}
+    for p in pages:
+        d = p["requested_base_date"]
+        o = (p["collected_at"], p["run_id"])
+        if d not in best or o > best[d]:
+            best[d] = o
+    return {d: o[1] for d, o in best.items()}
+
+
+def skip_empty_source(pages):
+    totals = first_totals(pages)
+    valid = {(r[0], r[1]) for r in raw_quality_report(pages) if r[2] == "valid"}
+    return [k + ("skipped_empty_source", 0, 0) for k in valid if totals.get(k) == 0]
+
+
+def recollect_dates(pages):
+    pv = {(v[1], v[2]) for v in raw_page_checks(pages)}
+    bv = {(v[0], v[1]) for v in raw_batch_checks(pages)}
+    tr = {(r[0], r[1]): r for r in transform_runs(pages)}
+    outcomes = {(r[0], r[1]): r for r in publish_outcomes(pages)}
+    out = []
+    for d, run in latest_run_per_date(pages).items():
+        k = (run, d)
+        if outcomes[k][3] != "PG":
+            continue
+        check = "raw_page_checks" if k in pv else "raw_batch_checks" if k in bv else tr[k][3]
+        out.append((d, run, check))
+    return out
+
+
+def valid_runs(pages):
+    return {(r[0], r[1]) for r in transform_runs(pages) if r[2] == "valid"}
+
+
+def staging_load_check(pages, stock):
+    rows = typed(explode_items(pages))
+    out = []
+    for k in valid_runs(pages):
+        stored = [s for s in stock if s["base_date"] == k[1]]
+        if not stored:
+            continue
+        batch = [r for r in rows if (r["run_id"], r["requested_base_date"]) == k]
+        checks = [
+            ("row_count", len(batch), len(stored)),
+            ("unique_isin", len(stored), len({s["isin_code"] for s in stored})),
+            ("source_count", len({b["source_response_id"] for b in batch}), len({s["source_response_id"] for s in stored})),
+        ]
+        out += [k + (rule, e, a, "DQ") for rule, e, a in checks if e != a]
+    return out
+
+
+def staging_load(pages):
+    rows = typed(explode_items(pages))
+    out = []
+    for r in transform_runs(pages):
+        if r[2] == "valid":
+            out.append((r[0], r[1], sum(1 for x in rows if (x["run_id"], x["requested_base_date"]) == (r[0], r[1]))))
+        elif r[2] == "empty":
+            out.append((r[0], r[1], 0))
+    return out
+
+
+STAGING_COLS = ["source_response_id", "base_date", "short_code", "isin_code", "item_name", "market_category",
+                "close_price", "price_change", "change_rate", "open_price", "high_price", "low_price",
+                "trading_volume", "trading_value", "listed_share_count", "market_cap"]
+
+
+def snapshot_replace(pages, stock):
+    valid = valid_runs(pages)
+    order = {}
+    for p in pages:
+        k = (p["run_id"], p["requested_base_date"])
+        if k in valid:
+            o = (p["collected_at"], p["run_id"])
+            order[k] = max(order.get(k, o), o)
+    picked = {}
+    for k, o in order.items():
+        if k[1] not in picked or o > order[picked[k[1]]]:
+            picked[k[1]] = k
+    rows = typed(explode_items(pages))
+    new = [tuple(r[c] for c in STAGING_COLS) for r in rows if (r["run_id"], r["requested_base_date"]) in set(picked.values())]
+    replaced = {n[1] for n in new}
+    old = [tuple(s[c] for c in STAGING_COLS) for s in stock if s["base_date"] not in replaced]
+    return old + new
+
+
+def backfill(requests, pages):
+    outcomes = {(r[0], r[1]): r[2] for r in publish_outcomes(pages)}
+    latest = latest_run_per_date(pages)
+    out = []
+    for q in requests:
+        if q["base_date"] is None or q["end_date"] is None:
+            continue
+        if q["end_date"] < q["base_date"]:
+            out.append((q["request_id"], None, "rejected"))
+            continue
+        d, failed = q["base_date"], False
+        while d <= q["end_date"]:
+            if failed:
+                status = "not_run"
+            else:
+                run = latest.get(d)
+                status = outcomes.get((run, d), "failed") if run else "failed"
+                failed = status == "failed"
+            out.append((q["request_id"], d, status))
+            d += dt.timedelta(days=1)
+    return out
+
+
+def verify_snapshot(pages):
+    outs = publish_outcomes(pages)
+    first_seen = {}
+    for p in pages:
+        k = (p["run_id"], p["requested_base_date"])
+        first_seen[k] = min(first_seen.get(k, p["collected_at"]), p["collected_at"])
+    winner = {}
+    for r in outs:
+        if r[2] == "published":
+            k = (r[0], r[1])
+            o = (first_seen[k], r[0])
+            if r[1] not in winner or o > winner[r[1]]:
+                winner[r[1]] = o
+    res = []
+    for r in outs:
+        if r[2] == "skipped_empty_source":
+            res.append((r[0], r[1], r[2], "skipped_empty_source", None))
+        elif r[2] == "published" and winner[r[1]][1] == r[0]:
+            res.append((r[0], r[1], r[2], "verified", 0))
+        else:
+            res.append((r[0], r[1], r[2], None, None))
+    return res
