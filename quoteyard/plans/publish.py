@@ -18,6 +18,7 @@ from quoteyard import schemas
 from quoteyard.operators import audits
 from quoteyard.operators.item_checks import TransformStage
 from quoteyard.operators.mart import build_rankings, current_snapshot
+from quoteyard.operators.ranking import DEFAULT_MAX_WINDOW_ROWS
 from quoteyard.operators.raw import RUN, run_first_pages, success_pages
 from quoteyard.operators.raw_checks import raw_quality_report, run_verdicts
 from quoteyard.plans.warehouse import BASE_VERSION, STAGING_COLUMNS, Warehouse, new_publish_id, next_seq
@@ -144,12 +145,16 @@ def publish(
         .select("base_date", "run_id", "expected_rows")
         .persist()
     )
-    if todo.limit(1).count() > 0:
+    size = todo.agg(F.count(F.lit(1)).alias("dates"), F.max("expected_rows").alias("largest")).first()
+    if size["dates"] > 0:
         publish_id = new_publish_id()
         picked = todo.select("run_id", F.col("base_date").alias("requested_base_date"))
         rows = stage.typed.join(F.broadcast(picked), RUN, "left_semi").select(*STAGING_COLUMNS)
         rows = rows.withColumn("processed_at", F.lit(ts).cast("timestamp"))
-        wh.write_versions(rows, build_rankings(rows, ts, plan="auto"), publish_id)
+        wh.write_staging_version(rows, publish_id)
+        written_s, _ = wh.version(publish_id)
+        plan = "window" if (size["largest"] or 0) <= DEFAULT_MAX_WINDOW_ROWS else "bounded"
+        wh.write_mart_version(build_rankings(written_s, ts, plan=plan), publish_id)
         written_s, written_m = wh.version(publish_id)
         bad = audit_version(written_s, written_m, todo).collect()
         if bad:

@@ -147,30 +147,37 @@ class Warehouse:
 
     # ---- writers ----------------------------------------------------------------
 
-    def write_versions(self, staging_rows: DataFrame, mart_rows: DataFrame, publish_id: str) -> None:
-        """Append one attempt's rows; invisible until a pointer names them.
+    def write_staging_version(self, staging_rows: DataFrame, publish_id: str) -> None:
+        """Append one attempt's Staging rows; invisible until a pointer names them.
 
         Rows are clustered by date before the write, so each date partition
         gets few files instead of one per task.
         """
-        pid = F.lit(publish_id)
         (
             staging_rows.select(*STAGING_COLUMNS)
-            .withColumn("publish_id", pid)
+            .withColumn("publish_id", F.lit(publish_id))
             .repartition("base_date")
             .write.mode("append")
             .partitionBy("base_date", "publish_id")
             .parquet(self.path("staging"))
         )
+
+    def write_mart_version(self, mart_rows: DataFrame, publish_id: str) -> None:
+        """Append one attempt's Mart rows (same layout as Staging)."""
         (
             mart_rows.select(*MART_COLUMNS)
-            .withColumn("publish_id", pid)
+            .withColumn("publish_id", F.lit(publish_id))
             .repartition("base_date")
             .write.mode("append")
             .partitionBy("base_date", "publish_id")
             .parquet(self.path("mart"))
         )
 
+    def write_versions(self, staging_rows: DataFrame, mart_rows: DataFrame, publish_id: str) -> None:
+        """Append one attempt's Staging and Mart rows."""
+        self.write_staging_version(staging_rows, publish_id)
+        self.write_mart_version(mart_rows, publish_id)
+
     def version(self, publish_id: str) -> tuple[DataFrame, DataFrame]:
         """The rows one attempt wrote, read afresh (partition-pruned)."""
         s = self.staging_versions().where(F.col("publish_id") == publish_id)
