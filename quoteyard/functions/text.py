@@ -39,11 +39,6 @@ def is_blank(c: Column) -> Column:
     return c.isNull() | (F.length(strip_ws(c)) == 0)
 
 
-def full_match(c: Column, pattern: str) -> Column:
-    """Whole-string regular-expression match (null stays null)."""
-    return c.rlike(pattern)
-
-
 def one_line_preview(c: Column, length: int = PREVIEW_LENGTH) -> Column:
     """Collapse whitespace runs to one space, trim, cut to ``length`` characters
     and append '...' when cut. A null input gives ''."""

@@ -18,18 +18,6 @@ from quoteyard.operators.raw_checks import item_count_check
 
 ITEM_ID = ["source_response_id", "item_pos"]
 
-# Transform gates in the order they are reported.
-TRANSFORM_CHECKS = [
-    "cast_failures",
-    "item_count_check",
-    "required_fields",
-    "duplicate_keys",
-    "value_ranges",
-    "batch_date_check",
-    "code_formats",
-]
-
-
 def required_fields(typed: DataFrame) -> DataFrame:
     """Required Staging columns that are null, or blank text."""
     checks = []

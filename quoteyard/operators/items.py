@@ -19,7 +19,6 @@ from quoteyard.operators.raw import success_pages
 from quoteyard.session import job_timestamp
 
 ITEM_FIELD_NAMES = [f for f, _ in schemas.ITEM_FIELDS]
-FIELD_TO_COLUMN = dict(schemas.ITEM_FIELDS)
 PAGE_COLUMNS = ["source_response_id", "run_id", "requested_base_date", "page_no"]
 
 

@@ -110,36 +110,6 @@ def raw_batch_checks(quote_pages: DataFrame) -> DataFrame:
     return batch_checks(runs, success_pages(quote_pages))
 
 
-def quality_report(runs: DataFrame, page_violations: DataFrame, batch_violations: DataFrame) -> DataFrame:
-    """One verdict per run from page and batch violations."""
-    order = {r: i for i, r in enumerate(PAGE_RULES)}
-    order.update({r: 100 + i for i, r in enumerate(BATCH_RULES)})
-    rank = F.lit(None).cast("int")
-    for r, i in order.items():
-        rank = F.when(F.col("rule") == r, F.lit(i)).otherwise(rank)
-    v = (
-        page_violations.select("run_id", "base_date", "rule", "error_class")
-        .unionByName(batch_violations.select("run_id", "base_date", "rule", "error_class"))
-        .withColumn("rule_order", rank)
-    )
-    per_run = v.groupBy("run_id", "base_date").agg(
-        F.count(F.lit(1)).alias("violation_count"),
-        F.array_sort(F.collect_set("rule")).alias("rules"),
-        F.min_by("error_class", "rule_order").alias("error_class"),
-    )
-    base = runs.select("run_id", F.col("requested_base_date").alias("base_date")).distinct()
-    j = base.join(per_run, ["run_id", "base_date"], "left")
-    n = F.coalesce(F.col("violation_count"), F.lit(0)).cast("bigint")
-    return j.select(
-        "run_id",
-        "base_date",
-        F.when(n > 0, F.lit("invalid")).otherwise(F.lit("valid")).alias("status"),
-        "error_class",
-        n.alias("violation_count"),
-        F.coalesce(F.col("rules"), F.array().cast("array<string>")).alias("rules"),
-    )
-
-
 def with_page_rules(pages: DataFrame, out: str = "rules") -> DataFrame:
     """Add ``out``: the array of per-page rules each page breaks.
 

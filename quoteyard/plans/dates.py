@@ -8,12 +8,10 @@ collection of it has a first successful page declaring items.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteyard.operators.raw import RUN, run_first_pages, success_pages
+from quoteyard.operators.raw import run_first_pages, success_pages
 
 DEFAULT_LOOKBACK_DAYS = 14
 DEFAULT_PAGE_SIZE = 100
@@ -147,13 +145,6 @@ def recollect_dates(outcomes: DataFrame, quote_pages: DataFrame) -> DataFrame:
     )
 
 
-def date_range(start: dt.date, end: dt.date) -> list[dt.date]:
-    """Inclusive calendar range; a reversed range is rejected."""
-    if end < start:
-        raise ValueError(f"end {end} is before start {start}")
-    return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
-
-
 # Reference SQL (DuckDB) of the date jobs, used as test oracles. A date is
 # available when a run's first successful page declares items.
 _AVAILABLE_SQL = """

@@ -19,12 +19,11 @@ from pyspark.sql import types as T
 from quoteyard import schemas
 from quoteyard.plans.ingest import RECEIPT_COLUMNS, judge_runs
 from quoteyard.operators.raw import new_pages
-from quoteyard.streaming.raw_stream import RAW_COLUMNS, file_source
+from quoteyard.streaming.raw_stream import file_source
 
 _FLUSH = "flush"
 
 
-
 def _batch_label(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
@@ -113,7 +112,3 @@ def stream_ingest_runs(
     r = job.receipts()
     latest = r.groupBy("run_id").agg(F.max_by(F.struct(*RECEIPT_COLUMNS[1:]), "batch").alias("x"))
     return latest.select("run_id", "x.*").select(*RECEIPT_COLUMNS)
-
-
-def appended_pages(spark: SparkSession, out_root: str) -> DataFrame:
-    return IngestStream(spark, out_root, spark.createDataFrame([], schemas.RAW)).raw().select(*RAW_COLUMNS)

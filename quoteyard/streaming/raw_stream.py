@@ -10,7 +10,6 @@ restart (the checkpoint had not recorded it) stores nothing twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quoteyard import schemas
 from quoteyard.operators.raw import new_pages
@@ -63,8 +62,3 @@ def stream_raw_append(
     )
     query.awaitTermination()
     return read_raw(spark, raw_path).select(*RAW_COLUMNS)
-
-
-def saved_per_run(raw: DataFrame) -> DataFrame:
-    """Pages stored per run."""
-    return raw.groupBy(*schemas.RUN_KEY).agg(F.count(F.lit(1)).alias("pages_saved"))
