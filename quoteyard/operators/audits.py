@@ -105,9 +105,7 @@ def key_set_diff(staging: DataFrame, mart: DataFrame) -> DataFrame:
 def orphan_staging(staging: DataFrame, quote_pages: DataFrame) -> DataFrame:
     """Distinct Staging rows whose source page is not in Raw."""
     ids = quote_pages.select(F.col("response_id").alias("source_response_id"))
-    rows = staging.select("base_date", "isin_code", "processed_at", "source_response_id").dropDuplicates(
-        ["base_date", "isin_code", "processed_at"]
-    )
+    rows = staging.select("base_date", "isin_code", "processed_at", "source_response_id").distinct()
     return rows.join(ids, "source_response_id", "left_anti").select(
         "base_date", "isin_code", "processed_at", "source_response_id"
     )

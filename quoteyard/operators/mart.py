@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quoteyard import schemas
 from quoteyard.functions import metrics
-from quoteyard.operators.ranking import DEFAULT_MAX_WINDOW_ROWS, choose_plan, dense_rank_desc
+from quoteyard.operators.ranking import DEFAULT_MAX_WINDOW_ROWS, bounded_dense_ranks, choose_plan, dense_rank_desc
 from quoteyard.session import job_timestamp
 
 STAGING_COLUMNS = [f.name for f in schemas.STAGING.fields]
@@ -72,6 +72,15 @@ def with_ranks(
     """
     if plan == "auto":
         plan = choose_plan(size_probe if size_probe is not None else df, ["base_date"], plan, max_window_rows)
+    if plan == "bounded":
+        return bounded_dense_ranks(
+            df,
+            [
+                (["base_date"], F.col("trading_volume"), "trading_volume_rank"),
+                (["base_date"], F.col("trading_value"), "trading_value_rank"),
+                (["base_date", "movement_direction"], movement_key(df), "movement_rank"),
+            ],
+        )
     out = dense_rank_desc(df, ["base_date"], F.col("trading_volume"), "trading_volume_rank", plan)
     out = dense_rank_desc(out, ["base_date"], F.col("trading_value"), "trading_value_rank", plan)
     out = dense_rank_desc(out, ["base_date", "movement_direction"], movement_key(out), "movement_rank", plan)

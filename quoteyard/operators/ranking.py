@@ -20,6 +20,7 @@ columns only) and switches to ``bounded`` above ``max_window_rows``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,15 +62,22 @@ def dense_rank_desc(
     return _bounded_dense_rank(df, group_cols, key, out_col)
 
 
-def _bounded_dense_rank(df: DataFrame, group_cols: list[str], key: Column, out_col: str) -> DataFrame:
+def rank_table(df: DataFrame, group_cols: list[str], key_col: str, out_col: str) -> DataFrame:
+    """Exact dense rank (descending) of every distinct non-null ``key_col``
+    value within ``group_cols``: columns (*group_cols, key_col, out_col).
+
+    Every window partition holds at most 2^21 rows (see the module notes).
+    """
     g = list(group_cols)
     wkey = "__rank_w"
     # Bitwise NOT turns descending order of the key into ascending order of w
     # without the overflow of negation.
-    keyed = df.withColumn(wkey, F.bitwise_not(key))
-    distinct_w = keyed.where(F.col(wkey).isNotNull()).select(*g, wkey).distinct()
-    distinct_w = distinct_w.withColumn("__mid", F.shiftright(wkey, _MID_SHIFT))
-
+    distinct_w = (
+        df.where(F.col(key_col).isNotNull())
+        .select(*g, F.col(key_col), F.bitwise_not(F.col(key_col)).alias(wkey))
+        .distinct()
+        .withColumn("__mid", F.shiftright(wkey, _MID_SHIFT))
+    )
     mid_counts = distinct_w.groupBy(*g, "__mid").agg(F.count(F.lit(1)).alias("__n_mid"))
     mid_counts = mid_counts.withColumn("__top", F.shiftright("__mid", _TOP_SHIFT - _MID_SHIFT))
     top_counts = mid_counts.groupBy(*g, "__top").agg(F.sum("__n_mid").alias("__n_top"))
@@ -92,13 +100,29 @@ def _bounded_dense_rank(df: DataFrame, group_cols: list[str], key: Column, out_c
         )
         .select(*g, "__mid", "__off_mid")
     )
-
-    ranked_w = (
+    return (
         distinct_w.join(mid_offsets, [*g, "__mid"])
         .withColumn(
             out_col,
             (F.col("__off_mid") + F.row_number().over(Window.partitionBy(*g, "__mid").orderBy(wkey))).cast("bigint"),
         )
-        .select(*g, wkey, out_col)
+        .select(*g, key_col, out_col)
     )
-    return keyed.join(ranked_w, [*g, wkey], "left").select(*df.columns, out_col)
+
+
+def _bounded_dense_rank(df: DataFrame, group_cols: list[str], key: Column, out_col: str) -> DataFrame:
+    keyed = df.withColumn("__rank_key", key)
+    ranks = rank_table(keyed, group_cols, "__rank_key", out_col)
+    return keyed.join(ranks, [*group_cols, "__rank_key"], "left").select(*df.columns, out_col)
+
+
+def bounded_dense_ranks(df: DataFrame, specs: list[tuple[list[str], Column, str]]) -> DataFrame:
+    """Several bounded dense ranks over one input: each rank table is built
+    from the same (persisted) input and joined back once, so ranks do not
+    nest and the input is not recomputed per rank."""
+    keys = [f"__rank_key{i}" for i in range(len(specs))]
+    base = df.select("*", *[key.alias(k) for (_, key, _), k in zip(specs, keys)]).persist(StorageLevel.MEMORY_AND_DISK)
+    out = base
+    for (groups, _, name), k in zip(specs, keys):
+        out = out.join(rank_table(base, groups, k, name), [*groups, k], "left")
+    return out.select(*df.columns, *[name for _, _, name in specs])

@@ -141,9 +141,14 @@ def load_check(stock_prices: DataFrame) -> DataFrame:
 
 def warehouse_status(stock_prices: DataFrame, mart: DataFrame) -> DataFrame:
     """Total Staging rows, total Mart rows and the latest Mart date."""
-    s = stock_prices.agg(F.count(F.lit(1)).alias("staging_rows"))
-    m = mart.agg(F.count(F.lit(1)).alias("mart_rows"), F.max("base_date").alias("latest_mart_date"))
-    return s.crossJoin(m)
+    both = stock_prices.select(F.lit(True).alias("is_staging"), "base_date").unionByName(
+        mart.select(F.lit(False).alias("is_staging"), "base_date")
+    )
+    return both.agg(
+        F.count_if(F.col("is_staging")).alias("staging_rows"),
+        F.count_if(~F.col("is_staging")).alias("mart_rows"),
+        F.max(F.when(~F.col("is_staging"), F.col("base_date"))).alias("latest_mart_date"),
+    )
 
 
 def mart_scan(mart: DataFrame, d: dt.date) -> DataFrame:
@@ -158,14 +163,13 @@ def mart_scan(mart: DataFrame, d: dt.date) -> DataFrame:
 def lineage_trace(stock_prices: DataFrame, quote_pages: DataFrame, mart: DataFrame) -> DataFrame:
     """Each distinct Staging row with its Raw page, run, collection time and
     the calculation time of its Mart row. The payload is never read."""
-    staging = stock_prices.select("base_date", "isin_code", "processed_at", "source_response_id").dropDuplicates(
-        ["base_date", "isin_code", "processed_at"]
-    )
-    pages = (
-        quote_pages.select(F.col("response_id").alias("source_response_id"), "run_id", "page_no", "collected_at")
-        .dropDuplicates(["source_response_id"])
-    )
-    mart_times = mart.select("base_date", "isin_code", "calculated_at").dropDuplicates(["base_date", "isin_code"])
+    # Rows equal on these keys are copies by the tables' contracts, so a hash
+    # distinct over the few selected columns removes the repeats.
+    staging = stock_prices.select("base_date", "isin_code", "processed_at", "source_response_id").distinct()
+    pages = quote_pages.select(
+        F.col("response_id").alias("source_response_id"), "run_id", "page_no", "collected_at"
+    ).distinct()
+    mart_times = mart.select("base_date", "isin_code", "calculated_at").distinct()
     return (
         staging.join(pages, "source_response_id", "left")
         .join(mart_times, ["base_date", "isin_code"], "left")

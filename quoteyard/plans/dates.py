@@ -33,17 +33,20 @@ def latest_available_date(requests: DataFrame, quote_pages: DataFrame) -> DataFr
     clamped to the span of dates that exist, so a huge look-back does not
     explode; the match is an equi-join on the date.
     """
-    avail = available_dates(quote_pages)
-    earliest = avail.agg(F.min("available_date").alias("earliest"))
+    avail = available_dates(quote_pages).persist()
+    # The earliest available date bounds how far back a request can look.
+    earliest = avail.agg(F.min("available_date")).first()[0]
     sched = requests.where(F.col("base_date").isNull() & F.col("logical_ts").isNotNull()).select(
         "request_id",
         F.to_date(F.from_utc_timestamp(F.col("logical_ts"), MARKET_TIME_ZONE)).alias("reference_date"),
         F.coalesce(F.col("lookback_days"), F.lit(DEFAULT_LOOKBACK_DAYS)).alias("lookback_days"),
     )
-    span = F.least(F.col("lookback_days"), F.greatest(F.datediff("reference_date", "earliest"), F.lit(0)))
+    if earliest is None:
+        span = F.lit(0)
+    else:
+        span = F.least(F.col("lookback_days"), F.greatest(F.datediff("reference_date", F.lit(earliest)), F.lit(0)))
     cands = (
-        sched.crossJoin(earliest)
-        .where((F.col("lookback_days") > 0) & F.col("earliest").isNotNull() & (span > 0))
+        sched.where((F.col("lookback_days") > 0) & (span > 0))
         .select("request_id", F.explode(F.sequence(F.lit(1), span)).alias("k"), "reference_date")
         .select("request_id", F.date_sub("reference_date", F.col("k")).alias("available_date"))
     )

@@ -61,3 +61,12 @@ def test_query_matches_reference_sql(spark, name, dataset):
     job, sql = ORACLES[name]
     root = data_dir(dataset)
     assert_matches_sql(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_bounded_ranking_plan_matches_reference_sql(spark, dataset):
+    from quoteyard.sources.tables import read_table
+
+    root = data_dir(dataset)
+    df = mart.daily_rankings(read_table(spark, root, "stock_prices"), plan="bounded")
+    assert_matches_sql(df, root, mart.DAILY_RANKINGS_SQL)
