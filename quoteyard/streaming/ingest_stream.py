@@ -47,28 +47,37 @@ class IngestStream:
     def raw(self) -> DataFrame:
         return self._read("raw", schemas.RAW)
 
-    def _judge(self, label: str, final: bool) -> None:
+    def _judge(self, label: str, final: bool, touched: DataFrame | None = None) -> None:
+        """Judge open runs: those ``touched`` by this batch, or all of them
+        when the input is drained. Stores are date-partitioned, so the
+        semi-joins on the touched dates prune partitions."""
         judged = self.receipts().where(F.col("batch") != label).select("run_id")
         pending = self._read("pending", schemas.FETCH_LOG)
+        stored = self.stored_raw.select(*schemas.RAW_KEY).unionByName(
+            self.raw().where(F.col("batch") != label).select(*schemas.RAW_KEY)
+        )
         if not final:
-            pending = pending.where(F.col("batch") <= label)
+            dates = F.broadcast(touched.select("base_date").distinct())
+            pending = (
+                pending.where(F.col("batch") <= label)
+                .join(dates, "base_date", "left_semi")
+                .join(touched.select("run_id").distinct(), "run_id", "left_semi")
+            )
+            stored = stored.join(dates.withColumnRenamed("base_date", "requested_base_date"), "requested_base_date", "left_semi")
         rows = pending.drop("batch").dropDuplicates(["request_id"]).join(judged, "run_id", "left_anti")
         receipts, pages = judge_runs(rows)
         receipts = receipts.checkpoint()
         ready = receipts if final else receipts.where(F.col("ready"))
-        ready_ids = ready.select("run_id")
-        kept = pages.join(ready_ids, "run_id", "left_semi")
-        stored = self.stored_raw.select(*schemas.RAW_KEY).unionByName(
-            self.raw().where(F.col("batch") != label).select(*schemas.RAW_KEY)
-        )
+        kept = pages.join(ready.select("run_id"), "run_id", "left_semi")
         fresh = new_pages(kept, stored)
-        fresh.write.mode("overwrite").parquet(f"{self.root}/raw/batch={label}")
+        fresh.write.mode("overwrite").partitionBy("requested_base_date").parquet(f"{self.root}/raw/batch={label}")
         ready.select(*RECEIPT_COLUMNS).coalesce(1).write.mode("overwrite").parquet(f"{self.root}/runs/batch={label}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         label = _batch_label(batch_id)
-        batch.select(*schemas.FETCH_LOG.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/pending/batch={label}")
-        self._judge(label, final=False)
+        rows = batch.select(*schemas.FETCH_LOG.fieldNames())
+        rows.write.mode("overwrite").partitionBy("base_date").parquet(f"{self.root}/pending/batch={label}")
+        self._judge(label, final=False, touched=rows.select("run_id", "base_date"))
 
     def flush(self) -> None:
         """Judge the runs still open once the input is drained."""

@@ -36,7 +36,9 @@ class PublishStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         label = f"{batch_id:012d}"
-        batch.select(*RAW_COLUMNS).write.mode("overwrite").parquet(self.wh.path(f"raw_pages/batch={label}"))
+        batch.select(*RAW_COLUMNS).write.mode("overwrite").partitionBy("requested_base_date").parquet(
+            self.wh.path(f"raw_pages/batch={label}")
+        )
         touched = batch.select("requested_base_date").distinct()
         pages = (
             self.pages()
