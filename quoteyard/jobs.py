@@ -467,3 +467,9 @@ def daily_run(spark: SparkSession, root: str) -> DataFrame:
     return daily.daily_run(
         spark, wh, t.run_requests(), t.quote_pages(), lambda attempt: RecordedTransport(fetch_log, attempt)
     )
+
+
+def load_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Per date loaded more than once: instruments added, removed or corrected
+    by the latest load against the previous one."""
+    return audits.load_corrections(Tables(spark, root).stock_prices())

@@ -560,3 +560,116 @@ FROM j WHERE n_runs = 1 AND coalesce(mart_count <> expected, true)
 UNION ALL
 SELECT base_date, 'key_mismatch', expected, staging_count, mart_count, key_mismatch_count, 'DQ'
 FROM j WHERE n_runs = 1 AND key_mismatch_count > 0"""
+
+
+# Staging columns compared between two loads of a date (the source page id
+# changes with every collection, so it is not compared).
+CORRECTED_COLUMNS = [
+    "short_code",
+    "item_name",
+    "market_category",
+    "close_price",
+    "price_change",
+    "change_rate",
+    "open_price",
+    "high_price",
+    "low_price",
+    "trading_volume",
+    "trading_value",
+    "listed_share_count",
+    "market_cap",
+]
+
+
+def load_corrections(staging: DataFrame) -> DataFrame:
+    """For every date loaded more than once, what its latest load changed
+    against the load before it: instruments 'added', 'removed', or
+    'changed' with the list of corrected columns.
+
+    The load times are a small table (dates x loads) ranked per date and
+    broadcast; the two loads' rows are then matched on (date, ISIN).
+    """
+    from pyspark.sql import Window
+
+    loads = staging.select("base_date", "processed_at").distinct()
+    ranked = loads.withColumn("n", F.row_number().over(Window.partitionBy("base_date").orderBy(F.desc("processed_at"))))
+    pair = (
+        ranked.where(F.col("n") <= 2)
+        .groupBy("base_date")
+        .agg(
+            F.max("processed_at").alias("latest_processed_at"),
+            F.min_by("processed_at", F.col("n") == 1).alias("previous_processed_at"),
+            F.count(F.lit(1)).alias("loads"),
+        )
+        .where(F.col("loads") == 2)
+        .drop("loads")
+    )
+    cols = ["base_date", "isin_code", *CORRECTED_COLUMNS]
+    latest_keys = F.broadcast(pair.select("base_date", F.col("latest_processed_at").alias("processed_at")))
+    previous_keys = F.broadcast(pair.select("base_date", F.col("previous_processed_at").alias("processed_at")))
+    new = staging.join(latest_keys, ["base_date", "processed_at"], "left_semi").select(*cols).distinct()
+    old = (
+        staging.join(previous_keys, ["base_date", "processed_at"], "left_semi")
+        .select("base_date", "isin_code", *[F.col(c).alias(f"old_{c}") for c in CORRECTED_COLUMNS])
+        .distinct()
+        .withColumn("in_old", F.lit(True))
+    )
+    j = new.withColumn("in_new", F.lit(True)).join(old, ["base_date", "isin_code"], "full_outer")
+    j = j.join(F.broadcast(pair), "base_date")
+    diffs = F.array_compact(
+        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"old_{c}")), F.lit(c)) for c in CORRECTED_COLUMNS])
+    )
+    change = (
+        F.when(F.col("in_old").isNull(), F.lit("added"))
+        .when(F.col("in_new").isNull(), F.lit("removed"))
+        .when(F.size(diffs) > 0, F.lit("changed"))
+    )
+    return j.select(
+        "base_date",
+        "isin_code",
+        "previous_processed_at",
+        "latest_processed_at",
+        change.alias("change"),
+        F.when(change == "changed", diffs).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+    ).where(F.col("change").isNotNull())
+
+
+LOAD_CORRECTIONS_SQL = """
+WITH loads AS (SELECT DISTINCT base_date, processed_at FROM stock_prices),
+r AS (SELECT *, row_number() OVER (PARTITION BY base_date ORDER BY processed_at DESC) AS n FROM loads),
+pair AS (SELECT base_date, max(processed_at) FILTER (WHERE n = 1) AS latest_processed_at,
+                max(processed_at) FILTER (WHERE n = 2) AS previous_processed_at
+         FROM r GROUP BY 1 HAVING count(*) FILTER (WHERE n <= 2) = 2),
+new AS (SELECT DISTINCT s.* FROM stock_prices s JOIN pair p ON s.base_date = p.base_date
+        AND s.processed_at = p.latest_processed_at),
+old AS (SELECT DISTINCT s.* FROM stock_prices s JOIN pair p ON s.base_date = p.base_date
+        AND s.processed_at = p.previous_processed_at),
+j AS (SELECT coalesce(n.base_date, o.base_date) AS base_date, coalesce(n.isin_code, o.isin_code) AS isin_code,
+             n.isin_code IS NOT NULL AS in_new, o.isin_code IS NOT NULL AS in_old,
+             list_filter([
+               CASE WHEN n.short_code IS DISTINCT FROM o.short_code THEN 'short_code' END,
+               CASE WHEN n.item_name IS DISTINCT FROM o.item_name THEN 'item_name' END,
+               CASE WHEN n.market_category IS DISTINCT FROM o.market_category THEN 'market_category' END,
+               CASE WHEN n.close_price IS DISTINCT FROM o.close_price THEN 'close_price' END,
+               CASE WHEN n.price_change IS DISTINCT FROM o.price_change THEN 'price_change' END,
+               CASE WHEN n.change_rate IS DISTINCT FROM o.change_rate THEN 'change_rate' END,
+               CASE WHEN n.open_price IS DISTINCT FROM o.open_price THEN 'open_price' END,
+               CASE WHEN n.high_price IS DISTINCT FROM o.high_price THEN 'high_price' END,
+               CASE WHEN n.low_price IS DISTINCT FROM o.low_price THEN 'low_price' END,
+               CASE WHEN n.trading_volume IS DISTINCT FROM o.trading_volume THEN 'trading_volume' END,
+               CASE WHEN n.trading_value IS DISTINCT FROM o.trading_value THEN 'trading_value' END,
+               CASE WHEN n.listed_share_count IS DISTINCT FROM o.listed_share_count THEN 'listed_share_count' END,
+               CASE WHEN n.market_cap IS DISTINCT FROM o.market_cap THEN 'market_cap' END], lambda x: x IS NOT NULL)
+               AS diffs
+      FROM (SELECT DISTINCT base_date, isin_code, short_code, item_name, market_category, close_price, price_change,
+                   change_rate, open_price, high_price, low_price, trading_volume, trading_value, listed_share_count,
+                   market_cap FROM new) n
+      FULL OUTER JOIN (SELECT DISTINCT base_date, isin_code, short_code, item_name, market_category, close_price,
+                   price_change, change_rate, open_price, high_price, low_price, trading_volume, trading_value,
+                   listed_share_count, market_cap FROM old) o
+        ON n.base_date = o.base_date AND n.isin_code = o.isin_code)
+SELECT j.base_date, j.isin_code, p.previous_processed_at, p.latest_processed_at,
+       CASE WHEN NOT in_old THEN 'added' WHEN NOT in_new THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN in_old AND in_new THEN diffs ELSE [] END AS changed_columns
+FROM j JOIN pair p USING (base_date)
+WHERE NOT in_old OR NOT in_new OR len(diffs) > 0"""

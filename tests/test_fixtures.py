@@ -173,3 +173,24 @@ def test_preview_and_triage(spark):
 def test_whitespace_preview_expression(spark):
     df = spark.createDataFrame([("　a  b\x1c",)], "s string")
     assert df.select(one_line_preview(F.col("s"))).first()[0] == "a b"
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_approx_staging_stats_within_bounds(spark, dataset):
+    from conftest import data_dir
+    from quoteyard import jobs
+
+    root = data_dir(dataset)
+    exact = {r.base_date: r for r in jobs.staging_stats(spark, root).collect()}
+    approx = {r.base_date: r for r in jobs.approx_staging_stats(spark, root).collect()}
+    assert exact.keys() == approx.keys()
+    for col_a, col_e in [("approx_unique_isins", "unique_isin_count"), ("approx_source_pages", "source_response_count")]:
+        within5 = 0
+        for d, e in exact.items():
+            a, x = approx[d][col_a], e[col_e]
+            assert approx[d].row_count == e.row_count
+            if x <= 100:
+                assert abs(a - x) <= 2
+            assert abs(a - x) <= 0.10 * x + 2
+            within5 += abs(a - x) <= 0.05 * x
+        assert within5 >= 0.99 * len(exact)

@@ -52,6 +52,7 @@ ORACLES = {
     "mart_upsert": (jobs.mart_upsert, publish.mart_upsert_sql(mart.DAILY_RANKINGS_SQL)),
     "raw_append": (jobs.raw_append, raw.RAW_APPEND_SQL),
     "stream_raw_append": (jobs.stream_raw_append, raw.RAW_APPEND_SQL),
+    "load_corrections": (jobs.load_corrections, audits.LOAD_CORRECTIONS_SQL),
 }
 
 
