@@ -12,9 +12,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quoteyard.operators import audits, item_checks, items, mart, raw, raw_checks, reports, triage
-from quoteyard.sources.tables import Tables
+from quoteyard.operators.item_checks import TransformStage
+from quoteyard.operators.raw import distinct_pages
+from quoteyard.plans import backfill as bf, daily, dates, ingest, publish
+from quoteyard.plans.warehouse import Warehouse
+from quoteyard.session import new_output_dir
+from quoteyard.sources.tables import Tables, table_path
+from quoteyard.sources.transport import RecordedTransport
+from quoteyard.streaming import ingest_stream, publish_stream, raw_stream
 
 # The date mart_scan reads by default: the largest date of the sample tables.
 DEFAULT_SCAN_DATE = dt.date(2024, 9, 13)
@@ -258,8 +266,6 @@ def transform_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fresh_warehouse(spark: SparkSession, root: str, label: str):
-    from quoteyard.plans.warehouse import Warehouse
-    from quoteyard.session import new_output_dir
 
     return Warehouse(spark, new_output_dir(spark, label), base_root=root)
 
@@ -268,8 +274,6 @@ def publish_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Transform, gate and publish every collected run into a fresh warehouse
     whose initial version is the given Staging and Mart; returns each run's
     outcome."""
-    from quoteyard.plans import publish
-
     wh = _fresh_warehouse(spark, root, "publish")
     publish.publish(wh, Tables(spark, root).quote_pages())
     return publish.latest_receipts(wh).select(*publish.OUTCOME_COLUMNS)
@@ -277,25 +281,18 @@ def publish_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def verify_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Publish every run, then verify the published dates from a fresh read."""
-    from quoteyard.plans import publish
-
     wh = _fresh_warehouse(spark, root, "verify")
     publish.publish(wh, Tables(spark, root).quote_pages())
     return publish.verify(wh)
 
 
 def skip_empty_source(spark: SparkSession, root: str) -> DataFrame:
-    from quoteyard.plans import publish
 
     return publish.skip_empty_source(Tables(spark, root).quote_pages())
 
 
 def staging_load(spark: SparkSession, root: str) -> DataFrame:
     """Append valid runs' typed rows to Staging; returns rows loaded per run."""
-    from quoteyard.operators.item_checks import TransformStage
-    from quoteyard.plans import publish
-    from quoteyard.session import new_output_dir
-
     t = Tables(spark, root)
     stage = TransformStage(t.quote_pages())
     loaded, _ = publish.staging_load(new_output_dir(spark, "staging-load"), t.stock_prices(), stage)
@@ -303,8 +300,6 @@ def staging_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staging_load_check(spark: SparkSession, root: str) -> DataFrame:
-    from quoteyard.operators.item_checks import TransformStage
-    from quoteyard.plans import publish
 
     t = Tables(spark, root)
     return publish.staging_load_check(t.stock_prices(), TransformStage(t.quote_pages(), materialize=None))
@@ -312,22 +307,14 @@ def staging_load_check(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_delete(spark: SparkSession, root: str) -> DataFrame:
     """Remove every collected date from Staging and Mart; rows lost per date."""
-    from pyspark.sql import functions as F
-
-    from quoteyard.plans import publish
-
     t = Tables(spark, root)
     wh = _fresh_warehouse(spark, root, "delete")
-    dates = t.quote_pages().select(F.col("requested_base_date").alias("base_date"))
-    return publish.snapshot_delete(wh, dates)
+    collected = t.quote_pages().select(F.col("requested_base_date").alias("base_date"))
+    return publish.snapshot_delete(wh, collected)
 
 
 def snapshot_replace(spark: SparkSession, root: str) -> DataFrame:
     """Staging with every collected date replaced by its latest valid run."""
-    from quoteyard.operators.item_checks import TransformStage
-    from quoteyard.plans import publish
-    from quoteyard.session import new_output_dir
-
     t = Tables(spark, root)
     qp = t.quote_pages()
     return publish.snapshot_replace(new_output_dir(spark, "replace"), t.stock_prices(), qp, TransformStage(qp))
@@ -335,9 +322,6 @@ def snapshot_replace(spark: SparkSession, root: str) -> DataFrame:
 
 def mart_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The Mart after merging rankings recomputed from current Staging."""
-    from quoteyard.plans import publish
-    from quoteyard.session import new_output_dir
-
     t = Tables(spark, root)
     return publish.mart_upsert(new_output_dir(spark, "upsert"), t.stock_prices(), t.published_rankings())
 
@@ -346,22 +330,18 @@ def mart_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_available_date(spark: SparkSession, root: str) -> DataFrame:
-    from quoteyard.plans import dates
 
     t = Tables(spark, root)
     return dates.latest_available_date(t.run_requests(), t.quote_pages())
 
 
 def resolve_run_dates(spark: SparkSession, root: str) -> DataFrame:
-    from quoteyard.plans import dates
 
     t = Tables(spark, root)
     return dates.resolve_run_dates(t.run_requests(), t.quote_pages())
 
 
 def recollect_dates(spark: SparkSession, root: str) -> DataFrame:
-    from quoteyard.operators.item_checks import TransformStage
-    from quoteyard.plans import dates, publish
 
     qp = Tables(spark, root).quote_pages()
     outcomes = publish.run_outcomes(qp, TransformStage(qp, materialize=None))
@@ -371,8 +351,6 @@ def recollect_dates(spark: SparkSession, root: str) -> DataFrame:
 def backfill(spark: SparkSession, root: str) -> DataFrame:
     """Publish every date of each requested range up to its first failing
     date into a fresh warehouse, then verify; returns each date's status."""
-    from quoteyard.plans import backfill as bf
-
     wh = _fresh_warehouse(spark, root, "backfill")
     t = Tables(spark, root)
     return bf.run_backfill(wh, t.run_requests(), t.quote_pages())
@@ -384,9 +362,6 @@ def backfill(spark: SparkSession, root: str) -> DataFrame:
 def raw_append(spark: SparkSession, root: str) -> DataFrame:
     """Append the recorded pages to a fresh Raw table (first arrival per page
     key wins); returns the stored table."""
-    from quoteyard.plans import ingest
-    from quoteyard.session import new_output_dir
-
     path = new_output_dir(spark, "raw-append") + "/raw"
     _, table = ingest.raw_append(spark, Tables(spark, root).quote_pages(), path)
     return table
@@ -395,10 +370,6 @@ def raw_append(spark: SparkSession, root: str) -> DataFrame:
 def ingest_runs(spark: SparkSession, root: str) -> DataFrame:
     """Replay the recorded responses per run, keep valid runs in Raw, and
     return each run's receipt."""
-    from quoteyard.operators.raw import distinct_pages
-    from quoteyard.plans import ingest
-    from quoteyard.session import new_output_dir
-
     t = Tables(spark, root)
     receipts, _ = ingest.ingest(spark, t.fetch_log(), distinct_pages(t.quote_pages()), new_output_dir(spark, "ingest"))
     return receipts
@@ -407,11 +378,6 @@ def ingest_runs(spark: SparkSession, root: str) -> DataFrame:
 def paged_fetch(spark: SparkSession, root: str) -> DataFrame:
     """Resolve the run requests to dates and fetch every page of each date
     through the recorded transport (first recorded collection of the date)."""
-    from pyspark.sql import functions as F
-
-    from quoteyard.plans import dates, ingest
-    from quoteyard.sources.transport import RecordedTransport
-
     t = Tables(spark, root)
     resolved = dates.resolve_run_dates(t.run_requests(), t.quote_pages()).where(F.col("base_date").isNotNull())
     wanted = resolved.where(F.col("page_size") > 0).select("base_date", "page_size").dropDuplicates(["base_date"])
@@ -423,10 +389,6 @@ def paged_fetch(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_raw_append(spark: SparkSession, root: str) -> DataFrame:
     """Stream the recorded pages into a fresh Raw table; returns the table."""
-    from quoteyard.session import new_output_dir
-    from quoteyard.sources.tables import table_path
-    from quoteyard.streaming import raw_stream
-
     out = new_output_dir(spark, "stream-raw")
     return raw_stream.stream_raw_append(spark, table_path(root, "quote_pages"), f"{out}/raw", f"{out}/checkpoint")
 
@@ -434,11 +396,6 @@ def stream_raw_append(spark: SparkSession, root: str) -> DataFrame:
 def stream_ingest_runs(spark: SparkSession, root: str) -> DataFrame:
     """Stream the recorded responses through run validation into Raw; returns
     each run's receipt."""
-    from quoteyard.operators.raw import distinct_pages
-    from quoteyard.session import new_output_dir
-    from quoteyard.sources.tables import table_path
-    from quoteyard.streaming import ingest_stream
-
     out = new_output_dir(spark, "stream-ingest")
     stored = distinct_pages(Tables(spark, root).quote_pages())
     return ingest_stream.stream_ingest_runs(spark, table_path(root, "fetch_log"), stored, out, f"{out}/checkpoint")
@@ -447,9 +404,6 @@ def stream_ingest_runs(spark: SparkSession, root: str) -> DataFrame:
 def incremental_publish(spark: SparkSession, root: str) -> DataFrame:
     """Stream the stored pages through publishing into a fresh warehouse whose
     initial version is the given Staging and Mart; returns run outcomes."""
-    from quoteyard.sources.tables import table_path
-    from quoteyard.streaming import publish_stream
-
     wh = _fresh_warehouse(spark, root, "stream-publish")
     return publish_stream.incremental_publish(spark, table_path(root, "quote_pages"), wh, wh.path("checkpoint"))
 
@@ -458,9 +412,6 @@ def daily_run(spark: SparkSession, root: str) -> DataFrame:
     """Scheduled job for every run request: resolve, collect through the
     recorded transport (attempt k replays the k-th recorded collection of the
     date), keep valid runs, publish and verify."""
-    from quoteyard.plans import daily
-    from quoteyard.sources.transport import RecordedTransport
-
     t = Tables(spark, root)
     wh = _fresh_warehouse(spark, root, "daily")
     fetch_log = t.fetch_log()
