@@ -294,7 +294,7 @@ def skip_empty_source(spark: SparkSession, root: str) -> DataFrame:
 def staging_load(spark: SparkSession, root: str) -> DataFrame:
     """Append valid runs' typed rows to Staging; returns rows loaded per run."""
     t = Tables(spark, root)
-    stage = TransformStage(t.quote_pages())
+    stage = TransformStage(t.quote_pages(), materialize=None)
     loaded, _ = publish.staging_load(new_output_dir(spark, "staging-load"), t.stock_prices(), stage)
     return loaded
 
@@ -317,7 +317,10 @@ def snapshot_replace(spark: SparkSession, root: str) -> DataFrame:
     """Staging with every collected date replaced by its latest valid run."""
     t = Tables(spark, root)
     qp = t.quote_pages()
-    return publish.snapshot_replace(new_output_dir(spark, "replace"), t.stock_prices(), qp, TransformStage(qp))
+    stage = TransformStage(qp)
+    replaced = publish.snapshot_replace(new_output_dir(spark, "replace"), t.stock_prices(), qp, stage)
+    stage.release()
+    return replaced
 
 
 def mart_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -36,5 +36,6 @@ def run_backfill(wh: Warehouse, requests: DataFrame, quote_pages: DataFrame) ->
     failed = publish.verify(wh).where(F.col("verification_status") == "failed").select("base_date").collect()
     if failed:
         log.warning("verification failed for %d published dates", len(failed))
+    outcomes.unpersist()
     stage.release()
     return plan.select("request_id", "base_date", "status")

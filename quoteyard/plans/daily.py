@@ -54,6 +54,7 @@ def daily_run(
         kept = receipts.where(F.col("status") == "kept").select("base_date")
         pending = pending.join(kept, "base_date", "left_anti").persist()
 
+    wanted.unpersist()
     new_pages = stored.join(attempts.where(F.col("status") == "kept").select("run_id"), "run_id", "left_semi")
     outcomes = publish.publish(wh, new_pages)
     verified = publish.verify(wh).select("run_id", "verification_status")

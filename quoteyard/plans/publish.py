@@ -135,8 +135,8 @@ def publish(
     ts = job_ts or job_timestamp()
     own_stage = stage is None
     stage = stage or TransformStage(quote_pages, processed_at=ts, materialize="persist")
-    outcomes = outcomes if outcomes is not None else run_outcomes(quote_pages, stage)
-    outcomes = outcomes.persist()
+    own_outcomes = outcomes is None
+    outcomes = run_outcomes(quote_pages, stage).persist() if own_outcomes else outcomes
     winners = winners if winners is not None else last_published(outcomes)
     current = wh.pointers().select("base_date", F.col("run_id").alias("visible_run"), "publish_id")
     todo = (
@@ -172,12 +172,14 @@ def publish(
         )
         wh.commit(pointers)
     _revert_unpublished(wh, outcomes, winners, current, ts)
-    wh.append_receipts(outcomes.select(*OUTCOME_COLUMNS).withColumn("seq", F.lit(next_seq())))
-    result = outcomes.select(*OUTCOME_COLUMNS)
+    receipt_seq = next_seq()
+    wh.append_receipts(outcomes.select(*OUTCOME_COLUMNS).withColumn("seq", F.lit(receipt_seq)))
     todo.unpersist()
+    if own_outcomes:
+        outcomes.unpersist()
     if own_stage:
         stage.release()
-    return result
+    return wh.receipts().where(F.col("seq") == receipt_seq).select(*OUTCOME_COLUMNS)
 
 
 def _revert_unpublished(wh: Warehouse, outcomes: DataFrame, winners: DataFrame, current: DataFrame, ts) -> None:

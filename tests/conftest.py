@@ -35,6 +35,8 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.default.parallelism": "4",
+            "spark.driver.memory": "6g",
+            "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
         },
