@@ -372,7 +372,7 @@ def published_check(quote_pages: DataFrame, staging: DataFrame, mart: DataFrame)
     )
 
 
-# Reference SQL (DuckDB) of the audits, used as test oracles.
+# DuckDB SQL stating the results of the audits, used as test oracles.
 KEY_RECONCILIATION_SQL = """
 WITH s AS (SELECT base_date, isin_code, count(*) AS n FROM stock_prices GROUP BY ALL),
      m AS (SELECT base_date, isin_code, count(*) AS n FROM published_rankings GROUP BY ALL)

@@ -188,7 +188,7 @@ def value_rank(stock_prices: DataFrame, plan: str = "auto") -> DataFrame:
     return ranked.select("base_date", "isin_code", "trading_value", "trading_value_rank")
 
 
-# Reference SQL (DuckDB) for the Mart over current Staging, used as a test oracle.
+# DuckDB SQL stating the Mart over current Staging, used as a test oracle.
 # The rate uses integer arithmetic so that halves round away from zero exactly.
 CURRENT_STAGING_SQL = """
 current_staging AS (

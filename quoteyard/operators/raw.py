@@ -2,7 +2,7 @@
 
 A run is a (run_id, requested_base_date) pair. Exact repeats of a stored
 page are removed with a hash aggregate over the whole row (rows with equal
-response_id are copies by the table's contract).
+response_id are copies, as the table guarantees).
 """
 
 from __future__ import annotations

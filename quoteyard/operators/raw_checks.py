@@ -257,7 +257,7 @@ def item_count_check(quote_pages: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) of the pagination gate, used as a test oracle.
+# DuckDB SQL stating the results of the pagination gate, used as a test oracle.
 RAW_BATCH_CHECKS_SQL = """
 WITH runs AS (SELECT DISTINCT run_id, requested_base_date FROM quote_pages),
 p AS (SELECT DISTINCT * FROM quote_pages WHERE result_code = '00'),

@@ -163,7 +163,7 @@ def mart_scan(mart: DataFrame, d: dt.date) -> DataFrame:
 def lineage_trace(stock_prices: DataFrame, quote_pages: DataFrame, mart: DataFrame) -> DataFrame:
     """Each distinct Staging row with its Raw page, run, collection time and
     the calculation time of its Mart row. The payload is never read."""
-    # Rows equal on these keys are copies by the tables' contracts, so a hash
+    # Rows equal on these keys are copies, as the tables guarantee, so a hash
     # distinct over the few selected columns removes the repeats.
     staging = stock_prices.select("base_date", "isin_code", "processed_at", "source_response_id").distinct()
     pages = quote_pages.select(
@@ -192,7 +192,7 @@ _CURRENT = """WITH current_staging AS (
       USING (base_date, processed_at))
 """
 
-# Reference SQL (DuckDB) of the reports, used as test oracles.
+# DuckDB SQL stating the results of the reports, used as test oracles.
 TOP_MOVERS_SQL = """SELECT base_date, movement_direction, movement_rank, isin_code, short_code, item_name,
        intraday_change_rate FROM published_rankings WHERE movement_rank IS NOT NULL AND movement_rank <= 10"""
 

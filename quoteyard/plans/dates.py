@@ -148,7 +148,7 @@ def recollect_dates(outcomes: DataFrame, quote_pages: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) of the date jobs, used as test oracles. A date is
+# DuckDB SQL stating the results of the date jobs, used as test oracles. A date is
 # available when a run's first successful page declares items.
 _AVAILABLE_SQL = """
 avail AS (

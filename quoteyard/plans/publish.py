@@ -425,7 +425,7 @@ def mart_upsert(
     return spark.read.schema(schemas.MART).parquet(path).select(*new.columns)
 
 
-# Reference SQL (DuckDB) of the table-only publishing jobs, used as test oracles.
+# DuckDB SQL stating the results of the table-only publishing jobs, used as test oracles.
 SNAPSHOT_DELETE_SQL = """
 WITH d AS (SELECT DISTINCT requested_base_date AS base_date FROM quote_pages)
 SELECT d.base_date,

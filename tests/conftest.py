@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, the test-data folders, and a
-comparison helper against DuckDB reference SQL."""
+comparison helper against DuckDB SQL stating the expected result."""
 
 from __future__ import annotations
 

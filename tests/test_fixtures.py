@@ -33,6 +33,7 @@ def by_isin(df):
 
 
 def test_three_row_day(spark):
+    # Quotes made up for the test.
     quotes = [
         ("KR700088K015", 15240, 15080, 38219, 578006510),
         ("KR7005930003", 14000, 15080, 100000, 1000000000),
@@ -49,7 +50,7 @@ def test_three_row_day(spark):
 
 
 CASES = [
-    # isin, open, close, rate, direction, movement rank
+    # Made-up quotes: isin, open, close, rate, direction, movement rank
     ("QZ0000000011", 100, 110, Decimal("10.000000"), "UP", 1),
     ("QZ0000000021", 200, 220, Decimal("10.000000"), "UP", 1),
     ("QZ0000000031", 2560, 2583, Decimal("0.898438"), "UP", 2),

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL matches it on the small and the odd
+"""Every query that has DuckDB SQL stating its result matches it on the small and the odd
 tables (nulls, repeated rows, repeated keys)."""
 
 from __future__ import annotations
