@@ -125,3 +125,31 @@ def test_stream_with_restart_equals_batch(spark):
     m_cols = [c for c in (f.name for f in schemas.MART.fields) if c != "calculated_at"]
     assert _table_rows(stream_wh.staging(), s_cols) == _table_rows(batch_wh.staging(), s_cols)
     assert _table_rows(stream_wh.mart(), m_cols) == _table_rows(batch_wh.mart(), m_cols)
+
+
+def paged_run(spark, run_id, items, size, collected_at, first_rid):
+    """One run of ``items`` cut into pages of ``size``."""
+    rows = []
+    pages = [items[i:i + size] for i in range(0, len(items), size)] or [[]]
+    for n, chunk in enumerate(pages, start=1):
+        item = chunk[0] if len(chunk) == 1 else chunk
+        payload = json.dumps({"response": {"header": {"resultCode": "00", "resultMsg": "NORMAL SERVICE."},
+                                           "body": {"items": {"item": item}, "numOfRows": str(size),
+                                                    "pageNo": str(n), "totalCount": str(len(items))}}})
+        rows.append((first_rid + n, run_id, D, n, size, len(items), len(chunk), 200, "00", "NORMAL SERVICE.",
+                     collected_at, payload))
+    return spark.createDataFrame(rows, schemas.RAW)
+
+
+def test_page_size_does_not_change_the_mart(spark):
+    # Made-up quotes for the test: a small day with ties and a zero open.
+    quotes = [A, B, C] + [dict(A, srtnCd=f"0000{i:02d}", isinCd=f"KR70000{i:02d}00{i % 10}", clpr=str(15000 + 40 * i),
+                               trqu=str(1000 * (i % 3))) for i in range(7)]
+    m_cols = [c for c in (f.name for f in schemas.MART.fields) if c != "calculated_at"]
+    marts = []
+    for size in (1, 3, 100):
+        wh = fresh(spark)
+        out = publish.publish(wh, paged_run(spark, f"run-{size}", quotes, size, T0, 1000 * size)).collect()
+        assert [(r.status, r.staging_row_count) for r in out] == [("published", len(quotes))]
+        marts.append(_table_rows(wh.mart().drop("calculated_at"), m_cols))
+    assert marts[0] == marts[1] == marts[2]
