@@ -7,10 +7,12 @@ otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteyard.llm import decontaminate, language, quality_net, quality_rules, sharding, toxicity
+from quoteyard.llm import byte_pairs, decontaminate, jaccard_join, language, quality_net, quality_rules, repeats, sharding, toxicity
 from quoteyard.sources.tables import table_path
 
 SHARDS = 8
@@ -67,3 +69,34 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Each pair of a document and a benchmark item of which it holds a passage."""
     return decontaminate.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def encode_and_check(documents: DataFrame, vocabulary: str) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and ``ids`` of each document, with ``decoded_sha256``, the digest of the bytes that the ids decode to."""
+    ranks = byte_pairs.read_ranks(vocabulary)
+    decoded = byte_pairs.decode(F.col("ids"), ranks)
+    return byte_pairs.encode(documents, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2(decoded, 256).alias("decoded_sha256")
+    )
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of each document's byte-level BPE tokens; the vocabulary lies in the folder TOKENIZER_DIR names."""
+    encoded = encode_and_check(_table(spark, root, "documents"), tokenizer_file())
+    return encoded.select("doc_id", "n_tokens", F.sha2(byte_pairs.packed(F.col("ids")), 256).alias("ids_sha256"), "decoded_sha256")
+
+
+def tokenizer_file(name: str = "byte_bpe_50k.tiktoken") -> str:
+    """Path of a vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document is left without the 200-byte strings that occur elsewhere too."""
+    left = repeats.remove_repeats(_table(spark, root, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's number of five-word shingles and the group of similar documents it belongs to."""
+    return jaccard_join.group_similar(_table(spark, root, "documents"))
