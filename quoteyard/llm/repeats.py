@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteyard.llm.slices import SliceHashes
@@ -162,10 +162,14 @@ def _cut(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
 
-@F.pandas_udf("string")
-def as_text(kept: pd.Series) -> pd.Series:
+def as_text(kept: Column) -> Column:
     """What is left of a text as a string, without characters that were cut in half."""
-    return kept.map(lambda data: data.decode("utf-8", "ignore"))
+
+    @F.pandas_udf("string")
+    def decoded(batch: pd.Series) -> pd.Series:
+        return batch.map(lambda data: data.decode("utf-8", "ignore"))
+
+    return decoded(kept)
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
