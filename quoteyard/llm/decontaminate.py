@@ -18,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Q = 12
@@ -220,15 +220,20 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, [search(context.broadcast(index)) for index in _blocks(benchmark)])
 
 
+def holds_passage(index: PassageIndex, text: Column) -> Column:
+    """Whether a text holds a passage of the index; false for null and empty texts."""
+    shared = SparkSession.active().sparkContext.broadcast(index)
+
+    @F.pandas_udf("boolean")
+    def leaks(texts: pd.Series) -> pd.Series:
+        return pd.Series([any(True for _ in find_passages(shared.value, text)) for text in texts], dtype=bool)
+
+    return leaks(text)
+
+
 def remove_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns and without a shuffle."""
     kept = documents
     for index in _blocks(benchmark):
-        shared = documents.sparkSession.sparkContext.broadcast(index)
-
-        @F.pandas_udf("boolean")
-        def leaks(texts: pd.Series, shared=shared) -> pd.Series:
-            return pd.Series([any(True for _ in find_passages(shared.value, text)) for text in texts], dtype=bool)
-
-        kept = kept.where(~leaks("text"))
+        kept = kept.where(~holds_passage(index, F.col("text")))
     return kept
