@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteyard.llm.slices import SliceHashes
+from quoteyard.session import shared_dir
 
 LENGTH, TRIGGER = 200, 64
 # Passage starts that are parsed at a time in one text.
@@ -128,7 +129,9 @@ def find_repeats(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text").where("doc_id is not null")
     parsed = texts.mapInPandas(_parse_texts, "doc_id long, start int, passages int, trigger long, phrase long")
     triggers = parsed.groupBy("trigger").agg(F.count(F.lit(1)).alias("n"), (F.min("phrase") == F.max("phrase")).alias("uniform")).where("n > 1")
-    places = parsed.join(triggers.select("trigger", "uniform"), "trigger")
+    # Few places are left; stored, they spare another parse for each use.
+    shared_dir(documents.sparkSession)
+    places = parsed.join(triggers.select("trigger", "uniform"), "trigger").checkpoint()
     uniform = places.where("uniform").select("doc_id", F.col("start").alias("from"), (F.col("start") + F.col("passages") + LENGTH - 1).alias("to"))
 
     mixed = places.where("not uniform").select("doc_id", "start", "passages", "trigger", "phrase")
@@ -183,4 +186,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     ranges = find_repeats(documents).groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("_ranges"))
     cut = F.pandas_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary")
     own = [c for c in documents.columns if c not in ("n_bytes", "n_removed", "n_spans", "kept")]
-    return documents.join(ranges, "doc_id", "left").withColumn("_cut", cut("text", "_ranges")).select(*own, "_cut.*")
+    # With this filter the join shuffles what the search for phrases has shuffled already.
+    known = documents.where("doc_id is not null").join(ranges, "doc_id", "left")
+    unknown = documents.where("doc_id is null").withColumn("_ranges", F.lit(None))
+    return known.unionByName(unknown).withColumn("_cut", cut("text", "_ranges")).select(*own, "_cut.*")
