@@ -3,7 +3,8 @@
 A corpus holds far fewer distinct words than words. Each block of documents is
 split into pre-tokens, which are numbered within the block: the documents keep
 the numbers by position, and every distinct word goes through one shuffle in
-which the same words of all blocks meet and are encoded once. The ids are joined
+which the same words of all blocks meet and are encoded once. The words of a
+block travel in one compressed list for each bucket of words. The ids are joined
 back to their block and put in place by position. Decoding looks ids up in the
 table of token bytes, whose size is that of the vocabulary.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import unicodedata
 import zlib
 from collections.abc import Iterator
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from quoteyard.llm import slices
 
 # Characters that are split at a time, and in one block of documents, about.
-PART_CHARS, BLOCK_CHARS = 1 << 20, 1 << 24
+PART_CHARS, BLOCK_CHARS = 1 << 19, 1 << 23
 OTHER, LETTER, NUMBER, SPACE, EDGE = range(5)
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 ENDINGS = ["s", "t", "re", "ve", "m", "ll", "d"]
@@ -97,30 +99,39 @@ def _grouped(ids: list, texts: list[str], most: int) -> Iterator[tuple[list, lis
         yield ids[begin:], texts[begin:]
 
 
-def _number_block(ids: list, texts: list[str]) -> dict:
+def _number_block(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """As ``split_texts``, part by part; frequent words come early and have small numbers."""
     known: dict[str, int] = {}
     numbers, counts = [], []
-    for _, part in _grouped(ids, texts, PART_CHARS):
+    for _, part in _grouped(texts, texts, PART_CHARS):
         own, per_text, words = split_texts(part)
         places = np.fromiter((known.setdefault(w, len(known)) for w in words), np.uint32, len(words))
         numbers.append(places[own])
         counts.append(per_text)
-    sequence = np.concatenate(numbers)
-    # Frequent words come early and have small numbers, so the bytes of high order compress to little.
-    planes = zlib.compress(np.ascontiguousarray(sequence.view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
-    return {"ids": ids, "counts": np.concatenate(counts).tolist(), "numbers": planes, "words": list(known)}
+    return np.concatenate(numbers), np.concatenate(counts), list(known)
 
 
-def _number_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, list, list[str]]]:
+    """Blocks of documents, numbered alike whenever the same table is read."""
     partition, at = TaskContext.get().partitionId(), 0
     for batch in batches:
-        texts = [t or "" for t in batch["text"]]
-        for ids, block in _grouped(batch["doc_id"].tolist(), texts, BLOCK_CHARS):
-            row = _number_block(ids, block)
-            # The checksum tells if a second reading of the documents differs from the first.
-            row["block"] = f"{partition}-{at}-{zlib.crc32(row['numbers'])}"
+        for ids, texts in _grouped(batch["doc_id"].tolist(), [t or "" for t in batch["text"]], BLOCK_CHARS):
+            yield (partition << 24) + at, ids, texts
             at += 1
-            yield pd.DataFrame([row])
+
+
+def _bucket_of(words: list[str], buckets: int) -> np.ndarray:
+    return np.fromiter((zlib.crc32(w.encode("utf-8", "surrogatepass")) % buckets for w in words), np.uint32, len(words))
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers by order of their bytes, so that the many zeros of high order compress to little."""
+    return zlib.compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), 2)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
 
 
 def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -143,13 +154,16 @@ def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 def _reassemble(blocks: pd.DataFrame, encoded: pd.DataFrame) -> pd.DataFrame:
     rows = []
     for block in blocks.itertuples():
-        if len(encoded) != block.n_words:
-            raise RuntimeError("the documents changed between two readings; encode a stored table")
-        order = np.argsort(encoded["place"].to_numpy())
-        ids = encoded["ids"].to_numpy()[order]
-        planes = np.frombuffer(zlib.decompress(block.numbers), np.uint8)
-        numbers = np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32).ravel()
-        stops = np.cumsum(block.counts)
+        bucket = _unpack(block.buckets)
+        ids = np.empty(len(bucket), object)
+        for own in encoded.itertuples():
+            flat, places = _unpack(own.ids), np.flatnonzero(bucket == own.bucket)
+            stops = np.cumsum(_unpack(own.lengths), dtype=np.int64)
+            if len(stops) != len(places):
+                raise RuntimeError("the documents changed between two readings; encode a stored table")
+            for place, start, stop in zip(places, np.append(0, stops[:-1]), stops, strict=True):
+                ids[place] = flat[start:stop].tobytes()
+        numbers, stops = _unpack(block.numbers), np.cumsum(block.counts)
         for doc_id, start, stop in zip(block.ids, np.append(0, stops[:-1]), stops, strict=True):
             rows.append((doc_id, np.frombuffer(b"".join(ids[numbers[start:stop]]), np.int32)))
     return pd.DataFrame(rows, columns=["doc_id", "ids"])
@@ -161,24 +175,45 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     ``documents`` is read twice and must be a stored table, whose rows come in
     the same order each time; a difference ends the job with an error.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(ranks)
+    spark = documents.sparkSession
+    shared = spark.sparkContext.broadcast(ranks)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block, ids, texts in _blocks(batches):
+            numbers, counts, words = _number_block(texts)
+            row = {"block": block, "ids": ids, "counts": counts.tolist(), "numbers": _pack(numbers), "buckets": _pack(_bucket_of(words, buckets))}
+            yield pd.DataFrame([row])
+
+    def list_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block, _, texts in _blocks(batches):
+            words = _number_block(texts)[2]
+            bucket = _bucket_of(words, buckets)
+            order = np.argsort(bucket, kind="stable")
+            own, starts = np.unique(bucket[order], return_index=True)
+            lists = [json.dumps([words[i] for i in part], ensure_ascii=False) for part in np.split(order, starts[1:])] if len(own) else []
+            yield pd.DataFrame({"bucket": own, "block": block, "words": [zlib.compress(x.encode("utf-8", "surrogatepass")) for x in lists]})
 
     def encode_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Words arrive in order, so equal ones follow each other and are encoded once.
-        last, ids = None, b""
+        # A bucket's lists follow each other, so each distinct word is encoded once.
+        last, known = None, {}
         for batch in batches:
-            found = []
-            for word in batch["word"]:
-                if word != last:
-                    last, ids = word, np.array(encode_word(word.encode("utf-8", "replace"), shared.value), np.int32).tobytes()
-                found.append(ids)
-            yield pd.DataFrame({"block": batch["block"], "place": batch["place"], "ids": found})
+            for row in batch.itertuples():
+                if row.bucket != last:
+                    last, known = row.bucket, {}
+                found = []
+                for word in json.loads(zlib.decompress(row.words).decode("utf-8", "surrogatepass")):
+                    if word not in known:
+                        known[word] = encode_word(word.encode("utf-8", "replace"), shared.value)
+                    found.append(known[word])
+                flat = np.fromiter((i for ids in found for i in ids), np.uint32)
+                lengths = np.fromiter(map(len, found), np.uint32, len(found))
+                yield pd.DataFrame([{"block": row.block, "bucket": row.bucket, "lengths": _pack(lengths), "ids": _pack(flat)}])
 
     texts = documents.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
-    blocks = texts.mapInPandas(_number_words, "block string, ids array<string>, counts array<int>, numbers binary, words array<string>")
-    words = blocks.select("block", F.posexplode("words").alias("place", "word")).repartition("word").sortWithinPartitions("word")
-    encoded = words.mapInPandas(encode_words, "block string, place int, ids binary")
-    placed = blocks.select("block", "ids", "counts", "numbers", F.size("words").alias("n_words"))
+    placed = texts.mapInPandas(number, "block long, ids array<string>, counts array<int>, numbers binary, buckets binary")
+    words = texts.mapInPandas(list_words, "bucket int, block long, words binary").repartition("bucket").sortWithinPartitions("bucket")
+    encoded = words.mapInPandas(encode_words, "block long, bucket int, lengths binary, ids binary")
     whole = placed.groupBy("block").cogroup(encoded.groupBy("block")).applyInPandas(_reassemble, "doc_id string, ids array<int>")
     return whole.select(F.col("doc_id").cast(documents.schema["doc_id"].dataType).alias("doc_id"), "ids")
 
@@ -188,9 +223,9 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     table = SparkSession.active().sparkContext.broadcast({rank: token for token, rank in ranks.items()})
 
     @F.pandas_udf("binary")
-    def join_bytes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series([b"".join(map(table.value.__getitem__, one.tolist())) for one in batch], dtype=object)
+    def join_bytes(batch: pd.Series) -> pd.Series:
+        token = table.value.__getitem__
+        return pd.Series([b"".join(map(token, one.tolist())) for one in batch], dtype=object)
 
     return join_bytes(ids)
 

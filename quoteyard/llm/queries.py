@@ -72,18 +72,21 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_and_check(documents: DataFrame, vocabulary: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``ids`` of each document, with ``decoded_sha256``, the digest of the bytes that the ids decode to."""
+    """``doc_id``, ``n_tokens`` and ``ids`` of each document, with SHA-256 digests of the ids and of the bytes that they decode to."""
     ranks = byte_pairs.read_ranks(vocabulary)
-    decoded = byte_pairs.decode(F.col("ids"), ranks)
+    ids = F.col("ids")
     return byte_pairs.encode(documents, ranks).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2(decoded, 256).alias("decoded_sha256")
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(byte_pairs.packed(ids), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode(ids, ranks), 256).alias("decoded_sha256"),
+        "ids",
     )
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Digests of each document's byte-level BPE tokens; the vocabulary lies in the folder TOKENIZER_DIR names."""
-    encoded = encode_and_check(_table(spark, root, "documents"), tokenizer_file())
-    return encoded.select("doc_id", "n_tokens", F.sha2(byte_pairs.packed(F.col("ids")), 256).alias("ids_sha256"), "decoded_sha256")
+    return encode_and_check(_table(spark, root, "documents"), tokenizer_file()).drop("ids")
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.tiktoken") -> str:
