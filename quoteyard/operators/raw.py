@@ -19,13 +19,10 @@ RAW_COLUMNS = [f.name for f in schemas.RAW.fields]
 def distinct_pages(quote_pages: DataFrame) -> DataFrame:
     """Distinct stored pages (exact repeats once).
 
-    Copies share their response_id, so the rows are hash-partitioned on it
-    into ``spark.sql.shuffle.partitions`` parts and de-duplicated inside each
-    part. The explicit partition count keeps the JSON work that follows
-    spread over that many tasks even when the pages are few but heavy.
+    Copies share their response_id. Only the columns that a query uses are
+    read and shuffled, so counting pages leaves their payloads alone.
     """
-    n = int(quote_pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return quote_pages.repartition(n, "response_id").distinct()
+    return quote_pages.dropDuplicates(["response_id"])
 
 
 def success_pages(quote_pages: DataFrame) -> DataFrame:
@@ -121,7 +118,7 @@ def page_gaps(quote_pages: DataFrame) -> DataFrame:
         "page_no",
         F.coalesce(F.col("page_count"), F.lit(0)).cast("bigint").alias("page_count"),
     )
-    return joined.where(F.col("page_count") != 1)
+    return joined.where((F.col("page_count") != 1) | (F.col("page_no") <= 0))
 
 
 def first_arrivals(pages: DataFrame) -> DataFrame:
@@ -174,7 +171,7 @@ SELECT coalesce(e.run_id, c.run_id) AS run_id, coalesce(e.requested_base_date, c
        coalesce(e.page_no, c.page_no) AS page_no, CAST(coalesce(c.cnt, 0) AS BIGINT) AS page_count
 FROM e FULL OUTER JOIN c ON e.run_id = c.run_id AND e.requested_base_date = c.requested_base_date
   AND e.page_no = c.page_no
-WHERE coalesce(c.cnt, 0) <> 1"""
+WHERE coalesce(c.cnt, 0) <> 1 OR c.page_no <= 0"""
 
 RAW_APPEND_SQL = """SELECT response_id, run_id, requested_base_date, page_no, requested_num_of_rows,
        response_total_count, returned_item_count, http_status, result_code, result_message, collected_at, payload

@@ -32,7 +32,9 @@ def run_backfill(wh: Warehouse, requests: DataFrame, quote_pages: DataFrame) ->
         .select("base_date", "run_id", "expected_rows")
         .dropDuplicates(["base_date"])
     )
-    publish.publish(wh, quote_pages, winners=winners, job_ts=ts, stage=stage, outcomes=outcomes)
+    # Only the runs published here get receipts, and no other date is touched.
+    own = outcomes.join(winners.select("base_date", "run_id"), ["base_date", "run_id"], "left_semi")
+    publish.publish(wh, quote_pages, winners=winners, job_ts=ts, stage=stage, outcomes=own)
     failed = publish.verify(wh).where(F.col("verification_status") == "failed").select("base_date").collect()
     if failed:
         log.warning("verification failed for %d published dates", len(failed))

@@ -55,6 +55,11 @@ def daily_run(
         pending = pending.join(kept, "base_date", "left_anti").persist()
 
     wanted.unpersist()
+    if attempts is None:  # no request resolved to a date, so nothing was collected
+        results = {"attempts": "int", "run_id": "string", "collection_status": "string", "failure": "string",
+                   "publish_status": "string", "error_class": "string", "verification_status": "string"}
+        asked = resolved.select("request_id", "base_date", F.col("status").alias("resolution"), "page_size")
+        return asked.withColumns({name: F.lit(None).cast(kind) for name, kind in results.items()})
     new_pages = stored.join(attempts.where(F.col("status") == "kept").select("run_id"), "run_id", "left_semi")
     outcomes = publish.publish(wh, new_pages)
     verified = publish.verify(wh).select("run_id", "verification_status")

@@ -164,8 +164,8 @@ def page_requests(dates: DataFrame, pages: DataFrame | None = None, job_id: str
 
 
 def paged_fetch(dates: DataFrame, transport, job_id: str | None = None) -> DataFrame:
-    """Fetch every page of each date once: page 1 first (materialised so it
-    is never fetched again), then pages 2..N planned from its total.
+    """Fetch every page of each date once: page 1 first, then pages 2..N
+    planned from its total. Both are stored, so later reads fetch nothing.
 
     Returns the responses in fetch-log shape with a stable request_id.
     """
@@ -181,6 +181,6 @@ def paged_fetch(dates: DataFrame, transport, job_id: str | None = None) -> DataF
         F.explode(F.sequence(F.lit(2), n)).alias("page_no"),
         F.col("requested_num_of_rows").alias("num_of_rows"),
     )
-    rest = transport.fetch(rest_req)
+    rest = transport.fetch(rest_req).checkpoint()
     both = first.unionByName(rest)
     return both.withColumn("request_id", F.xxhash64("run_id", "page_no"))

@@ -66,3 +66,12 @@ def test_daily_run_retries_as_a_new_run(spark):
         "explicit", 2, "kept", "published", "verified")
     staged = wh.staging().where(F.col("base_date") == D)
     assert staged.count() == 25 and wh.mart().where(F.col("base_date") == D).count() == 25
+
+
+def test_page_zero_is_reported(spark):
+    from quoteyard.operators.raw import page_gaps
+    from quoteyard.sources.tables import read_table
+
+    pages = read_table(spark, data_dir("sf0.001"), "quote_pages").where("result_code = '00'").limit(1)
+    odd = pages.withColumns({"page_no": F.lit(0), "run_id": F.lit("made-up-run")})
+    assert [(r.page_no, r.page_count) for r in page_gaps(odd).collect()] == [(0, 1)]

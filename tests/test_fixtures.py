@@ -33,19 +33,15 @@ def by_isin(df):
 
 
 def test_three_row_day(spark):
-    # Quotes made up for the test.
-    quotes = [
-        ("KR700088K015", 15240, 15080, 38219, 578006510),
-        ("KR7005930003", 14000, 15080, 100000, 1000000000),
-        ("KR7001230002", 0, 11400, 0, 0),
-    ]
+    # Invented quotes: isin, open, close, volume, value.
+    quotes = [("QZ0000000A01", 8000, 7900, 500, 3950000), ("QZ0000000B01", 2100, 2500, 9000, 22500000), ("QZ0000000C01", 0, 640, 0, 0)]
     out = by_isin(mart.daily_rankings(staging_rows(spark, quotes)))
-    a, b, c = out["KR700088K015"], out["KR7005930003"], out["KR7001230002"]
-    assert (a.intraday_price_change, a.intraday_change_rate, a.movement_direction) == (-160, Decimal("-1.049869"), "DOWN")
+    a, b, c = (out[q[0]] for q in quotes)
+    assert (a.intraday_price_change, a.intraday_change_rate, a.movement_direction) == (-100, Decimal("-1.250000"), "DOWN")
     assert (a.movement_rank, a.trading_volume_rank, a.trading_value_rank) == (1, 2, 2)
-    assert (b.intraday_price_change, b.intraday_change_rate, b.movement_direction) == (1080, Decimal("7.714286"), "UP")
+    assert (b.intraday_price_change, b.intraday_change_rate, b.movement_direction) == (400, Decimal("19.047619"), "UP")
     assert (b.movement_rank, b.trading_volume_rank, b.trading_value_rank) == (1, 1, 1)
-    assert (c.intraday_price_change, c.intraday_change_rate, c.movement_direction) == (11400, None, "UP")
+    assert (c.intraday_price_change, c.intraday_change_rate, c.movement_direction) == (640, None, "UP")
     assert (c.movement_rank, c.trading_volume_rank, c.trading_value_rank) == (None, 3, 3)
 
 
@@ -122,7 +118,7 @@ def test_page_plan_sizes(spark):
 
 
 def test_item_shapes(spark):
-    obj = {"basDt": "20230601", "isinCd": "KR7005930003"}
+    obj = {"basDt": "20230601", "isinCd": "QZ0000000A01"}
     shapes = {1: [], 2: obj, 3: [{}, {}], 4: {}, 5: "", 6: None, 7: [obj, obj]}
     rows = [_page(spark, f"r{k}", 1, 0, 100, v, k) for k, v in shapes.items()]
     counts = {}
