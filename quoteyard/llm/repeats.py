@@ -27,7 +27,7 @@ from quoteyard.session import shared_dir
 
 LENGTH, TRIGGER = 200, 64
 # Passage starts that are parsed at a time in one text.
-PART = 1 << 19
+PART = 1 << 18
 _PLACE = np.uint64((1 << 21) - 1)
 
 

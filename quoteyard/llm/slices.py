@@ -7,7 +7,7 @@ import functools
 import numpy as np
 
 # Callers cut longer sequences into parts of about this length where they can, to bound memory.
-MOST = 1 << 20
+MOST = 1 << 19
 _BASE, _SPREAD = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 
 
