@@ -20,9 +20,19 @@ from pyspark.sql import functions as F
 
 from quoteyard import schemas
 
+
+def is_json(payload: Column) -> Column:
+    """The text is one JSON value with nothing after it.
+
+    Spark's parsers stop after the first value, so the text is checked as the
+    first of two elements of a list. Null when it is no JSON at all.
+    """
+    return F.json_array_length(F.concat(F.lit("["), payload, F.lit(",0]"))) == 2
+
+
 def variant(payload: Column) -> Column:
     """The payload as a VARIANT, null when it is not JSON."""
-    return F.try_parse_json(payload)
+    return F.when(is_json(payload), F.try_parse_json(payload))
 
 
 def node(v: Column, path: str) -> Column:
@@ -78,31 +88,35 @@ def item_count(v: Column, shape: Column) -> Column:
     return F.when(shape == "list", arr_size).when(shape == "object", F.lit(1)).otherwise(F.lit(0))
 
 
-_LIST_SCHEMA = "struct<response: struct<body: struct<items: struct<item: array<string>>>>>"
-_ONE_SCHEMA = "struct<response: struct<body: struct<items: struct<item: string>>>>"
+def _items_schema(item: str) -> str:
+    return f"struct<response: struct<body: struct<items: struct<item: {item}>>>>"
 
 
-def item_texts(payload: Column) -> Column:
-    """The page's items as an array of JSON texts (one per element).
+def page_items(payload: Column) -> Column:
+    """The page's items as an array of structs with the 15 fields as sent.
 
-    One ``from_json`` reads a list's element texts directly; only pages whose
-    ``item`` is not a list are parsed as VARIANT to tell a single object from
-    the empty and malformed shapes.
+    A list of objects is read in one parse. Only other pages are parsed as
+    VARIANT, to tell a single object from the empty and malformed shapes, and
+    to keep list elements that are no objects as nulls, even texts that hold
+    an object. Null when there is no item or the payload is not JSON.
     """
-    as_list = F.from_json(payload, _LIST_SCHEMA)["response"]["body"]["items"]["item"]
-    one = F.from_json(payload, _ONE_SCHEMA)["response"]["body"]["items"]["item"]
-    shape = item_shape(variant(payload))
-    return F.coalesce(
-        as_list,
-        F.when(shape == "object", F.array(one)).otherwise(F.array().cast("array<string>")),
-    )
 
-
-def item_fields(element_text: Column) -> Column:
-    """The 15 item fields of one element as sent (a struct of texts); a
-    non-object element gives all fields null. Select it once as a column
-    and expand it afterwards, so each element is parsed once."""
-    return F.from_json(element_text, schemas.ITEM_STRUCT)
+    def items(kind_of_item: str) -> Column:
+        return F.from_json(payload, _items_schema(kind_of_item))["response"]["body"]["items"]["item"]
+
+    item = schemas.ITEM_STRUCT.simpleString()
+    v = variant(payload)
+    shape = item_shape(v)
+    elements = F.try_variant_get(node(v, "$.response.body.items.item"), "$", "array<variant>")
+    mixed = F.zip_with(
+        items("array<string>"),
+        elements,
+        lambda text, element: F.from_json(
+            F.when(F.schema_of_variant(element).startswith("OBJECT"), text), schemas.ITEM_STRUCT
+        ),
+    )
+    others = F.when(shape == "object", F.array(items(item))).when(shape == "list", mixed)
+    return F.when(is_json(payload), F.coalesce(items(f"array<{item}>"), others))
 
 
 def header_text(v: Column, field: str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,15 +17,19 @@ def intraday_change(open_price: Column, close_price: Column) -> Column:
 
 def intraday_rate(open_price: Column, close_price: Column) -> Column:
     """(close - open) * 100 / open in percent, rounded to 6 places half away
-    from zero; null when open is 0.
+    from zero; null when open is 0 or the rate does not fit decimal(18,6).
 
-    The operands stay decimal(19,0), so the quotient is decimal(38,15) and the
-    final rounding is exact for opens below 10^9 (doubles would give
-    0.898437 for 2560 -> 2583 instead of 0.898438).
+    The rate is counted in whole millionths, since a decimal quotient would
+    be rounded twice: half the divisor is added, the remainder taken off, and
+    the division that is left has no fraction.
     """
-    change = (close_price - open_price).cast("decimal(19,0)")
-    rate = F.round(change * F.lit(100) / open_price.cast("decimal(19,0)"), 6).cast(schemas.RATE)
-    return F.when(open_price != 0, rate)
+    opened = F.nullif(open_price, F.lit(0)).cast("decimal(20,0)")
+    change = close_price.cast("decimal(20,0)") - opened
+    size = F.abs(opened)
+    doubled = F.abs(change) * F.lit(200_000_000) + size
+    millionths = ((doubled - doubled % (size + size)) / (size + size)).cast("decimal(28,0)")
+    rate = (millionths * F.lit(Decimal("0.000001"))).try_cast(schemas.RATE)
+    return F.when((change < 0) != (opened < 0), -rate).otherwise(rate)
 
 
 def movement_direction(open_price: Column, close_price: Column) -> Column:

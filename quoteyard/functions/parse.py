@@ -31,9 +31,17 @@ def parse_bigint(raw: Column) -> Column:
 
 def parse_rate(raw: Column) -> Column:
     """A decimal (optional fraction and exponent) that fits decimal(18,6)
-    exactly, without rounding away any digit."""
+    exactly, without rounding away any digit.
+
+    A cast rounds silently, so the decimal places are counted in the text:
+    digits after the point, less trailing zeros, less the exponent.
+    """
     t = strip_ws(raw)
-    narrow = t.try_cast("decimal(18,6)")
-    wide = t.try_cast("decimal(38,18)")
-    exact = narrow.isNotNull() & wide.isNotNull() & (narrow.cast("decimal(38,18)") == wide)
-    return F.when(t.rlike(DECIMAL_PATTERN) & exact, narrow)
+    number = F.regexp_extract(t, r"\A[+-]?([0-9.]*)", 1)
+    digits = F.replace(number, F.lit("."), F.lit(""))
+    significant = F.regexp_replace(digits, "0+$", "")
+    fraction = F.length(F.regexp_extract(number, r"\.([0-9]*)", 1))
+    exponent = F.coalesce(F.regexp_extract(t, r"[eE]([+-]?[0-9]+)", 1).try_cast("int"), F.lit(0))
+    places = fraction - (F.length(digits) - F.length(significant)) - exponent
+    exact = (significant == "") | (places <= 6)
+    return F.when(t.rlike(DECIMAL_PATTERN) & exact, t.try_cast("decimal(18,6)"))

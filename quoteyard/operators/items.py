@@ -34,11 +34,10 @@ def explode_items(quote_pages: DataFrame) -> DataFrame:
         "run_id",
         "requested_base_date",
         "page_no",
-        pj.item_texts(F.col("payload")).alias("items"),
+        pj.page_items(F.col("payload")).alias("items"),
     )
     exploded = with_items.select(*PAGE_COLUMNS, F.posexplode("items").alias("item_pos", "item"))
-    parsed = exploded.select(*PAGE_COLUMNS, "item_pos", pj.item_fields(F.col("item")).alias("f"))
-    return parsed.select(*PAGE_COLUMNS, "item_pos", *[F.col(f"f.{f}").alias(f) for f in ITEM_FIELD_NAMES])
+    return exploded.select(*PAGE_COLUMNS, "item_pos", *[F.col(f"item.{f}").alias(f) for f in ITEM_FIELD_NAMES])
 
 
 def typed_columns() -> list:

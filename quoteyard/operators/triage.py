@@ -10,7 +10,7 @@ for non-JSON bodies, a bounded one-line preview.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteyard.functions import json as pj
@@ -59,8 +59,8 @@ def raw_envelope(fetch_log: DataFrame, triaged: DataFrame | None = None) -> Data
     ok = t.where(F.col("outcome") == "ok")
     v = F.col("__v")
     shape = pj.item_shape(v)
-    run_start = F.min("requested_at").over(Window.partitionBy("run_id"))
-    return ok.select(
+    starts = ok.groupBy("run_id").agg(F.min("requested_at").alias("run_start"))
+    return ok.join(starts, "run_id").select(
         F.xxhash64("run_id", "base_date", "page_no").alias("response_id"),
         "run_id",
         F.col("base_date").alias("requested_base_date"),
@@ -71,9 +71,6 @@ def raw_envelope(fetch_log: DataFrame, triaged: DataFrame | None = None) -> Data
         "http_status",
         pj.header_text(v, "resultCode").alias("result_code"),
         pj.header_text(v, "resultMsg").alias("result_message"),
-        run_start.alias("collected_at"),
+        F.col("run_start").alias("collected_at"),
         F.col("body").alias("payload"),
     )
-
-
-RESPONSE_TRIAGE_COLUMNS = ["request_id", "run_id", "base_date", "page_no", "outcome", "http_status", "result_code", "preview"]
