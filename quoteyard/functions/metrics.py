@@ -19,17 +19,15 @@ def intraday_rate(open_price: Column, close_price: Column) -> Column:
     """(close - open) * 100 / open in percent, rounded to 6 places half away
     from zero; null when open is 0 or the rate does not fit decimal(18,6).
 
-    The rate is counted in whole millionths, since a decimal quotient would
-    be rounded twice: half the divisor is added, the remainder taken off, and
-    the division that is left has no fraction.
+    The rate is counted in whole millionths, half the divisor added before a
+    whole-number division, since a decimal quotient would be rounded twice.
     """
-    opened = F.nullif(open_price, F.lit(0)).cast("decimal(20,0)")
-    change = close_price.cast("decimal(20,0)") - opened
-    size = F.abs(opened)
-    doubled = F.abs(change) * F.lit(200_000_000) + size
-    millionths = ((doubled - doubled % (size + size)) / (size + size)).cast("decimal(28,0)")
-    rate = (millionths * F.lit(Decimal("0.000001"))).try_cast(schemas.RATE)
-    return F.when((change < 0) != (opened < 0), -rate).otherwise(rate)
+    opened = open_price.cast("decimal(20,0)")
+    size, moved = F.abs(opened), F.abs(close_price.cast("decimal(20,0)") - opened)
+    millionths = F.call_function("div", moved * F.lit(200_000_000) + size, size * F.lit(2))
+    sign = F.when((close_price < open_price) != (open_price < 0), F.lit(-1)).otherwise(F.lit(1))
+    rate = (millionths * sign * F.lit(Decimal("0.000001"))).try_cast(schemas.RATE)
+    return F.when(moved < size * F.lit(10**10), rate)
 
 
 def movement_direction(open_price: Column, close_price: Column) -> Column:

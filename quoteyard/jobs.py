@@ -21,7 +21,7 @@ from quoteyard.plans import backfill as bf, daily, dates, ingest, publish
 from quoteyard.plans.warehouse import Warehouse
 from quoteyard.session import new_output_dir
 from quoteyard.sources.tables import Tables, table_path
-from quoteyard.sources.transport import RecordedTransport
+from quoteyard.sources.transport import RecordedTransport, as_fetch_log
 from quoteyard.streaming import ingest_stream, publish_stream, raw_stream
 
 # The date mart_scan reads by default: the largest date of the sample tables.
@@ -380,11 +380,11 @@ def ingest_runs(spark: SparkSession, root: str) -> DataFrame:
 
 def paged_fetch(spark: SparkSession, root: str) -> DataFrame:
     """Resolve the run requests to dates and fetch every page of each date
-    through the recorded transport (first recorded collection of the date)."""
+    once, at the largest page size asked for, from the recorded service."""
     t = Tables(spark, root)
     resolved = dates.resolve_run_dates(t.run_requests(), t.quote_pages()).where(F.col("base_date").isNotNull())
-    wanted = resolved.where(F.col("page_size") > 0).select("base_date", "page_size").dropDuplicates(["base_date"])
-    return ingest.paged_fetch(wanted, RecordedTransport(t.fetch_log()))
+    wanted = resolved.where(F.col("page_size") > 0).groupBy("base_date").agg(F.max("page_size").alias("page_size"))
+    return ingest.paged_fetch(wanted, RecordedTransport(as_fetch_log(t.recorded_answers())))
 
 
 # ---- Streaming ----------------------------------------------------------------------
@@ -412,18 +412,19 @@ def incremental_publish(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_run(spark: SparkSession, root: str) -> DataFrame:
-    """Scheduled job for every run request: resolve, collect through the
-    recorded transport (attempt k replays the k-th recorded collection of the
-    date), keep valid runs, publish and verify."""
+    """Scheduled job for every run request: resolve, collect from the recorded
+    service (attempt k replays the k-th recording of the date), keep valid
+    runs, publish and verify."""
     t = Tables(spark, root)
     wh = _fresh_warehouse(spark, root, "daily")
-    fetch_log = t.fetch_log()
+    answers = as_fetch_log(t.recorded_answers())
     return daily.daily_run(
-        spark, wh, t.run_requests(), t.quote_pages(), lambda attempt: RecordedTransport(fetch_log, attempt)
+        spark, wh, t.run_requests(), t.quote_pages(), lambda attempt: RecordedTransport(answers, attempt)
     )
 
 
 def load_corrections(spark: SparkSession, root: str) -> DataFrame:
-    """Per date loaded more than once: instruments added, removed or corrected
-    by the latest load against the previous one."""
-    return audits.load_corrections(Tables(spark, root).stock_prices())
+    """Per date collected more than once: instruments added, removed or
+    corrected by its latest valid run against the valid run before it."""
+    qp = Tables(spark, root).quote_pages()
+    return audits.load_corrections(publish.collected_loads(qp, TransformStage(qp, materialize=None)))

@@ -13,14 +13,14 @@ collect only the distinct load times of a repeated key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteyard import schemas
 from quoteyard.functions.rows import expand
 from quoteyard.functions.text import ISIN_PATTERN, SHORT_CODE_PATTERN
 from quoteyard.operators.raw import RUN, run_first_pages, success_pages
-from quoteyard.operators.ranking import DEFAULT_MAX_WINDOW_ROWS, choose_plan, dense_rank_desc
+from quoteyard.operators.ranking import DEFAULT_MAX_WINDOW_ROWS, bounded_dense_ranks, choose_plan
 from quoteyard.functions import metrics
 
 KEY = schemas.STAGING_KEY
@@ -297,6 +297,15 @@ def mart_metric_checks(mart: DataFrame, staging: DataFrame) -> DataFrame:
     )
 
 
+def _rank_by_steps(df: DataFrame, groups: list[str], key: Column, name: str) -> DataFrame:
+    """Add the rank of ``key`` as the number of times the value changes down the
+    sorted group; a check of ranks must not rest on the function that built them."""
+    down = Window.partitionBy(*groups).orderBy(key.desc_nulls_last())
+    stepped = df.withColumn("_step", (~key.eqNullSafe(F.lag(key).over(down))).cast("bigint"))
+    rank = F.sum("_step").over(down.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return stepped.withColumn(name, F.when(key.isNotNull(), rank)).drop("_step")
+
+
 def mart_rank_checks(mart: DataFrame, plan: str = "auto", max_window_rows: int = DEFAULT_MAX_WINDOW_ROWS) -> DataFrame:
     """Stored ranks that differ (null-safely) from ranks recomputed from the
     Mart's own stored direction, rate, volume and value."""
@@ -314,9 +323,17 @@ def mart_rank_checks(mart: DataFrame, plan: str = "auto", max_window_rows: int =
     )
     eligible = F.col("movement_direction").isin("UP", "DOWN") & F.col("intraday_change_rate").isNotNull()
     mkey = F.when(eligible, metrics.rate_micros(F.abs(F.col("intraday_change_rate"))))
-    out = dense_rank_desc(base, ["base_date", "movement_direction"], mkey, "exp_movement", plan)
-    out = dense_rank_desc(out, ["base_date"], F.col("trading_volume"), "exp_volume", plan)
-    out = dense_rank_desc(out, ["base_date"], F.col("trading_value"), "exp_value", plan)
+    ranks = [
+        (["base_date", "movement_direction"], mkey, "exp_movement"),
+        (["base_date"], F.col("trading_volume"), "exp_volume"),
+        (["base_date"], F.col("trading_value"), "exp_value"),
+    ]
+    if plan == "bounded":
+        out = bounded_dense_ranks(base, ranks)
+    else:
+        out = base
+        for groups, key, name in ranks:
+            out = _rank_by_steps(out, groups, key, name)
     checks = F.array(
         F.struct(F.lit("movement_rank").alias("rank_column"), F.col("movement_rank").alias("stored"), F.col("exp_movement").alias("expected")),
         F.struct(F.lit("trading_volume_rank").alias("rank_column"), F.col("trading_volume_rank").alias("stored"), F.col("exp_volume").alias("expected")),
@@ -589,8 +606,6 @@ def load_corrections(staging: DataFrame) -> DataFrame:
     The load times are a small table (dates x loads) ranked per date and
     broadcast; the two loads' rows are then matched on (date, ISIN).
     """
-    from pyspark.sql import Window
-
     loads = staging.select("base_date", "processed_at").distinct()
     ranked = loads.withColumn("n", F.row_number().over(Window.partitionBy("base_date").orderBy(F.desc("processed_at"))))
     pair = (

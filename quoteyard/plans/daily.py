@@ -36,8 +36,8 @@ def daily_run(
     resolved = date_plans.resolve_run_dates(requests, stored_pages).persist()
     wanted = (
         resolved.where(F.col("status").isin(*RESOLVED) & F.col("base_date").isNotNull() & (F.col("page_size") > 0))
-        .select("base_date", "page_size")
-        .dropDuplicates(["base_date"])
+        .groupBy("base_date")
+        .agg(F.max("page_size").alias("page_size"))
         .persist()
     )
     stored = distinct_pages(stored_pages)

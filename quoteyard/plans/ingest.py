@@ -10,6 +10,7 @@ many dates are collected and judged in one job.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ from quoteyard import schemas
 from quoteyard.operators import triage
 from quoteyard.operators.raw import new_pages
 from quoteyard.operators.raw_checks import BATCH_RULES, PAGE_RULES, batch_checks, page_checks
+from quoteyard.sources.tables import stored_table
+
+log = logging.getLogger(__name__)
 
 RECEIPT_COLUMNS = ["run_id", "base_date", "status", "failure", "raw_page_count", "raw_item_count"]
 RAW_COLUMNS = [f.name for f in schemas.RAW.fields]
@@ -122,7 +126,7 @@ def ingest(
     appended = new_pages(kept, stored_raw).checkpoint()
     root = out_root.rstrip("/")
     if appended.limit(1).count() > 0:
-        appended.repartition("requested_base_date").write.mode("append").partitionBy("requested_base_date").parquet(
+        appended.hint("rebalance", F.col("requested_base_date")).write.mode("append").partitionBy("requested_base_date").parquet(
             f"{root}/raw"
         )
     kept_receipts = receipts.where(F.col("status") == "kept")
@@ -136,15 +140,12 @@ def raw_append(spark: SparkSession, arriving: DataFrame, raw_path: str) -> tuple
     key, the first arrival (by collected_at, then response_id) wins, and a key
     already stored is never written again. Returns (pages saved per run, the
     stored table read back)."""
-    try:
-        stored = spark.read.schema(schemas.RAW).parquet(raw_path)
-    except Exception:
-        stored = spark.createDataFrame([], schemas.RAW)
-    fresh = new_pages(arriving, stored).checkpoint()
+    fresh = new_pages(arriving, stored_table(spark, raw_path, schemas.RAW)).checkpoint()
     if fresh.limit(1).count() > 0:
-        fresh.repartition("requested_base_date").write.mode("append").partitionBy("requested_base_date").parquet(raw_path)
-    saved = fresh.groupBy(*schemas.RUN_KEY).agg(F.count(F.lit(1)).alias("pages_saved"))
-    table = spark.read.schema(schemas.RAW).parquet(raw_path).select(*RAW_COLUMNS)
+        fresh.hint("rebalance", F.col("requested_base_date")).write.mode("append").partitionBy("requested_base_date").parquet(raw_path)
+    saved = fresh.groupBy(*schemas.RUN_KEY).agg(F.count(F.lit(1)).alias("pages_saved")).checkpoint()
+    log.info("saved %d pages of %d runs", *saved.agg(F.coalesce(F.sum("pages_saved"), F.lit(0)), F.count(F.lit(1))).first())
+    table = stored_table(spark, raw_path, schemas.RAW).select(*RAW_COLUMNS)
     return saved, table
 
 

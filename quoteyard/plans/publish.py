@@ -22,15 +22,11 @@ from quoteyard.operators.ranking import DEFAULT_MAX_WINDOW_ROWS
 from quoteyard.operators.raw import RUN, run_first_pages, success_pages
 from quoteyard.operators.raw_checks import raw_quality_report, run_verdicts
 from quoteyard.plans.warehouse import BASE_VERSION, STAGING_COLUMNS, Warehouse, new_publish_id, next_seq
-from quoteyard.session import job_timestamp
+from quoteyard.session import job_timestamp, shared_dir
 
 OUTCOME_COLUMNS = ["run_id", "base_date", "status", "error_class", "staging_row_count", "mart_row_count"]
 
 
-class PublishAuditError(RuntimeError):
-    """Written files did not pass the audit; nothing was made visible."""
-
-
 def run_order(quote_pages: DataFrame) -> DataFrame:
     """Per run: first and last collection time (collected_at of its rows)."""
     return quote_pages.groupBy(*RUN).agg(
@@ -93,10 +89,11 @@ def last_published(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def audit_version(staging_rows: DataFrame, mart_rows: DataFrame, winners: DataFrame) -> DataFrame:
+def audit_version(staging_rows: DataFrame, mart_rows: DataFrame, winners: DataFrame, plan: str = "window") -> DataFrame:
     """Dates of one written version that break an audit rule: Staging rows or
     distinct ISINs differ from the run's item count, Mart rows or keys differ
-    from Staging, or a Mart metric or rank does not recompute."""
+    from Staging, a Mart metric or rank does not recompute, or a rate is
+    missing because it does not fit its column."""
     s = staging_rows.groupBy("base_date").agg(
         F.count(F.lit(1)).alias("s_rows"), F.countDistinct("isin_code").alias("s_isins")
     )
@@ -113,8 +110,9 @@ def audit_version(staging_rows: DataFrame, mart_rows: DataFrame, winners: DataFr
         .select("base_date")
     )
     metric = audits.mart_metric_checks(mart_rows, staging_rows).select("base_date")
-    ranks = audits.mart_rank_checks(mart_rows, plan="window").select("base_date")
-    return counts.unionByName(metric).unionByName(ranks).distinct()
+    ranks = audits.mart_rank_checks(mart_rows, plan=plan).select("base_date")
+    no_rate = mart_rows.where((F.col("open_price") != 0) & F.col("intraday_change_rate").isNull()).select("base_date")
+    return counts.unionByName(metric).unionByName(ranks).unionByName(no_rate).distinct()
 
 
 def publish(
@@ -130,13 +128,17 @@ def publish(
     ``winners`` (base_date, run_id, expected_rows) defaults to the last
     published run of each date. Dates whose visible version already comes
     from the chosen run are not published again. Returns the run outcomes,
-    which are also appended to the warehouse's receipts.
+    which are also appended to the warehouse's receipts. A date whose written
+    rows fail the audit keeps its visible version, and its run counts as
+    failed; the other dates are published.
     """
     ts = job_ts or job_timestamp()
+    shared_dir(wh.spark)
     own_stage = stage is None
     stage = stage or TransformStage(quote_pages, processed_at=ts, materialize="persist")
     own_outcomes = outcomes is None
     outcomes = run_outcomes(quote_pages, stage).persist() if own_outcomes else outcomes
+    decided = outcomes
     winners = winners if winners is not None else last_published(outcomes)
     current = wh.pointers().select("base_date", F.col("run_id").alias("visible_run"), "publish_id")
     todo = (
@@ -156,11 +158,10 @@ def publish(
         plan = "window" if (size["largest"] or 0) <= DEFAULT_MAX_WINDOW_ROWS else "bounded"
         wh.write_mart_version(build_rankings(written_s, ts, plan=plan), publish_id)
         written_s, written_m = wh.version(publish_id)
-        bad = audit_version(written_s, written_m, todo).collect()
-        if bad:
-            raise PublishAuditError(f"audit failed for dates {sorted(r['base_date'] for r in bad)[:10]}")
+        held_back = audit_version(written_s, written_m, todo, plan).checkpoint()
+        outcomes = _hold_back(outcomes, todo, held_back)
         seq = next_seq()
-        pointers = todo.select(
+        pointers = todo.join(F.broadcast(held_back), "base_date", "left_anti").select(
             "base_date",
             F.lit(seq).alias("seq"),
             F.lit(publish_id).alias("publish_id"),
@@ -171,17 +172,30 @@ def publish(
             F.lit(ts).cast("timestamp").alias("logged_at"),
         )
         wh.commit(pointers)
-    _revert_unpublished(wh, outcomes, winners, current, ts)
+    _revert_unpublished(wh, decided, winners, current, ts)
     receipt_seq = next_seq()
     wh.append_receipts(outcomes.select(*OUTCOME_COLUMNS).withColumn("seq", F.lit(receipt_seq)))
     todo.unpersist()
     if own_outcomes:
-        outcomes.unpersist()
+        decided.unpersist()
     if own_stage:
         stage.release()
     return wh.receipts().where(F.col("seq") == receipt_seq).select(*OUTCOME_COLUMNS)
 
 
+def _hold_back(outcomes: DataFrame, written: DataFrame, held_back: DataFrame) -> DataFrame:
+    """The outcomes, with the written runs of dates that failed the audit as failed."""
+    failed = written.join(held_back, "base_date", "left_semi").select("run_id", "base_date", F.lit(True).alias("_failed"))
+    j = outcomes.join(F.broadcast(failed), ["run_id", "base_date"], "left")
+    return j.withColumns(
+        {
+            "status": F.when(F.col("_failed"), F.lit("failed")).otherwise(F.col("status")),
+            "error_class": F.when(F.col("_failed"), F.lit("DQ")).otherwise(F.col("error_class")),
+            **{n: F.when(F.col("_failed"), F.lit(0)).otherwise(F.col(n)) for n in ("staging_row_count", "mart_row_count")},
+        }
+    ).drop("_failed")
+
+
 def _revert_unpublished(wh: Warehouse, outcomes: DataFrame, winners: DataFrame, current: DataFrame, ts) -> None:
     """Dates of the input that point at a run which is no longer published,
     and have no published run left, go back to their base rows."""
@@ -221,18 +235,20 @@ def latest_receipts(wh: Warehouse) -> DataFrame:
     )
 
 
-def verify(wh: Warehouse) -> DataFrame:
-    """Re-read the published tables and confirm each run's date.
+def verify(wh: Warehouse, only: DataFrame | None = None) -> DataFrame:
+    """Re-read the published tables and confirm each run's date, or the dates
+    in the column base_date of ``only``.
 
     'verified' when the visible Staging rows, Mart rows and the run's count
     agree and no key is on one side only; 'failed' otherwise;
     'skipped_empty_source' for skipped runs; null for failed runs and for
     published runs that a later run replaced.
     """
-    receipts = latest_receipts(wh)
+    receipts, pointers = latest_receipts(wh), wh.pointers()
+    if only is not None:
+        receipts, pointers = (df.join(F.broadcast(only), "base_date", "left_semi") for df in (receipts, pointers))
     ptr = (
-        wh.pointers()
-        .where(F.col("publish_id").isNotNull() & (F.col("publish_id") != BASE_VERSION))
+        pointers.where(F.col("publish_id").isNotNull() & (F.col("publish_id") != BASE_VERSION))
         .select("base_date", F.col("run_id").alias("visible_run"))
     )
     dates = F.broadcast(ptr.select("base_date"))
@@ -283,7 +299,7 @@ def staging_load(out_root: str, base_staging: DataFrame, stage: TransformStage)
     rows = stage.typed.join(valid, RUN, "left_semi").select(*STAGING_COLUMNS)
     path = f"{out_root.rstrip('/')}/stock_prices_appended"
     if rows.limit(1).count() > 0:
-        rows.repartition("base_date").write.mode("append").partitionBy("base_date").parquet(path)
+        rows.hint("rebalance", F.col("base_date")).write.mode("append").partitionBy("base_date").parquet(path)
         appended = spark.read.schema(schemas.STAGING).parquet(path).select(*STAGING_COLUMNS)
     else:
         appended = spark.createDataFrame([], schemas.STAGING)
@@ -375,6 +391,15 @@ def latest_valid_runs(quote_pages: DataFrame, stage: TransformStage) -> DataFram
     )
 
 
+def collected_loads(quote_pages: DataFrame, stage: TransformStage) -> DataFrame:
+    """Typed rows of every valid run as a load made at the run's collection time."""
+    shared_dir(quote_pages.sparkSession)
+    valid = stage.runs().where(F.col("status") == "valid").select("run_id", F.col("base_date").alias("requested_base_date"))
+    times = valid.join(run_order(quote_pages), RUN).select(*RUN, "last_collected_at")
+    rows = stage.typed.join(times, RUN).withColumn("processed_at", F.col("last_collected_at"))
+    return rows.select(*STAGING_COLUMNS).checkpoint()
+
+
 def snapshot_replace(out_root: str, base_staging: DataFrame, quote_pages: DataFrame, stage: TransformStage) -> DataFrame:
     """Replace whole dates of Staging with the latest valid run's rows.
 
@@ -387,7 +412,7 @@ def snapshot_replace(out_root: str, base_staging: DataFrame, quote_pages: DataFr
     picked = latest_valid_runs(quote_pages, stage)
     new_rows = stage.typed.join(F.broadcast(picked), RUN, "left_semi").select(*STAGING_COLUMNS)
     path = f"{out_root.rstrip('/')}/stock_prices_replaced"
-    new_rows.repartition("base_date").write.mode("overwrite").partitionBy("base_date").parquet(path)
+    new_rows.hint("rebalance", F.col("base_date")).write.mode("overwrite").partitionBy("base_date").parquet(path)
     written = spark.read.schema(schemas.STAGING).parquet(path).select(*STAGING_COLUMNS)
     replaced = F.broadcast(written.select("base_date").distinct())
     return base_staging.select(*STAGING_COLUMNS).join(replaced, "base_date", "left_anti").unionByName(written)
@@ -421,7 +446,7 @@ def mart_upsert(
     new = build_rankings(current_snapshot(stock_prices), ts, size_probe=stock_prices.select("base_date"))
     merged = mart.select(*new.columns).join(new.select(*schemas.STAGING_KEY), schemas.STAGING_KEY, "left_anti").unionByName(new)
     path = f"{out_root.rstrip('/')}/published_rankings"
-    merged.repartition("base_date").write.mode("overwrite").partitionBy("base_date").parquet(path)
+    merged.hint("rebalance", F.col("base_date")).write.mode("overwrite").partitionBy("base_date").parquet(path)
     return spark.read.schema(schemas.MART).parquet(path).select(*new.columns)
 
 

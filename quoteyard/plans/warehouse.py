@@ -25,13 +25,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quoteyard import schemas
-from quoteyard.sources.tables import read_table
+from quoteyard.sources.tables import read_table, stored_table
 
 LOG_SCHEMA = T.StructType(
     [
@@ -92,10 +91,7 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        return stored_table(self.spark, self.path(name), schema)
 
     def base_staging(self) -> DataFrame:
         if self.base_root is None:
@@ -151,12 +147,12 @@ class Warehouse:
         """Append one attempt's Staging rows; invisible until a pointer names them.
 
         Rows are clustered by date before the write, so each date partition
-        gets few files instead of one per task.
+        gets few files; a date too large for one task is split.
         """
         (
             staging_rows.select(*STAGING_COLUMNS)
             .withColumn("publish_id", F.lit(publish_id))
-            .repartition("base_date")
+            .hint("rebalance", F.col("base_date"))
             .write.mode("append")
             .partitionBy("base_date", "publish_id")
             .parquet(self.path("staging"))
@@ -167,7 +163,7 @@ class Warehouse:
         (
             mart_rows.select(*MART_COLUMNS)
             .withColumn("publish_id", F.lit(publish_id))
-            .repartition("base_date")
+            .hint("rebalance", F.col("base_date"))
             .write.mode("append")
             .partitionBy("base_date", "publish_id")
             .parquet(self.path("mart"))

@@ -122,6 +122,19 @@ ITEM_FIELDS = [
     ("mrktTotAmt", "market_cap"),
 ]
 
+RECORDED_ANSWERS = T.StructType(
+    [
+        T.StructField("recording_id", T.LongType()),
+        T.StructField("base_date", T.DateType()),
+        T.StructField("num_of_rows", T.IntegerType()),
+        T.StructField("page_no", T.IntegerType()),
+        T.StructField("timed_out", T.BooleanType()),
+        T.StructField("http_status", T.ShortType()),
+        T.StructField("content_type", T.StringType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 ITEM_STRUCT = T.StructType([T.StructField(f, T.StringType()) for f, _ in ITEM_FIELDS])
 
 TEXT_COLUMNS = ["short_code", "isin_code", "item_name", "market_category"]
@@ -177,9 +190,5 @@ TABLE_SCHEMAS = {
     "stock_prices": STAGING,
     "published_rankings": MART,
     "run_requests": RUN_REQUESTS,
+    "recorded_answers": RECORDED_ANSWERS,
 }
-
-
-def ddl(schema: T.StructType) -> str:
-    """The schema as a Spark DDL string."""
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)

@@ -38,9 +38,9 @@ def build_session(master: str | None = None, app_name: str = "quoteyard", conf:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
-    Reads ``spark.checkpoint.dir`` from the session. When it is unset, a
-    folder under ``spark.sql.warehouse.dir`` is used and registered as the
-    checkpoint folder, so ``DataFrame.checkpoint()`` works either way.
+    Reads ``spark.checkpoint.dir`` from the session. When it is unset in local
+    mode, a folder under ``spark.sql.warehouse.dir`` is registered instead. On
+    a cluster that folder may lie on one machine, so the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,6 +48,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_quoteyard_checkpoints"
     sc.setCheckpointDir(configured)

@@ -7,6 +7,7 @@ and filter pushdown are left to Catalyst and the Parquet reader.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteyard import schemas
@@ -21,8 +22,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def stored_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table that jobs append to; empty as long as nothing was written. Any other read error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class Tables:
-    """The five source tables under one root."""
+    """The source tables under one root."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -42,3 +53,6 @@ class Tables:
 
     def run_requests(self) -> DataFrame:
         return read_table(self.spark, self.root, "run_requests")
+
+    def recorded_answers(self) -> DataFrame:
+        return read_table(self.spark, self.root, "recorded_answers")

@@ -38,13 +38,29 @@ RESPONSE_SCHEMA = T.StructType(
 )
 
 
+def as_fetch_log(recorded_answers: DataFrame) -> DataFrame:
+    """Recorded passes over the service as the runs of a fetch log, in order of their ids."""
+    return recorded_answers.select(
+        F.lpad(F.col("recording_id").cast("string"), 20, "0").alias("run_id"),
+        "base_date",
+        "page_no",
+        "num_of_rows",
+        F.lit(None).cast("timestamp").alias("requested_at"),
+        F.lit(None).cast("int").alias("elapsed_ms"),
+        "timed_out",
+        "http_status",
+        "content_type",
+        "body",
+    )
+
+
 class RecordedTransport:
     """Replays the responses of a recorded fetch log.
 
-    Recorded runs of a date are numbered by their first request time; attempt
-    ``k`` (1-based) of a date is answered by the k-th recorded run, so a retry
-    sees what the next real collection saw. A page the recorded run never
-    requested is answered as a timeout.
+    Recorded runs of a date and page size are numbered by their first request
+    time, then id; attempt ``k`` (1-based) is answered by the k-th of them, so
+    a retry sees what the next real collection saw. A page that was never
+    recorded at the page size asked for is answered as a timeout.
     """
 
     def __init__(self, fetch_log: DataFrame, attempt: int = 1):
@@ -52,35 +68,26 @@ class RecordedTransport:
         self.attempt = attempt
 
     def recorded_runs(self) -> DataFrame:
-        starts = self.fetch_log.groupBy("base_date", "run_id").agg(F.min("requested_at").alias("started"))
-        w = Window.partitionBy("base_date").orderBy("started", "run_id")
-        return starts.withColumn("attempt", F.row_number().over(w)).select(
-            "base_date", F.col("run_id").alias("recorded_run"), "attempt"
-        )
+        starts = self.fetch_log.groupBy("base_date", "num_of_rows", "run_id").agg(F.min("requested_at").alias("started"))
+        w = Window.partitionBy("base_date", "num_of_rows").orderBy("started", "run_id")
+        numbered = starts.withColumn("attempt", F.row_number().over(w)).where(F.col("attempt") == self.attempt)
+        return numbered.select("base_date", "num_of_rows", F.col("run_id").alias("recorded_run"))
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        runs = self.recorded_runs().where(F.col("attempt") == self.attempt).drop("attempt")
-        rec = self.fetch_log.select(
-            F.col("run_id").alias("recorded_run"),
-            "base_date",
-            "page_no",
-            "requested_at",
-            "elapsed_ms",
-            "timed_out",
-            "http_status",
-            "content_type",
-            "body",
+        answers = self.fetch_log.select(
+            F.col("run_id").alias("recorded_run"), *[c for c in RESPONSE_SCHEMA.fieldNames() if c != "run_id"]
         )
-        answered = requests.select(*REQUEST_COLUMNS).join(runs, "base_date", "left").join(
-            rec, ["recorded_run", "base_date", "page_no"], "left"
+        answered = (
+            requests.select(*REQUEST_COLUMNS)
+            .join(self.recorded_runs(), ["base_date", "num_of_rows"], "left")
+            .join(answers, ["recorded_run", "base_date", "num_of_rows", "page_no"], "left")
         )
-        missing = F.col("requested_at").isNull()
         return answered.select(
             *REQUEST_COLUMNS,
             F.coalesce(F.col("requested_at"), F.current_timestamp()).alias("requested_at"),
             F.coalesce(F.col("elapsed_ms"), F.lit(0)).alias("elapsed_ms"),
-            F.when(missing, F.lit(True)).otherwise(F.col("timed_out")).alias("timed_out"),
-            F.when(~missing, F.col("http_status")).alias("http_status"),
+            F.coalesce(F.col("timed_out"), F.lit(True)).alias("timed_out"),
+            "http_status",
             "content_type",
             "body",
         )
@@ -104,6 +111,7 @@ class HttpTransport:
         base_url, key, timeout_s = self.base_url, self.service_key, self.timeout_s
 
         def call(batches: Iterator) -> Iterator:
+            import http.client
             import time
             import urllib.error
             import urllib.parse
@@ -131,8 +139,8 @@ class HttpTransport:
                             body = resp.read().decode("utf-8", errors="replace")
                     except urllib.error.HTTPError as e:
                         status, ctype = e.code, e.headers.get("Content-Type") if e.headers else None
-                    except (TimeoutError, urllib.error.URLError):
-                        timed_out = True
+                    except (OSError, http.client.HTTPException):  # no or half an answer
+                        status, ctype, timed_out = None, None, True
                     out.append(
                         {
                             "run_id": r.run_id,

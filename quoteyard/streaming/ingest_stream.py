@@ -6,8 +6,10 @@ not-yet-judged run that is finished: it has a failed response (a run stops
 at its first failure) or all pages planned from page 1. Kept pages and
 receipts of the runs judged in batch N go to ``raw/batch=N`` and
 ``runs/batch=N``, also overwritten on replay, so a restart never stores a
-run twice. When the input is drained, runs still unfinished are judged as
-they are (a missing last page makes them incomplete).
+run twice. When the input is drained, runs still unfinished are reported as
+they are (a missing last page makes them incomplete), but nothing is stored of
+them: a run whose next page arrives later is judged with all its pages, so the
+result does not depend on where the stream was stopped.
 """
 
 from __future__ import annotations
@@ -19,10 +21,9 @@ from pyspark.sql import types as T
 from quoteyard import schemas
 from quoteyard.plans.ingest import RECEIPT_COLUMNS, judge_runs
 from quoteyard.operators.raw import new_pages
+from quoteyard.sources.tables import stored_table
 from quoteyard.streaming.raw_stream import file_source
 
-_FLUSH = "flush"
-
 
 def _batch_label(batch_id: int) -> str:
     return f"{batch_id:012d}"
@@ -36,10 +37,7 @@ class IngestStream:
 
     def _read(self, name: str, schema) -> DataFrame:
         full = T.StructType(schema.fields + [T.StructField("batch", T.StringType())])
-        try:
-            return self.spark.read.schema(full).parquet(f"{self.root}/{name}")
-        except Exception:
-            return self.spark.createDataFrame([], full)
+        return stored_table(self.spark, f"{self.root}/{name}", full)
 
     def receipts(self) -> DataFrame:
         return self._read("runs", _receipt_schema())
@@ -47,43 +45,43 @@ class IngestStream:
     def raw(self) -> DataFrame:
         return self._read("raw", schemas.RAW)
 
-    def _judge(self, label: str, final: bool, touched: DataFrame | None = None) -> None:
-        """Judge open runs: those ``touched`` by this batch, or all of them
-        when the input is drained. Stores are date-partitioned, so the
-        semi-joins on the touched dates prune partitions."""
-        judged = self.receipts().where(F.col("batch") != label).select("run_id")
-        pending = self._read("pending", schemas.FETCH_LOG)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the batch, then judge the runs it touched that are finished now.
+
+        Stores are date-partitioned, so the semi-joins on the touched dates
+        prune partitions."""
+        label = _batch_label(batch_id)
+        arrived = batch.select(*schemas.FETCH_LOG.fieldNames())
+        arrived.write.mode("overwrite").partitionBy("base_date").parquet(f"{self.root}/pending/batch={label}")
+        dates = F.broadcast(arrived.select("base_date").distinct())
+        pending = (
+            self._read("pending", schemas.FETCH_LOG)
+            .where(F.col("batch") <= label)
+            .join(dates, "base_date", "left_semi")
+            .join(arrived.select("run_id").distinct(), "run_id", "left_semi")
+        )
+        judged = self.receipts().where(F.col("batch") != label)
+        receipts, pages = judge_runs(_open_rows(pending, judged))
+        ready = receipts.where("ready").checkpoint()
+        kept = pages.join(ready.select("run_id"), "run_id", "left_semi")
         stored = self.stored_raw.select(*schemas.RAW_KEY).unionByName(
             self.raw().where(F.col("batch") != label).select(*schemas.RAW_KEY)
         )
-        if not final:
-            dates = F.broadcast(touched.select("base_date").distinct())
-            pending = (
-                pending.where(F.col("batch") <= label)
-                .join(dates, "base_date", "left_semi")
-                .join(touched.select("run_id").distinct(), "run_id", "left_semi")
-            )
-            stored = stored.join(dates.withColumnRenamed("base_date", "requested_base_date"), "requested_base_date", "left_semi")
-        rows = pending.drop("batch").dropDuplicates(["request_id"]).join(judged, "run_id", "left_anti")
-        receipts, pages = judge_runs(rows)
-        receipts = receipts.checkpoint()
-        ready = receipts if final else receipts.where(F.col("ready"))
-        kept = pages.join(ready.select("run_id"), "run_id", "left_semi")
+        stored = stored.join(dates.withColumnRenamed("base_date", "requested_base_date"), "requested_base_date", "left_semi")
         fresh = new_pages(kept, stored)
         fresh.write.mode("overwrite").partitionBy("requested_base_date").parquet(f"{self.root}/raw/batch={label}")
         ready.select(*RECEIPT_COLUMNS).coalesce(1).write.mode("overwrite").parquet(f"{self.root}/runs/batch={label}")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        label = _batch_label(batch_id)
-        rows = batch.select(*schemas.FETCH_LOG.fieldNames())
-        rows.write.mode("overwrite").partitionBy("base_date").parquet(f"{self.root}/pending/batch={label}")
-        self._judge(label, final=False, touched=rows.select("run_id", "base_date"))
+    def all_receipts(self) -> DataFrame:
+        """Receipts of the judged runs, and what the open ones would get if nothing more came."""
+        judged = self.receipts()
+        still_open, _ = judge_runs(_open_rows(self._read("pending", schemas.FETCH_LOG), judged))
+        return judged.select(*RECEIPT_COLUMNS).unionByName(still_open.select(*RECEIPT_COLUMNS)).checkpoint()
 
-    def flush(self) -> None:
-        """Judge the runs still open once the input is drained."""
-        import uuid
 
-        self._judge(f"{_FLUSH}-{uuid.uuid4().hex[:12]}", final=True)
+def _open_rows(pending: DataFrame, judged: DataFrame) -> DataFrame:
+    """Responses of the runs without a receipt, each once."""
+    return pending.drop("batch").dropDuplicates(["request_id"]).join(judged.select("run_id"), "run_id", "left_anti")
 
 
 def _receipt_schema():
@@ -117,7 +115,4 @@ def stream_ingest_runs(
         .start()
     )
     query.awaitTermination()
-    job.flush()
-    r = job.receipts()
-    latest = r.groupBy("run_id").agg(F.max_by(F.struct(*RECEIPT_COLUMNS[1:]), "batch").alias("x"))
-    return latest.select("run_id", "x.*").select(*RECEIPT_COLUMNS)
+    return job.all_receipts()

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from quoteyard import schemas
 from quoteyard.plans import publish
 from quoteyard.plans.warehouse import Warehouse
+from quoteyard.sources.tables import stored_table
 from quoteyard.streaming.raw_stream import RAW_COLUMNS, file_source
 
 _PAGES = T.StructType(schemas.RAW.fields + [T.StructField("batch", T.StringType())])
@@ -29,10 +30,7 @@ class PublishStream:
         self.spark = wh.spark
 
     def pages(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_PAGES).parquet(self.wh.path("raw_pages"))
-        except Exception:
-            return self.spark.createDataFrame([], _PAGES)
+        return stored_table(self.spark, self.wh.path("raw_pages"), _PAGES)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         label = f"{batch_id:012d}"
@@ -47,6 +45,10 @@ class PublishStream:
             .select(*RAW_COLUMNS)
         )
         publish.publish(self.wh, pages)
+        dates = touched.withColumnRenamed("requested_base_date", "base_date")
+        failed = publish.verify(self.wh, dates).where(F.col("verification_status") == "failed").count()
+        if failed:
+            raise RuntimeError(f"{failed} published dates of batch {batch_id} do not read back as written")
 
 
 def incremental_publish(
@@ -56,8 +58,8 @@ def incremental_publish(
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Drain the landing folder of Raw pages, publishing batch by batch, then
-    verify; returns each run's outcome with its verification."""
+    """Drain the landing folder of Raw pages, publishing and verifying batch
+    by batch; returns each run's outcome."""
     job = PublishStream(wh)
     source = file_source(spark, landing_path, schemas.RAW, max_files_per_trigger)
     query = (

@@ -10,9 +10,11 @@ restart (the checkpoint had not recorded it) stores nothing twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quoteyard import schemas
 from quoteyard.operators.raw import new_pages
+from quoteyard.sources.tables import stored_table
 
 RAW_COLUMNS = [f.name for f in schemas.RAW.fields]
 
@@ -30,17 +32,10 @@ def file_source(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.parquet(target)
 
 
-def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
-    try:
-        return spark.read.schema(schemas.RAW).parquet(raw_path)
-    except Exception:
-        return spark.createDataFrame([], schemas.RAW)
-
-
 def append_batch(spark: SparkSession, batch: DataFrame, raw_path: str) -> None:
-    fresh = new_pages(batch.select(*RAW_COLUMNS), read_raw(spark, raw_path)).cache()
+    fresh = new_pages(batch.select(*RAW_COLUMNS), stored_table(spark, raw_path, schemas.RAW)).cache()
     if fresh.limit(1).count() > 0:
-        fresh.repartition("requested_base_date").write.mode("append").partitionBy("requested_base_date").parquet(raw_path)
+        fresh.hint("rebalance", F.col("requested_base_date")).write.mode("append").partitionBy("requested_base_date").parquet(raw_path)
     fresh.unpersist()
 
 
@@ -61,4 +56,4 @@ def stream_raw_append(
         .start()
     )
     query.awaitTermination()
-    return read_raw(spark, raw_path).select(*RAW_COLUMNS)
+    return stored_table(spark, raw_path, schemas.RAW).select(*RAW_COLUMNS)

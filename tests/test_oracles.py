@@ -9,6 +9,7 @@ from conftest import assert_matches_sql, data_dir
 from quoteyard import jobs
 from quoteyard.operators import audits, mart, raw, raw_checks, reports
 from quoteyard.plans import dates, publish
+from quoteyard.sources.tables import read_table
 
 ORACLES = {
     "daily_rankings": (jobs.daily_rankings, mart.DAILY_RANKINGS_SQL),
@@ -52,7 +53,7 @@ ORACLES = {
     "mart_upsert": (jobs.mart_upsert, publish.mart_upsert_sql(mart.DAILY_RANKINGS_SQL)),
     "raw_append": (jobs.raw_append, raw.RAW_APPEND_SQL),
     "stream_raw_append": (jobs.stream_raw_append, raw.RAW_APPEND_SQL),
-    "load_corrections": (jobs.load_corrections, audits.LOAD_CORRECTIONS_SQL),
+    "load_corrections": (lambda spark, root: audits.load_corrections(read_table(spark, root, "stock_prices")), audits.LOAD_CORRECTIONS_SQL),
 }
 
 
@@ -66,8 +67,6 @@ def test_query_matches_reference_sql(spark, name, dataset):
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 def test_bounded_ranking_plan_matches_reference_sql(spark, dataset):
-    from quoteyard.sources.tables import read_table
-
     root = data_dir(dataset)
     df = mart.daily_rankings(read_table(spark, root, "stock_prices"), plan="bounded")
     assert_matches_sql(df, root, mart.DAILY_RANKINGS_SQL)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from quoteyard import schemas
+from quoteyard.operators import audits
+from quoteyard.operators.item_checks import TransformStage
 from quoteyard.operators.raw import distinct_pages
 from quoteyard.plans import publish
 from quoteyard.plans.warehouse import Warehouse, new_publish_id
@@ -156,3 +158,28 @@ def test_page_size_does_not_change_the_mart(spark):
         assert [(r.status, r.staging_row_count) for r in out] == [("published", len(quotes))]
         marts.append(_table_rows(wh.mart().drop("calculated_at"), m_cols))
     assert marts[0] == marts[1] == marts[2]
+
+
+def test_only_the_date_that_fails_its_audit_is_held_back(spark):
+    # The made-up rate of the extreme quote does not fit its column.
+    wh, next_day = fresh(spark), D + dt.timedelta(days=1)
+    extreme = dict(quote("QZ900X", "Rowan", 1, 20_000_000_000, 5), basDt=next_day.strftime("%Y%m%d"))
+    other = run_pages(spark, "run-2", [extreme], T0, 2).withColumn("requested_base_date", F.lit(next_day))
+    out = publish.publish(wh, run_pages(spark, "run-1", [A, B, C], T0, 1).unionByName(other)).collect()
+    assert {(r.run_id, r.status, r.staging_row_count) for r in out} == {("run-1", "published", 3), ("run-2", "failed", 0)}
+    assert wh.staging().count() == wh.mart().count() == 3
+
+
+def test_a_wrong_ranking_function_does_not_pass_the_audit(spark, monkeypatch):
+    monkeypatch.setattr(F, "dense_rank", F.row_number)
+    tied = [dict(A), dict(B, trqu=A["trqu"]), dict(C)]
+    out = publish.publish(fresh(spark), run_pages(spark, "run-1", tied, T0, 1)).collect()
+    assert [(r.status, r.error_class) for r in out] == [("failed", "DQ")]
+
+
+def test_corrections_between_two_collections(spark):
+    later = [dict(A, clpr=str(int(A["clpr"]) + 1)), B, quote("QZ800N", "Hazel", 500, 505, 7)]
+    pages = run_pages(spark, "run-1", [A, B, C], T0, 1).unionByName(run_pages(spark, "run-2", later, T0 + dt.timedelta(days=9), 2))
+    loads = publish.collected_loads(pages, TransformStage(pages, materialize=None))
+    found = {r.isin_code: r.change for r in audits.load_corrections(loads).collect()}
+    assert found == {A["isinCd"]: "changed", C["isinCd"]: "removed", later[2]["isinCd"]: "added"}

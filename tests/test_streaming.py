@@ -67,3 +67,18 @@ def test_stream_raw_append_with_restart_stores_each_key_once(spark):
     keys = table.groupBy(*schemas.RAW_KEY).count()
     assert keys.where(F.col("count") > 1).count() == 0
     assert table.count() == pages.select(*schemas.RAW_KEY).distinct().count()
+
+
+def test_a_run_stopped_between_its_pages_is_kept_in_the_end(spark):
+    from test_collection import recorded_log
+
+    log = recorded_log(spark).where("run_id = 'second'")
+    stored = spark.createDataFrame([], schemas.RAW)
+    for cut in (1, 2):
+        landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-cut-")
+        seen = []
+        for name, part in (("a", log.where(F.col("page_no") <= cut)), ("b", log.where(F.col("page_no") > cut))):
+            part.coalesce(1).write.parquet(os.path.join(landing, name))
+            receipts = stream_ingest_runs(spark, landing + "/*", stored, out, os.path.join(out, "checkpoint"))
+            seen.append([(r.status, r.raw_page_count) for r in receipts.collect()])
+        assert seen == [[("failed", 0)], [("kept", 3)]]
