@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -24,8 +25,10 @@ from pyspark.sql import functions as F
 Q = 12
 # Edits allowed per byte of a passage.
 EDIT_RATE = 0.06
-# Items are searched in passages of this many bytes to twice as many, so that parts of long items are found.
-PASSAGE = 96
+# Items are searched in passages of this many bytes that start every STEP bytes, so a quote of
+# PASSAGE + STEP - 1 bytes holds a whole one wherever it starts. Passages side by side, of up to
+# twice as many bytes, let edits lie closer together.
+PASSAGE, STEP = 96, 16
 # Items shorter than this many bytes are too common to tell anything and are not searched.
 SHORTEST = 30
 # Bytes of benchmark text in one block.
@@ -57,48 +60,65 @@ def _slot(grams: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class PassageIndex:
-    """Passages of benchmark items and where each of their q-grams occurs."""
-
-    items: np.ndarray  # item of each passage
-    passages: list[bytes]
+    """Benchmark items in one row of bytes, their passages, and where each q-gram occurs."""
+
+    data: bytes
+    items: np.ndarray  # id of each item
+    edges: np.ndarray  # where each item starts, and the end of the last
+    starts: np.ndarray  # of the passages: first those side by side, then those that overlap
+    stops: np.ndarray
+    side_by_side: int  # number of the former
     budgets: np.ndarray  # edits allowed
     bounds: np.ndarray  # q-grams that must be shared
-    item_bytes: dict[int, int]
     present: np.ndarray  # whether a slot holds a q-gram
     grams: np.ndarray  # sorted, distinct
-    first: np.ndarray  # where each q-gram's occurrences start in the next two
-    passage: np.ndarray
-    offset: np.ndarray
+    first: np.ndarray  # where each q-gram's occurrences start in the next
+    place: np.ndarray
 
 
 def index_passages(items: list[tuple[int, str]]) -> PassageIndex:
     """Index the passages of ``(item_id, text)`` pairs."""
-    owners, passages, sizes = [], [], {}
-    for item, text in items:
-        data = normalise(text)
-        if len(data) < SHORTEST:
-            continue
-        sizes[item] = len(data)
+    searched = [(item, data) for item, data in ((item, normalise(text)) for item, text in items) if len(data) >= SHORTEST]
+    edges = np.cumsum([0, *(len(data) for _, data in searched)])
+    tiles, windows = [], []
+    for begin, (_, data) in zip(edges.tolist(), searched):
         count = max(1, len(data) // PASSAGE)
-        edges = [len(data) * i // count for i in range(count + 1)]
-        owners += [item] * count
-        passages += [data[a:b] for a, b in zip(edges, edges[1:])]
-    lengths = np.array([len(p) for p in passages], np.int64)
+        cuts = [begin + len(data) * i // count for i in range(count + 1)]
+        tiles += zip(cuts, cuts[1:])
+        last = len(data) - PASSAGE
+        if last > 0:
+            windows += [(begin + at, begin + at + PASSAGE) for at in [*range(0, last, STEP), last]]
+    starts, stops = np.array(tiles + windows, np.int64).reshape(-1, 2).T
+    lengths = stops - starts
     # With more edits than this the bound on shared q-grams would say nothing.
     budgets = np.clip((lengths * EDIT_RATE).astype(np.int64), 0, (lengths + 1) // Q - 2)
-    grams = [_grams(np.frombuffer(p, np.uint8)) for p in passages]
-    every = np.concatenate(grams) if grams else np.empty(0, np.uint64)
-    passage = np.repeat(np.arange(len(passages)), [len(g) for g in grams])
-    offset = np.concatenate([np.arange(len(g)) for g in grams]) if grams else np.empty(0, np.int64)
-    order = np.argsort(every, kind="stable")
-    distinct, first = np.unique(every[order], return_index=True)
+    joined = b"".join(data for _, data in searched)
+    every = _grams(np.frombuffer(joined, np.uint8))
+    place = np.argsort(every, kind="stable")
+    distinct, first = np.unique(every[place], return_index=True)
     present = np.zeros(1 << _TABLE_BITS, bool)
     present[_slot(distinct)] = True
     return PassageIndex(
-        np.array(owners, np.int64), passages, budgets, lengths + 1 - Q * (budgets + 1), sizes, present, distinct, np.append(first, len(every)), passage[order], offset[order]
+        joined,
+        np.array([item for item, _ in searched], np.int64),
+        edges,
+        starts,
+        stops,
+        len(tiles),
+        budgets,
+        lengths + 1 - Q * (budgets + 1),
+        present,
+        distinct,
+        np.append(first, len(every)),
+        place.astype(np.int32),
     )
 
 
+def _runs(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``first[i]`` and the numbers after it, ``counts[i]`` in all, for each i."""
+    return np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
 def banded_alignment(passage: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, int]:
     """Fewest edits that turn the passage into some part of the region, and that part's end; ``budget + 1`` if more are needed.
 
@@ -132,9 +152,18 @@ def _regions(index: PassageIndex, grams: np.ndarray) -> Iterator[tuple[int, int,
     if not len(hits):
         return
     counts = index.first[at + 1] - index.first[at]
-    place = np.repeat(index.first[at] - np.append(0, np.cumsum(counts)[:-1]), counts) + np.arange(counts.sum())
-    passage = index.passage[place]
-    diagonal = np.repeat(hits, counts) - index.offset[place]
+    place = index.place[_runs(index.first[at], counts)].astype(np.int64)
+    hits = np.repeat(hits, counts)
+    passages, diagonals = [], []
+    for own in (slice(0, index.side_by_side), slice(index.side_by_side, None)):
+        # Passages of one kind start and stop in the same order, so those around a q-gram are a run.
+        low = np.searchsorted(index.stops[own], place + Q)
+        counts = np.maximum(np.searchsorted(index.starts[own], place, "right") - low, 0)
+        passages.append(_runs(low + own.start, counts))
+        diagonals.append(np.repeat(hits - place, counts) + index.starts[passages[-1]])
+    passage, diagonal = np.concatenate(passages), np.concatenate(diagonals)
+    if not len(passage):
+        return
     # Bands of twice the needed width that overlap by half hold every range of that width.
     width = 2 * index.budgets[passage] + 1
     band = (diagonal + (1 << 40)) // width
@@ -149,38 +178,52 @@ def _regions(index: PassageIndex, grams: np.ndarray) -> Iterator[tuple[int, int,
         yield owner, start, start + 2 * step
 
 
+def _fewest_edits(passage: bytes, region: bytes, budget: int) -> tuple[int, int]:
+    exact = region.find(passage)
+    if exact >= 0:
+        return 0, exact + len(passage)
+    return banded_alignment(np.frombuffer(passage, np.uint8), np.frombuffer(region, np.uint8), budget)
+
+
 def find_passages(index: PassageIndex, text: str | None) -> Iterator[dict]:
     """A match for each benchmark item of which the text holds at least one passage."""
     raw = normalise(text) if text else b""
     data = np.frombuffer(raw, np.uint8)
-    if len(data) < Q or not index.passages:
+    if len(data) < Q or not len(index.items):
         return
-    best: dict[int, tuple[int, int, int]] = {}
-    for owner, low, high in _regions(index, _grams(data)):
-        passage, budget = index.passages[owner], int(index.budgets[owner])
-        if owner in best and best[owner][0] == 0:
+    covered: dict[int, np.ndarray] = {}  # which bytes of an item were found
+    matches: dict[int, dict] = {}
+    for owner, regions in groupby(_regions(index, _grams(data)), key=lambda region: region[0]):
+        begin, stop, budget = int(index.starts[owner]), int(index.stops[owner]), int(index.budgets[owner])
+        number = int(np.searchsorted(index.edges, begin, "right")) - 1
+        offset, size = int(index.edges[number]), int(index.edges[number + 1] - index.edges[number])
+        known = covered.setdefault(number, np.zeros(size, bool))[begin - offset : stop - offset]
+        if known.all():
+            continue
+        edits, end = budget + 1, 0
+        for _, low, high in regions:
+            start = max(low - budget, 0)
+            found, at = _fewest_edits(index.data[begin:stop], raw[start : high + stop - begin + budget], budget)
+            if found < edits:
+                edits, end = found, start + at
+            if not edits:
+                break
+        if edits > budget:
             continue
-        start = max(low - budget, 0)
-        region = raw[start : high + len(passage) + budget]
-        exact = region.find(passage)
-        if exact >= 0:
-            edits, end = 0, exact + len(passage)
-        else:
-            edits, end = banded_alignment(np.frombuffer(passage, np.uint8), np.frombuffer(region, np.uint8), budget)
-        if edits <= budget and (owner not in best or edits < best[owner][0]):
-            best[owner] = (edits, start + end - len(passage), start + end)
-    by_item: dict[int, list[int]] = {}
-    for owner in best:
-        by_item.setdefault(int(index.items[owner]), []).append(owner)
-    for item, owners in sorted(by_item.items()):
-        yield {
-            "item_id": item,
-            "matched_bytes": sum(len(index.passages[o]) for o in owners),
-            "item_bytes": index.item_bytes[item],
-            "edits": sum(best[o][0] for o in owners),
-            "start": min(best[o][1] for o in owners),
-            "end": max(best[o][2] for o in owners),
-        }
+        start = max(end - (stop - begin), 0)
+        counted = edits
+        if edits and known.any():
+            # Only edits in bytes that no other passage covers are new; no passage lies inside another, so these are one run.
+            new = np.flatnonzero(~known)
+            piece = index.data[begin + int(new[0]) : begin + int(new[-1]) + 1]
+            counted = _fewest_edits(piece, raw[max(start + int(new[0]) - 2 * edits, 0) : end], edits)[0]
+        match = matches.setdefault(int(index.items[number]), {"matched_bytes": 0, "item_bytes": size, "edits": 0, "start": start, "end": end})
+        match["matched_bytes"] += int((~known).sum())
+        match["edits"] += counted
+        match["start"], match["end"] = min(match["start"], start), max(match["end"], end)
+        known[:] = True
+    for item, match in sorted(matches.items()):
+        yield {"item_id": item, **match}
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[PassageIndex]:

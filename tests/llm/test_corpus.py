@@ -104,6 +104,19 @@ def test_benchmark_passages():
     assert not any(list(decontaminate.find_passages(index, t)) for t in [prose(4, 3000), *ODD])
 
 
+def test_benchmark_quotes_are_found_wherever_they_start():
+    item = prose(1, 60)
+    index = decontaminate.index_passages([(7, item)])
+    size = decontaminate.PASSAGE + decontaminate.STEP - 1
+    for start in range(len(item) - size + 1):
+        quote = item[start : start + size].strip()
+        if len(quote) == size:
+            (match,) = decontaminate.find_passages(index, f"{prose(2)} {quote} {prose(3)}")
+            assert match["item_id"] == 7 and match["matched_bytes"] >= decontaminate.PASSAGE
+    (match,) = decontaminate.find_passages(index, item[:150] + "#" + item[151:])
+    assert (match["matched_bytes"], match["item_bytes"], match["edits"]) == (len(item), len(item), 1)
+
+
 def test_similar_documents_equal_all_pairs(spark):
     texts = []
     for i in range(12):
