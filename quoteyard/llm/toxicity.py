@@ -1,13 +1,14 @@
 """Toxicity scores from the most similar labelled examples.
 
-Texts are TF-IDF vectors over the words that tell toxic examples from others.
-A block-max inverted index holds the vectors of a bounded sample of labelled
-examples: per word its weight in each example, and per block of examples the
-largest such weight. A query adds up these maxima to bound every block, opens
-blocks from the highest bound down, and stops when no unopened block can hold
-one of the k nearest examples, so the result equals a full search by cosine.
-The neighbours vote, weighted by similarity, and a monotone curve fitted on the
-examples' own leave-one-out votes turns votes into probabilities.
+Texts are TF-IDF vectors over all their words; words typical of toxic examples
+weigh more, as a few of them decide the label of a long text. A block-max
+inverted index holds the vectors of a bounded sample of labelled examples: per
+word its weight in each example, and per block of examples the largest such
+weight. A query adds up these maxima to bound every block, opens blocks from the
+highest bound down, and stops when no unopened block can hold one of the k
+nearest examples, so the result equals a full search by cosine. The neighbours
+vote, the closest ones most, and a monotone curve fitted on the examples' own
+leave-one-out votes turns votes into probabilities.
 """
 
 from __future__ import annotations
@@ -26,12 +27,14 @@ from pyspark.sql import functions as F
 EXAMPLES, EXAMPLE_BYTES = 8000, 1 << 16
 NEIGHBOURS = 15
 BLOCK = 64
-# A word is used if its counts among toxic and other examples differ by this chi-square at least.
-LEAST_CHI2 = 30.0
-# Words in this share of the examples are common and get a weight of their own in a text's norm.
-COMMON_SHARE = 0.01
-# The base rate votes as if it were neighbours with this sum of cosines.
-LEAST_COSINES = 0.5
+# Words in this share of the examples have a weight stored for every example, others only where they occur.
+COMMON_SHARE = 1 / 32
+# Blocks that are opened first; each further step opens twice as many.
+OPENED = 16
+# A neighbour votes with its cosine over its distance from 1, which counts as this much at least.
+LEAST_DISTANCE = 0.001
+# The base rate votes with this weight.
+BASE_WEIGHT = 0.5
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -39,30 +42,40 @@ WORD = re.compile(r"[^\W\d_]+")
 class ExampleIndex:
     """Inverted index of the examples, and the curve that calibrates votes."""
 
-    words: dict[str, int]
-    idf: np.ndarray
-    common: dict[str, float]  # inverse document frequency of frequent words; of all others it is ``rare``
-    rare: float
-    weights: np.ndarray  # words x examples, grouped in blocks
-    block_max: np.ndarray  # words x blocks
+    words: dict[str, int]  # common ones first
+    factors: np.ndarray  # weight of each word, and last that of words in no example
+    common: np.ndarray  # common words x blocks x examples
+    common_max: np.ndarray  # common words x blocks
+    entries: np.ndarray  # where each other word's blocks start in the next two
+    block: np.ndarray
+    block_max: np.ndarray
+    postings: np.ndarray  # where the examples of each word and block start in the next two
+    place: np.ndarray
+    weight: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
-    base: float  # share of toxic examples among those without any of the words
     votes: np.ndarray
     rates: np.ndarray
 
 
-def _vector(index: ExampleIndex, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of the index's words in a text, and their weights in its normalised TF-IDF vector over all words."""
+def _counts(words: dict[str, int], text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of a text's distinct words, ``len(words)`` for unknown ones, and their term frequencies."""
     counts = Counter(WORD.findall((text or "").lower()))
-    if not counts:
-        return np.empty(0, np.int64), np.empty(0)
-    every = np.fromiter((index.common.get(w, index.rare) for w in counts), np.float64, len(counts))
-    tf = 1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))
-    norm = np.sqrt(((tf * every) ** 2).sum())
-    held = [(index.words[w], n) for w, n in counts.items() if w in index.words]
-    terms = np.array([t for t, _ in held], np.int64)
-    return terms, (1 + np.log(np.array([n for _, n in held], np.float64))) * index.idf[terms] / norm
+    terms = np.fromiter((words.get(w, len(words)) for w in counts), np.int64, len(counts))
+    return terms, 1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))
+
+
+def _vector(index: ExampleIndex, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the known words in a text, and their weights in its normalised vector over all words."""
+    terms, tf = _counts(index.words, text)
+    weights = tf * index.factors[terms]
+    known = terms < len(index.words)
+    return terms[known], weights[known] / max(np.sqrt((weights**2).sum()), 1e-300)
+
+
+def _runs(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``first[i]`` and the numbers after it, ``counts[i]`` in all, for each i."""
+    return np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
 def nearest(index: ExampleIndex, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS, leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
@@ -70,27 +83,46 @@ def nearest(index: ExampleIndex, terms: np.ndarray, weights: np.ndarray, k: int
 
     ``leave_out`` is an example that may not be found.
     """
-    found = np.empty(0, np.int64)
-    cosines = np.empty(0)
+    found, cosines = np.empty(0, np.int64), np.empty(0)
     if not len(terms):
         return found, cosines
-    bounds = weights @ index.block_max[terms]
-    for block in np.argsort(-bounds, kind="stable"):
-        if bounds[block] <= 0 or (len(cosines) == k and bounds[block] < cosines[-1] - 1e-12):
+    is_common = terms < len(index.common)
+    rows, row_weights = terms[is_common], weights[is_common].astype(np.float32)
+    terms, weights = terms[~is_common], weights[~is_common]
+    counts = index.entries[terms + 1] - index.entries[terms]
+    entries, weights = _runs(index.entries[terms], counts), np.repeat(weights, counts)
+    blocks = index.block[entries]
+    bounds = row_weights @ index.common_max[rows] + np.bincount(blocks, weights * index.block_max[entries], index.common_max.shape[1])
+    order = np.argsort(-bounds, kind="stable")
+    begin, size = 0, OPENED
+    while begin < len(order):
+        least = cosines[-1] - 1e-6 if len(cosines) == k else 0.0
+        step = order[begin : begin + size]
+        step = step[bounds[step] > least]
+        if not len(step):
             break
-        own = slice(block * BLOCK, (block + 1) * BLOCK)
-        scores = weights @ index.weights[terms, own]
-        near = np.flatnonzero(scores > 0) + own.start
+        opened = np.zeros(len(bounds), bool)
+        opened[step] = True
+        held = opened[blocks]
+        own = entries[held]
+        counts = index.postings[own + 1] - index.postings[own]
+        at = _runs(index.postings[own], counts)
+        scores = np.bincount(index.place[at], np.repeat(weights[held], counts) * index.weight[at], len(bounds) * BLOCK).astype(np.float64)
+        scores.reshape(-1, BLOCK)[step] += (row_weights @ index.common[rows[:, None], step].reshape(len(rows), len(step) * BLOCK)).reshape(-1, BLOCK)
+        near = np.flatnonzero(scores > 0)
         near = near[near != leave_out]
-        found, cosines = np.append(found, near), np.append(cosines, scores[near - own.start])
-        order = np.lexsort((found, -cosines))[:k]
-        found, cosines = found[order], cosines[order]
+        found, cosines = np.append(found, near), np.append(cosines, scores[near])
+        best = np.lexsort((found, -cosines))[:k]
+        found, cosines = found[best], cosines[best]
+        begin, size = begin + size, 2 * size
     return found, cosines
 
 
 def _vote(index: ExampleIndex, found: np.ndarray, cosines: np.ndarray) -> float:
-    """Similarity-weighted share of toxic neighbours; weak neighbours count little against the base rate."""
-    return float((index.base * LEAST_COSINES + cosines @ index.labels[found]) / (LEAST_COSINES + cosines.sum()))
+    """Share of toxic neighbours, the closest ones counting most; weak neighbours count little against the base rate."""
+    closeness = cosines / np.maximum(1 - cosines, LEAST_DISTANCE)
+    base = index.labels.mean() if len(index.labels) else 0.0
+    return float((base * BASE_WEIGHT + closeness @ index.labels[found]) / (BASE_WEIGHT + closeness.sum()))
 
 
 def _monotone(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,49 +140,73 @@ def _monotone(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.array([e[0] for e in edges]), np.maximum.accumulate([e[1] for e in edges])
 
 
-def _informative(texts: list[set[str]], labels: np.ndarray) -> dict[str, int]:
-    toxic, other = labels.sum(), len(labels) - labels.sum()
-    with_, without = Counter(), Counter()
-    for words, label in zip(texts, labels, strict=True):
-        (with_ if label else without).update(words)
-    total, chosen = len(labels), []
-    for word, a in with_.items():
-        b = without[word]
-        spread = (a + b) * (total - a - b) * toxic * other
-        if spread and a * other > b * toxic and total * (a * (other - b) - b * (toxic - a)) ** 2 / spread >= LEAST_CHI2:
-            chosen.append(word)
-    return {w: i for i, w in enumerate(sorted(chosen))}
+def _factors(terms: np.ndarray, toxic: np.ndarray, n_words: int, labels: np.ndarray) -> np.ndarray:
+    """Inverse document frequency of each word, raised for words typical of toxic examples by the root of their chi-square.
+
+    ``terms`` are the distinct words of all examples, ``toxic`` the labels of
+    those examples. The last factor is that of words in no example.
+    """
+    total, positive = len(labels), labels.sum()
+    every = np.bincount(terms, minlength=n_words + 1).astype(np.float64)
+    with_ = np.bincount(terms, toxic, minlength=n_words + 1)
+    excess = np.maximum(with_ * total - every * positive, 0)
+    spread = every * (total - every) * positive * (total - positive)
+    chi2 = np.divide(total * excess**2, spread, out=np.zeros(n_words + 1), where=spread > 0)
+    return (np.log((1 + total) / (1 + every)) + 1) * (1 + np.sqrt(chi2))
 
 
 def build_index(ids: list[int], texts: list[str], labels: np.ndarray) -> ExampleIndex:
     """Index examples and calibrate their votes; without examples every score is 0."""
-    sets = [set(WORD.findall(t.lower())) for t in texts]
-    words = _informative(sets, labels)
-    frequency = Counter(w for one in sets for w in one)
-    idf_of = lambda n: float(np.log((1 + len(texts)) / (1 + n)) + 1)
-    common = {w: idf_of(n) for w, n in frequency.items() if n >= COMMON_SHARE * len(texts) or w in words}
-    size = max(1, -(-len(texts) // BLOCK)) * BLOCK
-    idf = np.array([common[w] for w in words])
-    weights = np.zeros((len(words), size))
-    blocks = size // BLOCK
-    index = ExampleIndex(words, idf, common, idf_of(0), weights, np.zeros((len(words), blocks)), np.empty(0, np.int64), np.empty(0), 0.0, np.zeros(1), np.zeros(1))
+    frequency = Counter(word for text in texts for word in set(WORD.findall(text.lower())))
+    ordered = sorted(frequency, key=lambda word: (-frequency[word], word))
+    words = {word: i for i, word in enumerate(ordered)}
+    n_common = sum(n >= COMMON_SHARE * len(texts) for n in frequency.values())
+    counted = [_counts(words, text) for text in texts]
+    sizes = np.array([len(terms) for terms, _ in counted], np.int64)
+    terms = np.concatenate([np.empty(0, np.int64), *(terms for terms, _ in counted)])
+    weights = np.concatenate([np.empty(0), *(tf for _, tf in counted)])
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    factors = _factors(terms, labels[owner], len(words), labels)
+    weights *= factors[terms]
+    weights /= np.sqrt(np.bincount(owner, weights**2, minlength=len(texts)))[owner]
+    # Examples with the same heaviest common word side by side keep the blocks' maxima tight.
+    heaviest = np.full(len(texts), len(words))
+    ascending = np.argsort(weights, kind="stable")
+    ascending = ascending[terms[ascending] < n_common]
+    heaviest[owner[ascending]] = terms[ascending]
+    order = np.lexsort((np.array(ids, np.int64), heaviest))
+    place = np.empty(len(texts), np.int64)
+    place[order] = np.arange(len(texts))
+    place = place[owner]
+    blocks = max(1, -(-len(texts) // BLOCK))
+    common = np.zeros((n_common, blocks * BLOCK), np.float32)
+    held = terms < n_common
+    common[terms[held], place[held]] = weights[held]
+    common = common.reshape(n_common, blocks, BLOCK)
+    terms, place, weights = terms[~held], place[~held], weights[~held]
+    by_word = np.lexsort((place, terms))
+    terms, place, weights = terms[by_word], place[by_word], weights[by_word]
+    block = place // BLOCK
+    opens = np.flatnonzero(np.append(True, (terms[1:] != terms[:-1]) | (block[1:] != block[:-1]))) if len(terms) else np.empty(0, np.int64)
+    index = ExampleIndex(
+        words,
+        factors,
+        common,
+        common.max(axis=2),
+        np.searchsorted(terms[opens], np.arange(len(words) + 1)),
+        block[opens].astype(np.int32),
+        np.maximum.reduceat(weights, opens) if len(opens) else np.empty(0),
+        np.append(opens, len(terms)),
+        place.astype(np.int32),
+        weights,
+        np.array(ids, np.int64)[order],
+        labels[order].astype(np.float64),
+        np.zeros(1),
+        np.zeros(1),
+    )
     if not texts:
         return index
-    vectors = [_vector(index, t) for t in texts]
-    empty = np.array([not len(terms) for terms, _ in vectors])
-    # Examples with the same heaviest word side by side keep the blocks' maxima tight.
-    heaviest = [int(terms[w.argmax()]) if len(terms) else len(words) for terms, w in vectors]
-    order = sorted(range(len(texts)), key=lambda i: (heaviest[i], ids[i]))
-    for place, i in enumerate(order):
-        weights[vectors[i][0], place] = vectors[i][1]
-    index = replace(
-        index,
-        block_max=weights.reshape(len(words), blocks, BLOCK).max(axis=2),
-        ids=np.array(ids, np.int64)[order],
-        labels=labels[order].astype(np.float64),
-        base=float((labels[empty].sum() + 0.5 * labels.mean()) / (empty.sum() + 0.5)),
-    )
-    votes = np.array([_vote(index, *nearest(index, *vectors[i], leave_out=place)) for place, i in enumerate(order)])
+    votes = np.array([_vote(index, *nearest(index, *_vector(index, texts[i]), leave_out=at)) for at, i in enumerate(order)])
     curve = _monotone(votes, index.labels)
     return replace(index, votes=curve[0], rates=curve[1])
 
@@ -167,8 +223,8 @@ def train(labelled: DataFrame) -> ExampleIndex:
 def toxicity(index: ExampleIndex, text: Column) -> Column:
     """A struct column: ``score``, the probability that a text is toxic, and ``evidence``, the ids and cosines of the examples that voted.
 
-    A text with none of the index's words, an empty or a null one, has no
-    evidence and the score of such examples.
+    A text that shares no word with any example, an empty or a null one, has no
+    evidence and the score that the base rate gives.
     """
     shared = SparkSession.active().sparkContext.broadcast(index)
 

@@ -75,11 +75,25 @@ def test_quality_net():
 def test_nearest_examples_equal_a_full_search():
     texts = [prose(i, 60) + (" vile rotten" if i % 3 == 0 else "") + (" rotten" if i % 6 == 0 else "") for i in range(400)]
     index = toxicity.build_index(list(range(400)), texts, np.array([int(i % 3 == 0) for i in range(400)]))
-    for text in ["vile", "a rotten and vile thing", prose(999)]:
+
+    def dense(text):
         terms, weights = toxicity._vector(index, text)
-        every = np.sort(weights @ index.weights[terms])[::-1][: toxicity.NEIGHBOURS] if len(terms) else np.empty(0)
-        assert np.allclose(toxicity.nearest(index, terms, weights)[1], every[every > 0])
-    assert toxicity.build_index([], [], np.empty(0)).base == 0
+        return np.bincount(terms, weights, minlength=len(index.words))
+
+    examples = np.stack([dense(texts[i]) for i in index.ids])
+    assert np.allclose((examples**2).sum(axis=1), 1)
+    for text in ["vile", "a rotten and vile thing", "amber", "unheard", prose(999), *texts[:20]]:
+        every = np.sort(examples @ dense(text))[::-1][: toxicity.NEIGHBOURS]
+        assert np.allclose(toxicity.nearest(index, *toxicity._vector(index, text))[1], every[every > 0])
+    assert len(toxicity.build_index([], [], np.empty(0)).ids) == 0
+
+
+def test_copy_of_a_toxic_example_is_toxic_without_typical_words():
+    texts = [prose(i, 60) + (" vile rotten" if i % 4 == 0 and i else "") for i in range(400)]
+    index = toxicity.build_index(list(range(400)), texts, np.array([int(i % 4 == 0) for i in range(400)]))
+    found, cosines = toxicity.nearest(index, *toxicity._vector(index, texts[0]))
+    assert index.ids[found[0]] == 0 and np.isclose(cosines[0], 1)
+    assert np.interp(toxicity._vote(index, found, cosines), index.votes, index.rates) > 0.7
 
 
 def test_archives(spark, tmp_path):
