@@ -21,8 +21,12 @@ LEAST_SCORE = 0.5
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text is in one of the languages that the table names; ``lang`` stays as it was."""
-    found = language.identify(language.train(docs), F.col("text"))
-    return docs.withColumn("_found", found).where(F.col("_found.score") >= LEAST_SCORE).drop("_found")
+    model = language.train(docs)
+    fits = F.lit(False)
+    for lang, least in language.least_fits(model, docs).items():
+        fits |= (F.col("_found.lang") == lang) & (F.col("_found.fit") >= least)
+    found = language.identify(model, F.col("text"))
+    return docs.withColumn("_found", found).where((F.col("_found.score") >= LEAST_SCORE) & fits).drop("_found")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,6 +24,8 @@ SMOOTHING = 0.5
 # Texts are scored in blocks of about this many characters, to bound memory.
 BLOCK_CHARS = 1 << 20
 UNDETERMINED = "und"
+# A text fits its language if its n-grams are as likely as in all but this share of the labelled texts, less a margin in nats.
+UNUSUAL_SHARE, FIT_MARGIN = 0.001, 1.0
 # Odd multipliers that spread code points over the hash space, one per place in an n-gram.
 _MIX = np.array([2654435761, 2246822519, 3266489917], dtype=np.uint32)
 
@@ -118,38 +120,50 @@ def train(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(languages, log_prob.astype(np.float32), np.log(texts / texts.sum()))
 
 
-def score_texts(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-    """The likeliest language of each text and its posterior probability."""
-    found, score = [UNDETERMINED] * len(texts), np.zeros(len(texts))
+def score_texts(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The likeliest language of each text, its posterior probability, and the mean log-probability of the text's n-grams in it."""
+    found, score, fit = [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.full(len(texts), -np.inf)
     if not model.languages:
-        return found, score
+        return found, score, fit
     for numbers, parts in _blocks(texts):
         joint = np.tile(model.log_prior, (len(parts), 1))
+        grams = np.zeros(len(parts))
         for bucket, owner in _buckets(parts):
+            grams += np.bincount(owner, minlength=len(parts))
             for i, row in enumerate(model.log_prob):
                 joint[:, i] += np.bincount(owner, weights=row[bucket], minlength=len(parts))
         best = joint.argmax(axis=1)
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         score[numbers] = posterior
+        fit[numbers] = (joint.max(axis=1) - model.log_prior[best]) / grams
         for number, i in zip(numbers, best, strict=True):
             found[number] = model.languages[i]
-    return found, score
+    return found, score, fit
 
 
 def identify(model: LanguageModel, text: Column) -> Column:
-    """A struct column (``lang``, ``score``) for a text column.
+    """A struct column (``lang``, ``score``, ``fit``) for a text column.
 
     ``lang`` is one of the languages learned, or ``und`` with score 0 where the
     text is null or holds no letter, or where no labelled text was given.
-    ``score`` is the posterior probability of ``lang``.
+    ``score`` is the posterior probability of ``lang`` among the languages
+    learned; ``fit``, the mean log-probability of the text's n-grams, tells
+    whether it is in any of them.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, fit double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            lang, score = score_texts(shared.value, texts.tolist())
-            yield pd.DataFrame({"lang": lang, "score": score})
+            lang, score, fit = score_texts(shared.value, texts.tolist())
+            yield pd.DataFrame({"lang": lang, "score": score, "fit": fit})
 
     return predict(text)
 
+
+def least_fits(model: LanguageModel, labelled: DataFrame) -> dict[str, float]:
+    """The least ``fit`` that is usual for texts of each language, from the columns ``text`` and ``lang``."""
+    known = labelled.where("text is not null and lang is not null").select("lang", identify(model, F.col("text")).alias("found"))
+    usual = known.where("found.lang = lang").groupBy("lang").agg(F.percentile_approx("found.fit", UNUSUAL_SHARE).alias("fit"))
+    return {row["lang"]: row["fit"] - FIT_MARGIN for row in usual.collect()}
+

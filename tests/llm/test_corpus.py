@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quoteyard.llm import byte_pairs, decontaminate, jaccard_join, language, quality_net, quality_rules, repeats, sharding, toxicity, warc
 
 WORDS = "amber birch cedar delta ember fjord grove haven inlet jetty knoll larch maple north ocean pearl quartz ridge".split()
@@ -39,6 +40,14 @@ def test_language(spark):
     assert language.score_texts(language.train(spark.createDataFrame([], "text string, lang string")), ["a"])[0] == ["und"]
 
 
+def test_pipeline_drops_texts_of_unknown_languages(spark):
+    known = ["the old tree stands by the river and the road", "der alte Baum steht am Fluss und an der Straße"]
+    rows = [(i, known[i % 2], ["en", "de"][i % 2]) for i in range(40)]
+    rows += [(40, "старое дерево стоит у реки и у дороги", None), (41, "the road by the old river", None), (42, "12 !?", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {*range(40), 41}
+
+
 def test_shards_grow_only_into_the_new_one(spark):
     tree = sharding.even_tree(8)
     rows = sharding.place_documents(table(spark, [prose(i, 3) for i in range(500)] + ODD), tree).collect()
