@@ -21,18 +21,17 @@ from pyspark.sql import functions as F
 from quoteyard import schemas
 
 
-def is_json(payload: Column) -> Column:
-    """The text is one JSON value with nothing after it.
+def variant(payload: Column) -> Column:
+    """The payload as a VARIANT; null when it is not exactly one strict JSON value.
 
-    Spark's parsers stop after the first value, so the text is checked as the
-    first of two elements of a list. Null when it is no JSON at all.
+    Spark's parsers stop after the first value, so the text is parsed as the
+    first of two elements of a list whose second is a hash of the text. Text
+    that closes the list early would have to hold its own hash.
     """
-    return F.json_array_length(F.concat(F.lit("["), payload, F.lit(",0]"))) == 2
-
-
-def variant(payload: Column) -> Column:
-    """The payload as a VARIANT, null when it is not JSON."""
-    return F.when(is_json(payload), F.try_parse_json(payload))
+    mark = F.xxhash64(payload)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), mark.cast("string"), F.lit("]")))
+    alone = F.try_variant_get(wrapped, "$[1]", "bigint") == mark
+    return F.when(alone, F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def node(v: Column, path: str) -> Column:
@@ -92,10 +91,11 @@ def _items_schema(item: str) -> str:
     return f"struct<response: struct<body: struct<items: struct<item: {item}>>>>"
 
 
-def page_items(payload: Column) -> Column:
-    """The page's items as an array of structs with the 15 fields as sent.
+def page_items(payload: Column, v: Column) -> Column:
+    """The page's items as an array of structs with the 15 fields as sent;
+    ``v`` is the payload as a VARIANT.
 
-    A list of objects is read in one parse. Only other pages are parsed as
+    A list of objects is read in one parse. Only other pages look at the
     VARIANT, to tell a single object from the empty and malformed shapes, and
     to keep list elements that are no objects as nulls, even texts that hold
     an object. Null when there is no item or the payload is not JSON.
@@ -105,7 +105,6 @@ def page_items(payload: Column) -> Column:
         return F.from_json(payload, _items_schema(kind_of_item))["response"]["body"]["items"]["item"]
 
     item = schemas.ITEM_STRUCT.simpleString()
-    v = variant(payload)
     shape = item_shape(v)
     elements = F.try_variant_get(node(v, "$.response.body.items.item"), "$", "array<variant>")
     mixed = F.zip_with(
@@ -116,7 +115,7 @@ def page_items(payload: Column) -> Column:
         ),
     )
     others = F.when(shape == "object", F.array(items(item))).when(shape == "list", mixed)
-    return F.when(is_json(payload), F.coalesce(items(f"array<{item}>"), others))
+    return F.when(v.isNotNull(), F.coalesce(items(f"array<{item}>"), others))
 
 
 def header_text(v: Column, field: str) -> Column:

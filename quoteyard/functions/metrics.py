@@ -30,6 +30,21 @@ def intraday_rate(open_price: Column, close_price: Column) -> Column:
     return F.when(moved < size * F.lit(10**10), rate)
 
 
+def change_rate(previous: Column, current: Column) -> Column:
+    """(current - previous) * 100 / previous in percent as decimal(38,6), rounded
+    half away from zero; null when previous is null or 0.
+
+    What is divided is first made a multiple of the divisor, so that the
+    quotient is whole and nothing is rounded twice.
+    """
+    before = previous.cast("decimal(19,0)")
+    size, moved = F.abs(before), F.abs(current.cast("decimal(19,0)") - before)
+    halves, divisor = (moved * F.lit(200_000_000) + size).cast("decimal(30,0)"), (size * F.lit(2)).cast("decimal(20,0)")
+    millionths = ((halves - halves % divisor) / divisor).cast("decimal(30,0)")
+    sign = F.when((current < previous) != (previous < 0), F.lit(-1)).otherwise(F.lit(1))
+    return F.when(previous != 0, (millionths * sign * F.lit(Decimal("0.000001"))).cast("decimal(38,6)"))
+
+
 def movement_direction(open_price: Column, close_price: Column) -> Column:
     """'UP', 'DOWN' or 'FLAT' from the prices (never from the rounded rate)."""
     return (

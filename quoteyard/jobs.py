@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteyard.operators import audits, item_checks, items, mart, raw, raw_checks, reports, triage
+from quoteyard.operators import audits, history, item_checks, items, mart, raw, raw_checks, reports, triage
 from quoteyard.operators.item_checks import TransformStage
 from quoteyard.operators.raw import distinct_pages
 from quoteyard.plans import backfill as bf, daily, dates, ingest, publish
@@ -117,6 +117,16 @@ def lineage_trace(spark: SparkSession, root: str) -> DataFrame:
     return reports.lineage_trace(t.stock_prices(), t.quote_pages(), t.published_rankings())
 
 
+def instrument_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each instrument had which short code, name and market."""
+    return history.instrument_history(Tables(spark, root).stock_prices())
+
+
+def period_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly and monthly price bars per instrument."""
+    return history.period_bars(Tables(spark, root).stock_prices())
+
+
 # ---- Audits of the stored tables ---------------------------------------------
 
 
@@ -294,7 +304,7 @@ def skip_empty_source(spark: SparkSession, root: str) -> DataFrame:
 def staging_load(spark: SparkSession, root: str) -> DataFrame:
     """Append valid runs' typed rows to Staging; returns rows loaded per run."""
     t = Tables(spark, root)
-    stage = TransformStage(t.quote_pages(), materialize=None)
+    stage = TransformStage(t.quote_pages())
     loaded, _ = publish.staging_load(new_output_dir(spark, "staging-load"), t.stock_prices(), stage)
     return loaded
 
@@ -302,7 +312,7 @@ def staging_load(spark: SparkSession, root: str) -> DataFrame:
 def staging_load_check(spark: SparkSession, root: str) -> DataFrame:
 
     t = Tables(spark, root)
-    return publish.staging_load_check(t.stock_prices(), TransformStage(t.quote_pages(), materialize=None))
+    return publish.staging_load_check(t.stock_prices(), TransformStage(t.quote_pages()))
 
 
 def snapshot_delete(spark: SparkSession, root: str) -> DataFrame:
@@ -316,9 +326,8 @@ def snapshot_delete(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_replace(spark: SparkSession, root: str) -> DataFrame:
     """Staging with every collected date replaced by its latest valid run."""
     t = Tables(spark, root)
-    qp = t.quote_pages()
-    stage = TransformStage(qp)
-    replaced = publish.snapshot_replace(new_output_dir(spark, "replace"), t.stock_prices(), qp, stage)
+    stage = TransformStage(t.quote_pages())
+    replaced = publish.snapshot_replace(new_output_dir(spark, "replace"), t.stock_prices(), stage)
     stage.release()
     return replaced
 
@@ -346,9 +355,16 @@ def resolve_run_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def recollect_dates(spark: SparkSession, root: str) -> DataFrame:
 
-    qp = Tables(spark, root).quote_pages()
-    outcomes = publish.run_outcomes(qp, TransformStage(qp, materialize=None))
-    return dates.recollect_dates(outcomes, qp)
+    stage = TransformStage(Tables(spark, root).quote_pages())
+    return dates.recollect_dates(publish.run_outcomes(stage), stage.pages)
+
+
+def backfill_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Date ranges to collect again, publish or inspect."""
+    t = Tables(spark, root)
+    stage = TransformStage(t.quote_pages())
+    outcomes = publish.run_outcomes(stage)
+    return dates.backfill_ranges(stage.pages, outcomes, t.stock_prices(), t.published_rankings())
 
 
 def backfill(spark: SparkSession, root: str) -> DataFrame:
@@ -426,5 +442,7 @@ def daily_run(spark: SparkSession, root: str) -> DataFrame:
 def load_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Per date collected more than once: instruments added, removed or
     corrected by its latest valid run against the valid run before it."""
-    qp = Tables(spark, root).quote_pages()
-    return audits.load_corrections(publish.collected_loads(qp, TransformStage(qp, materialize=None)))
+    stage = TransformStage(Tables(spark, root).quote_pages())
+    loads = publish.collected_loads(stage)
+    stage.release()
+    return audits.load_corrections(loads)

@@ -20,7 +20,7 @@ from quoteyard import schemas
 from quoteyard.functions.rows import expand
 from quoteyard.functions.text import ISIN_PATTERN, SHORT_CODE_PATTERN
 from quoteyard.operators.raw import RUN, run_first_pages, success_pages
-from quoteyard.operators.ranking import DEFAULT_MAX_WINDOW_ROWS, bounded_dense_ranks, choose_plan
+from quoteyard.operators.ranking import DEFAULT_MAX_WINDOW_ROWS, largest_group_rows
 from quoteyard.functions import metrics
 
 KEY = schemas.STAGING_KEY
@@ -299,18 +299,39 @@ def mart_metric_checks(mart: DataFrame, staging: DataFrame) -> DataFrame:
 
 def _rank_by_steps(df: DataFrame, groups: list[str], key: Column, name: str) -> DataFrame:
     """Add the rank of ``key`` as the number of times the value changes down the
-    sorted group; a check of ranks must not rest on the function that built them."""
+    sorted group; a check of ranks must not rest on the function that built them.
+
+    Tied rows have no order among them, so the steps are summed over a range of
+    values: the one row that marks a new value counts for all rows tied with it.
+    """
     down = Window.partitionBy(*groups).orderBy(key.desc_nulls_last())
     stepped = df.withColumn("_step", (~key.eqNullSafe(F.lag(key).over(down))).cast("bigint"))
-    rank = F.sum("_step").over(down.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rank = F.sum("_step").over(down.rangeBetween(Window.unboundedPreceding, Window.currentRow))
     return stepped.withColumn(name, F.when(key.isNotNull(), rank)).drop("_step")
 
 
-def mart_rank_checks(mart: DataFrame, plan: str = "auto", max_window_rows: int = DEFAULT_MAX_WINDOW_ROWS) -> DataFrame:
+def _rank_by_blocks(df: DataFrame, groups: list[str], key: Column, name: str, blocks: int) -> DataFrame:
+    """The same ranks for groups too large for one task: the distinct values of a
+    group are cut at approximate quantiles into ``blocks``, counted, and numbered
+    inside each block. The cuts decide only how the work is spread."""
+    keyed = df.withColumn("_key", key)
+    values = keyed.where(F.col("_key").isNotNull()).select(*groups, "_key").distinct()
+    cuts = values.groupBy(*groups).agg(F.percentile_approx("_key", [i / blocks for i in range(1, blocks)] or [0.5]).alias("_cuts"))
+    placed = values.join(cuts, groups).withColumn("_block", F.size(F.filter("_cuts", lambda cut: cut >= F.col("_key")))).drop("_cuts")
+    sizes = placed.groupBy(*groups, "_block").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.partitionBy(*groups).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select(*groups, "_block", F.coalesce(before, F.lit(0)).alias("_start"))
+    number = F.row_number().over(Window.partitionBy(*groups, "_block").orderBy(F.col("_key").desc()))
+    ranks = placed.join(starts, [*groups, "_block"]).select(*groups, "_key", (F.col("_start") + number).alias(name))
+    return keyed.join(ranks, [*groups, "_key"], "left").drop("_key")
+
+
+def mart_rank_checks(mart: DataFrame, max_window_rows: int = DEFAULT_MAX_WINDOW_ROWS) -> DataFrame:
     """Stored ranks that differ (null-safely) from ranks recomputed from the
-    Mart's own stored direction, rate, volume and value."""
-    if plan == "auto":
-        plan = choose_plan(mart.select("base_date"), ["base_date"], plan, max_window_rows)
+    Mart's own stored direction, rate, volume and value.
+
+    Dates of more than ``max_window_rows`` rows are ranked in blocks.
+    """
     base = mart.select(
         *KEY,
         "movement_direction",
@@ -322,18 +343,20 @@ def mart_rank_checks(mart: DataFrame, plan: str = "auto", max_window_rows: int =
         "trading_value_rank",
     )
     eligible = F.col("movement_direction").isin("UP", "DOWN") & F.col("intraday_change_rate").isNotNull()
-    mkey = F.when(eligible, metrics.rate_micros(F.abs(F.col("intraday_change_rate"))))
+    # The ranks within a whole date come first: windows of finer groups then reuse their shuffle.
     ranks = [
-        (["base_date", "movement_direction"], mkey, "exp_movement"),
         (["base_date"], F.col("trading_volume"), "exp_volume"),
         (["base_date"], F.col("trading_value"), "exp_value"),
+        (
+            ["base_date", "movement_direction"],
+            F.when(eligible, metrics.rate_micros(F.abs(F.col("intraday_change_rate")))),
+            "exp_movement",
+        ),
     ]
-    if plan == "bounded":
-        out = bounded_dense_ranks(base, ranks)
-    else:
-        out = base
-        for groups, key, name in ranks:
-            out = _rank_by_steps(out, groups, key, name)
+    blocks = -(-largest_group_rows(base, ["base_date"]) // max_window_rows)
+    out = base
+    for groups, key, name in ranks:
+        out = _rank_by_steps(out, groups, key, name) if blocks <= 1 else _rank_by_blocks(out, groups, key, name, 2 * blocks)
     checks = F.array(
         F.struct(F.lit("movement_rank").alias("rank_column"), F.col("movement_rank").alias("stored"), F.col("exp_movement").alias("expected")),
         F.struct(F.lit("trading_volume_rank").alias("rank_column"), F.col("trading_volume_rank").alias("stored"), F.col("exp_volume").alias("expected")),

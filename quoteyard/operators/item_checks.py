@@ -6,15 +6,19 @@ requested_base_date, and report one row per violation.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteyard import schemas
 from quoteyard.functions.rows import expand
 from quoteyard.functions.text import ISIN_PATTERN, SHORT_CODE_PATTERN, is_blank
-from quoteyard.operators.items import cast_checks, cast_failures, explode_items, typed_columns, typed_prices
-from quoteyard.operators.raw import RUN, run_first_pages, success_pages
-from quoteyard.operators.raw_checks import item_count_check
+from quoteyard.operators.items import cast_checks, typed_columns
+from quoteyard.operators.raw import RUN, distinct_pages, run_first_pages, success_pages
+from quoteyard.operators.raw_checks import with_page_rules
+from quoteyard.session import job_timestamp
 
 ITEM_ID = ["source_response_id", "item_pos"]
 
@@ -106,125 +110,116 @@ def batch_date_check(quote_pages: DataFrame, typed: DataFrame) -> DataFrame:
 
 
 ROW_FLAGS = ["f_cast", "f_required", "f_range", "f_code"]
+PAGE_FACTS = ["page_no", "result_code", "response_total_count", "returned_item_count", "collected_at", "broken_rules"]
+
 
+def flagged_items(pages: DataFrame) -> DataFrame:
+    """Typed items of the given pages with one flag per row-level gate, next to
+    the facts of their page; a page without items keeps one row without them.
 
-def item_flags(items: DataFrame) -> DataFrame:
-    """Run, typed date and ISIN of each flattened item plus one boolean per
-    row-level gate: cast failure, missing required field, value range and
-    code format. One projection; nothing is shuffled."""
-    typed = items.select(*RUN, "source_response_id", *typed_columns(), cast_checks().alias("__casts"))
+    ``pages`` have their ``items`` parsed. One projection; nothing is shuffled.
+    """
+    listed = F.when(F.col("result_code") == "00", F.col("items"))
+    own = ["source_response_id", *RUN, *PAGE_FACTS]
+    spread = pages.withColumnRenamed("response_id", "source_response_id").select(*own, F.posexplode_outer(listed).alias("item_pos", "item"))
+    fields = spread.select(*own, "item_pos", *[F.col(f"item.{field}").alias(field) for field, _ in schemas.ITEM_FIELDS])
+    typed = fields.select(*own, "item_pos", *typed_columns(), cast_checks().alias("_casts"))
     missing = F.lit(False)
     for column in schemas.REQUIRED_COLUMNS:
         c = F.col(column)
         missing = missing | (is_blank(c) if column in schemas.TEXT_COLUMNS else c.isNull())
-    ranges = F.lit(False)
+    ranges = F.coalesce(F.col("high_price") < F.col("low_price"), F.lit(False))
     for c in schemas.MEASURE_COLUMNS:
         ranges = ranges | F.coalesce(F.col(c) < 0, F.lit(False))
-    ranges = ranges | F.coalesce(F.col("high_price") < F.col("low_price"), F.lit(False))
-    sc, isin = F.col("short_code"), F.col("isin_code")
-    codes = (~is_blank(sc) & ~F.coalesce(sc.rlike(SHORT_CODE_PATTERN), F.lit(False))) | (
-        ~is_blank(isin) & ~F.coalesce(isin.rlike(ISIN_PATTERN), F.lit(False))
-    )
-    return typed.select(
-        *RUN,
-        "base_date",
-        "isin_code",
-        F.exists("__casts", lambda x: x["bad"]).alias("f_cast"),
-        missing.alias("f_required"),
-        ranges.alias("f_range"),
-        codes.alias("f_code"),
-    )
+    codes = F.lit(False)
+    for column, pattern in (("short_code", SHORT_CODE_PATTERN), ("isin_code", ISIN_PATTERN)):
+        codes = codes | (~is_blank(F.col(column)) & ~F.col(column).rlike(pattern))
+    flags = {
+        "f_cast": F.exists("_casts", lambda x: x["bad"]),
+        "f_required": F.col("item_pos").isNotNull() & missing,
+        "f_range": ranges,
+        "f_code": codes,
+    }
+    return typed.withColumns(flags).drop("_casts")
 
 
 class TransformStage:
-    """Flatten, type and gate every run of Raw, reading Raw once.
+    """Flatten, type and gate every run of Raw, reading and parsing Raw once.
 
-    ``items`` and ``typed`` are materialised once (``persist`` by default, or
-    a reliable ``checkpoint`` for long pipelines) and shared by all gates.
+    ``rows`` are the flagged items of all pages. With ``keep`` they are stored
+    on the executors, so that the gates, the runs' verdicts and the publish of
+    valid runs all use the same typed rows; ``release`` frees them.
     """
 
-    def __init__(self, quote_pages: DataFrame, processed_at=None, materialize: str | None = "persist"):
-        self.quote_pages = quote_pages
-        items = explode_items(quote_pages)
-        typed = typed_prices(items, processed_at)
-        if materialize == "checkpoint":
-            items = items.checkpoint()
-            typed = typed_prices(items, processed_at).checkpoint()
-        elif materialize == "persist":
-            items = items.persist()
-            typed = typed_prices(items, processed_at).persist()
-        self.items = items
-        self.typed = typed
-
-    def checks(self) -> dict[str, DataFrame]:
-        """Each gate's violation rows, in report order."""
-        it = self.items
-        return {
-            "cast_failures": cast_failures(it),
-            "item_count_check": item_count_check(self.quote_pages, it),
-            "required_fields": required_fields(self.typed),
-            "duplicate_keys": duplicate_keys(self.typed),
-            "value_ranges": value_ranges(self.typed),
-            "batch_date_check": batch_date_check(self.quote_pages, self.typed),
-            "code_formats": code_formats(self.typed),
-        }
+    def __init__(self, quote_pages: DataFrame, processed_at=None, keep: bool = True):
+        rows = flagged_items(with_page_rules(distinct_pages(quote_pages), "broken_rules", items=True))
+        self.rows = rows.persist(StorageLevel.MEMORY_AND_DISK) if keep else rows
+        self.processed_at = processed_at or job_timestamp()
+
+    @property
+    def pages(self) -> DataFrame:
+        """Every distinct page with the Raw rules that it breaks, without its items."""
+        first = self.rows.where(F.coalesce(F.col("item_pos"), F.lit(0)) == 0)
+        return first.select(F.col("source_response_id").alias("response_id"), *RUN, *PAGE_FACTS)
+
+    @property
+    def typed(self) -> DataFrame:
+        """The typed items as Staging rows, with their run."""
+        items = self.rows.where(F.col("item_pos").isNotNull())
+        loaded = items.withColumn("processed_at", F.lit(self.processed_at).cast("timestamp"))
+        return loaded.select(*[f.name for f in schemas.STAGING.fields], *RUN)
 
     def runs(self) -> DataFrame:
         """Per run: status ('invalid', 'empty', 'valid'), first failing check,
         its class, the declared total and the number of items.
 
-        Every item carries one boolean per row-level gate; items are grouped
-        per (run, date, ISIN) and then per run, so duplicate keys, date
-        mixes, counts and all row gates come out of two small aggregations
-        instead of one query per gate.
+        Items are grouped per (run, date, ISIN) and then per run, so duplicate
+        keys, date mixes, counts and all row gates come out of two hash
+        aggregations. The page that declares the total is the one of lowest
+        number, then id, both packed into one number.
         """
-        qp = self.quote_pages
-        runs = qp.select(*RUN).distinct()
-        first = run_first_pages(success_pages(qp)).select(*RUN, "first_page_no", "declared_total")
-        flags = item_flags(self.items)
-        per_key = flags.groupBy(*RUN, "base_date", "isin_code").agg(
-            F.count(F.lit(1)).alias("n"),
+        place = F.col("page_no").cast("decimal(10,0)") * F.lit(Decimal(10**20)) + F.col("source_response_id").cast("decimal(19,0)")
+        rows = self.rows.withColumn("_place", F.when(F.col("result_code") == "00", place))
+        per_key = rows.groupBy(*RUN, "base_date", "isin_code").agg(
+            F.count("item_pos").alias("n"),
+            F.min_by("response_total_count", "_place").alias("declared_total"),
+            F.min("_place").alias("_place"),
             *[F.max(c).alias(c) for c in ROW_FLAGS],
         )
         keyed = F.col("base_date").isNotNull() & ~is_blank(F.col("isin_code"))
         per_run = per_key.groupBy(*RUN).agg(
             F.sum("n").alias("item_count"),
+            F.min_by("declared_total", "_place").alias("declared_total"),
+            F.min("_place").alias("_place"),
             F.max(keyed & (F.col("n") > 1)).alias("f_duplicate"),
             F.min("base_date").alias("d_min"),
             F.max("base_date").alias("d_max"),
             *[F.max(c).alias(c) for c in ROW_FLAGS],
         )
-        j = runs.join(first, RUN, "left").join(per_run, RUN, "left")
-        n = F.coalesce(F.col("item_count"), F.lit(0)).cast("bigint")
+        n = F.col("item_count")
         raw_items = F.coalesce(F.col("declared_total"), F.lit(0)).cast("bigint")
-        no_pages = F.col("first_page_no").isNull()
+        no_pages = F.col("_place").isNull()
         count_bad = ~no_pages & F.coalesce(F.col("declared_total").cast("bigint") != n, F.lit(True))
-        declared = F.coalesce(F.col("declared_total") > 0, F.lit(False))
-        date_bad = declared & (
-            (n == 0)
-            | (F.col("d_min") != F.col("d_max"))
-            | ((F.col("d_min") == F.col("d_max")) & (F.col("d_min") != F.col("requested_base_date")))
+        date_bad = (raw_items > 0) & (
+            (n == 0) | (F.col("d_min") != F.col("d_max")) | (F.col("d_min") != F.col("requested_base_date"))
         )
         checks = [
-            ("cast_failures", F.coalesce(F.col("f_cast"), F.lit(False)), F.lit("DQ")),
+            ("cast_failures", F.col("f_cast"), F.lit("DQ")),
             ("item_count_check", no_pages | count_bad, F.when(no_pages, F.lit("DQ")).otherwise(F.lit("PG"))),
-            ("required_fields", F.coalesce(F.col("f_required"), F.lit(False)), F.lit("DQ")),
-            ("duplicate_keys", F.coalesce(F.col("f_duplicate"), F.lit(False)), F.lit("PG")),
-            ("value_ranges", F.coalesce(F.col("f_range"), F.lit(False)), F.lit("DQ")),
-            ("batch_date_check", F.coalesce(date_bad, F.lit(False)), F.lit("DQ")),
-            ("code_formats", F.coalesce(F.col("f_code"), F.lit(False)), F.lit("DQ")),
+            ("required_fields", F.col("f_required"), F.lit("DQ")),
+            ("duplicate_keys", F.col("f_duplicate"), F.lit("PG")),
+            ("value_ranges", F.col("f_range"), F.lit("DQ")),
+            ("batch_date_check", date_bad, F.lit("DQ")),
+            ("code_formats", F.col("f_code"), F.lit("DQ")),
         ]
-        first_check = F.lit(None).cast("string")
-        first_class = F.lit(None).cast("string")
-        for name, hit, cls in reversed(checks):
-            first_check = F.when(hit, F.lit(name)).otherwise(first_check)
-            first_class = F.when(hit, cls).otherwise(first_class)
+        first_check = F.coalesce(*[F.when(hit, F.lit(name)) for name, hit, _ in checks])
+        first_class = F.coalesce(*[F.when(hit, cls) for _, hit, cls in checks])
         status = (
             F.when(first_check.isNotNull(), F.lit("invalid"))
             .when(raw_items == 0, F.lit("empty"))
             .otherwise(F.lit("valid"))
         )
-        return j.select(
+        return per_run.select(
             "run_id",
             F.col("requested_base_date").alias("base_date"),
             status.alias("status"),
@@ -235,12 +230,10 @@ class TransformStage:
         )
 
     def release(self) -> None:
-        if self.items.is_cached:
-            self.items.unpersist()
-        if self.typed.is_cached:
-            self.typed.unpersist()
+        if self.rows.is_cached:
+            self.rows.unpersist()
 
 
-def transform_runs(quote_pages: DataFrame, processed_at=None) -> DataFrame:
+def transform_runs(quote_pages: DataFrame) -> DataFrame:
     """The transform stage's verdict for every run of Raw."""
-    return TransformStage(quote_pages, processed_at, materialize=None).runs()
+    return TransformStage(quote_pages, keep=False).runs()

@@ -28,14 +28,11 @@ def explode_items(quote_pages: DataFrame) -> DataFrame:
     A list gives its elements in order, an object one item (position 0);
     absent, null, '', {} or [] give none, as does any other shape.
     """
-    pages = success_pages(quote_pages).select("response_id", "run_id", "requested_base_date", "page_no", "payload")
-    with_items = pages.select(
-        F.col("response_id").alias("source_response_id"),
-        "run_id",
-        "requested_base_date",
-        "page_no",
-        pj.page_items(F.col("payload")).alias("items"),
+    pages = success_pages(quote_pages).select(
+        F.col("response_id").alias("source_response_id"), "run_id", "requested_base_date", "page_no", "payload"
     )
+    parsed = pages.withColumn("_v", pj.variant(F.col("payload")))
+    with_items = parsed.select(*PAGE_COLUMNS, pj.page_items(F.col("payload"), F.col("_v")).alias("items"))
     exploded = with_items.select(*PAGE_COLUMNS, F.posexplode("items").alias("item_pos", "item"))
     return exploded.select(*PAGE_COLUMNS, "item_pos", *[F.col(f"item.{f}").alias(f) for f in ITEM_FIELD_NAMES])
 

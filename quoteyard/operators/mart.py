@@ -28,19 +28,27 @@ def latest_loads(stock_prices: DataFrame) -> DataFrame:
     )
 
 
-def current_snapshot(stock_prices: DataFrame, latest: DataFrame | None = None, cluster_by_date: bool = False) -> DataFrame:
+def current_snapshot(
+    stock_prices: DataFrame,
+    latest: DataFrame | None = None,
+    cluster_by_date: bool = False,
+    columns: list[str] | None = None,
+) -> DataFrame:
     """Rows of each date's latest load (greatest processed_at), exact repeats once.
 
-    The per-date latest load time is broadcast into a semi-join, so the big
-    table is filtered without a shuffle. Exact repeats are then removed with
-    a hash aggregate; with ``cluster_by_date`` the rows are first clustered by
-    date, so a following per-date window needs no further shuffle.
+    With ``columns`` only these and the key are read. The per-date latest load
+    time is broadcast into a semi-join, so the big table is filtered without a
+    shuffle. Rows of one key and load are copies of each other, so repeats are
+    removed with a hash aggregate over the columns that are left; with
+    ``cluster_by_date`` the rows are first clustered by date, so a following
+    per-date window needs no further shuffle.
     """
     latest = latest if latest is not None else latest_loads(stock_prices)
+    wanted = STAGING_COLUMNS if columns is None else [*schemas.STAGING_KEY, *columns]
     cur = stock_prices.join(F.broadcast(latest.select("base_date", "processed_at")), ["base_date", "processed_at"], "left_semi")
     if cluster_by_date:
         cur = cur.repartition("base_date")
-    return cur.distinct().select(*STAGING_COLUMNS)
+    return cur.select(*wanted).distinct()
 
 
 def with_metrics(quotes: DataFrame) -> DataFrame:
@@ -87,6 +95,10 @@ def with_ranks(
     return out
 
 
+# Staging columns that the Mart is built from, next to the key.
+SOURCE_COLUMNS = ["short_code", "item_name", "market_category", "open_price", "close_price", "trading_volume", "trading_value"]
+
+
 def build_rankings(
     quotes: DataFrame,
     calculated_at: dt.datetime | None = None,
@@ -95,17 +107,7 @@ def build_rankings(
 ) -> DataFrame:
     """Mart rows for the given (already current) Staging quotes."""
     ts = calculated_at or job_timestamp()
-    base = quotes.select(
-        "base_date",
-        "isin_code",
-        "short_code",
-        "item_name",
-        "market_category",
-        "open_price",
-        "close_price",
-        "trading_volume",
-        "trading_value",
-    )
+    base = quotes.select(*schemas.STAGING_KEY, *SOURCE_COLUMNS)
     ranked = with_ranks(with_metrics(base), plan=plan, size_probe=size_probe)
     return ranked.withColumn("calculated_at", F.lit(ts).cast("timestamp")).select(*MART_COLUMNS)
 
@@ -127,12 +129,12 @@ def daily_rankings(stock_prices: DataFrame, calculated_at: dt.datetime | None =
     latest = latest_loads(stock_prices).persist()
     if plan == "auto":
         plan = plan_for(latest)
-    cur = current_snapshot(stock_prices, latest, cluster_by_date=(plan == "window"))
+    cur = current_snapshot(stock_prices, latest, cluster_by_date=(plan == "window"), columns=SOURCE_COLUMNS)
     return build_rankings(cur, calculated_at, plan=plan)
 
 
 def intraday_change(stock_prices: DataFrame) -> DataFrame:
-    cur = current_snapshot(stock_prices)
+    cur = current_snapshot(stock_prices, columns=["open_price", "close_price"])
     return cur.select(
         "base_date",
         "isin_code",
@@ -143,7 +145,7 @@ def intraday_change(stock_prices: DataFrame) -> DataFrame:
 
 
 def intraday_rate(stock_prices: DataFrame) -> DataFrame:
-    cur = current_snapshot(stock_prices)
+    cur = current_snapshot(stock_prices, columns=["open_price", "close_price"])
     return cur.select(
         "base_date",
         "isin_code",
@@ -154,7 +156,7 @@ def intraday_rate(stock_prices: DataFrame) -> DataFrame:
 
 
 def movement_direction(stock_prices: DataFrame) -> DataFrame:
-    cur = current_snapshot(stock_prices)
+    cur = current_snapshot(stock_prices, columns=["open_price", "close_price"])
     return cur.select(
         "base_date",
         "isin_code",
@@ -162,28 +164,28 @@ def movement_direction(stock_prices: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_input(stock_prices: DataFrame, plan: str) -> tuple[DataFrame, str]:
+def _ranked_input(stock_prices: DataFrame, plan: str, columns: list[str]) -> tuple[DataFrame, str]:
     latest = latest_loads(stock_prices).persist()
     if plan == "auto":
         plan = plan_for(latest)
-    return current_snapshot(stock_prices, latest, cluster_by_date=(plan == "window")), plan
+    return current_snapshot(stock_prices, latest, cluster_by_date=(plan == "window"), columns=columns), plan
 
 
 def movement_rank(stock_prices: DataFrame, plan: str = "auto") -> DataFrame:
-    cur, plan = _ranked_input(stock_prices, plan)
+    cur, plan = _ranked_input(stock_prices, plan, ["open_price", "close_price"])
     cur = with_metrics(cur)
     ranked = dense_rank_desc(cur, ["base_date", "movement_direction"], movement_key(cur), "movement_rank", plan)
     return ranked.select("base_date", "isin_code", "movement_direction", "intraday_change_rate", "movement_rank")
 
 
 def volume_rank(stock_prices: DataFrame, plan: str = "auto") -> DataFrame:
-    cur, plan = _ranked_input(stock_prices, plan)
+    cur, plan = _ranked_input(stock_prices, plan, ["trading_volume"])
     ranked = dense_rank_desc(cur, ["base_date"], F.col("trading_volume"), "trading_volume_rank", plan)
     return ranked.select("base_date", "isin_code", "trading_volume", "trading_volume_rank")
 
 
 def value_rank(stock_prices: DataFrame, plan: str = "auto") -> DataFrame:
-    cur, plan = _ranked_input(stock_prices, plan)
+    cur, plan = _ranked_input(stock_prices, plan, ["trading_value"])
     ranked = dense_rank_desc(cur, ["base_date"], F.col("trading_value"), "trading_value_rank", plan)
     return ranked.select("base_date", "isin_code", "trading_value", "trading_value_rank")
 

@@ -7,10 +7,11 @@ response_id are copies, as the table guarantees).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteyard import schemas
+from quoteyard.functions.rows import expand_range
 
 RUN = schemas.RUN_KEY
 RAW_COLUMNS = [f.name for f in schemas.RAW.fields]
@@ -38,7 +39,9 @@ def raw_scan(
     """Successful pages with counts and payload, in page order within each run.
 
     Optional ``dates`` / ``run_ids`` filters are applied before anything else,
-    so they reach the Parquet scan as pushed filters.
+    so they reach the Parquet scan as pushed filters. Each run lies in one
+    partition and is sorted there; one shuffle serves both the order and the
+    removal of repeated pages.
     """
     pages = quote_pages
     if dates is not None:
@@ -54,7 +57,9 @@ def raw_scan(
         "returned_item_count",
         "payload",
     ]
-    return success_pages(pages).select(*cols).orderBy("run_id", "requested_base_date", "page_no", "response_id")
+    own = pages.where(F.col("result_code") == "00").select(*cols).repartition(*RUN)
+    order = [*RUN, "page_no", "response_id"]
+    return own.dropDuplicates(order).select(*cols).sortWithinPartitions(*order)
 
 
 def run_first_pages(pages: DataFrame) -> DataFrame:
@@ -96,29 +101,25 @@ def page_plan(quote_pages: DataFrame) -> DataFrame:
         .where((F.col("size") > 0) & (F.col("total") >= 0))
     )
     n = F.greatest(F.lit(1), F.ceil(F.col("total") / F.col("size")).cast("int"))
-    return sizing.select(
-        "run_id",
-        F.col("requested_base_date").alias("base_date"),
-        F.explode(F.sequence(F.lit(1), n)).alias("page_no"),
-        n.cast("bigint").alias("planned_pages"),
-    )
+    plans = sizing.select("run_id", F.col("requested_base_date").alias("base_date"), n.cast("bigint").alias("planned_pages"))
+    planned = expand_range(plans, F.lit(1), F.col("planned_pages"), "page_no")
+    return planned.select("run_id", "base_date", "page_no", "planned_pages")
 
 
 def page_gaps(quote_pages: DataFrame) -> DataFrame:
     """Missing (count 0) and repeated (count >= 2) page numbers of each run,
-    plus any page number of 0 or less that occurs."""
+    plus any page number of 0 or less that occurs.
+
+    Missing numbers lie between neighbouring numbers of the run, so only the
+    gaps are expanded, not the whole run."""
     counts = success_pages(quote_pages).groupBy(*RUN, "page_no").agg(F.count(F.lit(1)).alias("page_count"))
-    highest = counts.groupBy(*RUN).agg(F.max("page_no").alias("max_page"))
-    expected = highest.where(F.col("max_page") >= 1).select(
-        *RUN, F.explode(F.sequence(F.lit(1), F.col("max_page"))).alias("page_no")
-    )
-    joined = expected.join(counts, [*RUN, "page_no"], "full_outer").select(
-        "run_id",
-        F.col("requested_base_date").alias("base_date"),
-        "page_no",
-        F.coalesce(F.col("page_count"), F.lit(0)).cast("bigint").alias("page_count"),
-    )
-    return joined.where((F.col("page_count") != 1) | (F.col("page_no") <= 0))
+    before = F.lag("page_no").over(Window.partitionBy(*RUN).orderBy("page_no"))
+    spaced = counts.withColumn("_before", F.greatest(F.coalesce(before, F.lit(0)), F.lit(0)))
+    own = ["run_id", F.col("requested_base_date").alias("base_date"), "page_no"]
+    present = spaced.where((F.col("page_count") != 1) | (F.col("page_no") <= 0)).select(*own, "page_count")
+    holes = spaced.where(F.col("page_no") > F.col("_before") + 1).select(*RUN, "_before", F.col("page_no").alias("_next"))
+    missing = expand_range(holes, F.col("_before") + 1, F.col("_next") - 1, "page_no")
+    return present.unionByName(missing.select(*own, F.lit(0).cast("bigint").alias("page_count")))
 
 
 def first_arrivals(pages: DataFrame) -> DataFrame:

@@ -110,8 +110,9 @@ def raw_batch_checks(quote_pages: DataFrame) -> DataFrame:
     return batch_checks(runs, success_pages(quote_pages))
 
 
-def with_page_rules(pages: DataFrame, out: str = "rules") -> DataFrame:
-    """Add ``out``: the array of per-page rules each page breaks.
+def with_page_rules(pages: DataFrame, out: str = "rules", items: bool = False) -> DataFrame:
+    """Add ``out``: the array of per-page rules each page breaks; with ``items``
+    also the page's items as an array.
 
     The payload is parsed once into a VARIANT column, the nodes the rules
     need are extracted once into columns, and the rules are evaluated on
@@ -120,6 +121,9 @@ def with_page_rules(pages: DataFrame, out: str = "rules") -> DataFrame:
     base = pages.columns
     parsed = pages.withColumn("__v", pj.variant(F.col("payload")))
     v = F.col("__v")
+    if items:
+        base = [*base, "items"]
+        parsed = parsed.withColumn("items", pj.page_items(F.col("payload"), v))
     nodes = parsed.select(
         *base,
         (pj.kind(v) == "OBJECT").alias("__is_object"),
@@ -155,21 +159,21 @@ def with_page_rules(pages: DataFrame, out: str = "rules") -> DataFrame:
 
 
 def run_verdicts(runs: DataFrame, pages: DataFrame) -> DataFrame:
-    """Verdict of each run from its pages in two small aggregations.
+    """Verdict of each run from its pages, whose column ``broken_rules`` lists
+    the page rules they break, in two small aggregations.
 
     Pages are first grouped per (run, page_no), then per run; every rule is
     a boolean or a count in fixed-size aggregation state, so a run with many
     pages (a hot date) never gathers its pages in one place. Equivalent to
     ``quality_report(runs, page_checks(pages), batch_checks(runs, pages))``.
     """
-    flagged = with_page_rules(pages, "r").select(*RUN, "page_no", "response_total_count", "returned_item_count", "r")
-    per_page = flagged.groupBy(*RUN, "page_no").agg(
+    per_page = pages.groupBy(*RUN, "page_no").agg(
         F.count(F.lit(1)).alias("c"),
         F.min("response_total_count").alias("tmin"),
         F.max("response_total_count").alias("tmax"),
         F.sum("returned_item_count").alias("ret"),
-        F.sum(F.size("r")).alias("viol"),
-        *[F.max(F.array_contains("r", r)).alias(f"p_{r}") for r in PAGE_RULES],
+        F.sum(F.size("broken_rules")).alias("viol"),
+        *[F.max(F.array_contains("broken_rules", r)).alias(f"p_{r}") for r in PAGE_RULES],
     )
     per_run = per_page.groupBy(*RUN).agg(
         F.sum("c").alias("n"),
@@ -225,7 +229,7 @@ def run_verdicts(runs: DataFrame, pages: DataFrame) -> DataFrame:
 def raw_quality_report(quote_pages: DataFrame) -> DataFrame:
     """Verdict of every run of Raw from all Raw gates."""
     runs = quote_pages.select(*RUN).distinct()
-    return run_verdicts(runs, success_pages(quote_pages)).drop("failed_check")
+    return run_verdicts(runs, with_page_rules(success_pages(quote_pages), "broken_rules")).drop("failed_check")
 
 
 def item_count_check(quote_pages: DataFrame, items: DataFrame) -> DataFrame:

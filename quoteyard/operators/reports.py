@@ -81,6 +81,9 @@ def daily_top_report(mart: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
     )
 
 
+_COUNTED = ["open_price", "close_price", "trading_volume", "trading_value"]
+
+
 def _movement_counts():
     c, o = F.col("close_price"), F.col("open_price")
     return [
@@ -95,17 +98,18 @@ def _movement_counts():
 
 def market_overview(stock_prices: DataFrame) -> DataFrame:
     """Per date and market: up, down and flat counts and traded totals."""
-    return current_snapshot(stock_prices).groupBy("base_date", "market_category").agg(*_movement_counts())
+    return current_snapshot(stock_prices, columns=["market_category", *_COUNTED]).groupBy("base_date", "market_category").agg(*_movement_counts())
 
 
 def recent_trend(stock_prices: DataFrame, n: int = DEFAULT_TREND_DATES) -> DataFrame:
     """Whole-market daily totals over the last n trading dates.
 
-    The per-date totals are aggregated first (one row per date), and only
-    that small table is ordered and cut to n dates.
+    The dates are found first, from one column of the table; the earliest of
+    them is then a filter on the scan, so older dates are neither read nor summed.
     """
-    daily = current_snapshot(stock_prices).groupBy("base_date").agg(*_movement_counts())
-    return daily.orderBy(F.col("base_date").desc()).limit(n)
+    dates = [r.base_date for r in stock_prices.select("base_date").distinct().orderBy(F.desc("base_date")).limit(n).collect()]
+    recent = stock_prices.where(F.col("base_date") >= F.lit(min(dates))) if dates else stock_prices.limit(0)
+    return current_snapshot(recent, columns=_COUNTED).groupBy("base_date").agg(*_movement_counts())
 
 
 def staging_stats(stock_prices: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ collection of it has a first successful page declaring items.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteyard.operators.raw import run_first_pages, success_pages
@@ -103,9 +103,9 @@ def latest_runs(quote_pages: DataFrame) -> DataFrame:
     )
 
 
-def backfill_plan(requests: DataFrame, quote_pages: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Per range request and calendar date: the status of the date's latest
-    run ('published', 'skipped_empty_source', 'failed'; 'failed' when never
+def backfill_plan(requests: DataFrame, latest: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per range request and calendar date: the status of the date's run in
+    ``latest`` ('published', 'skipped_empty_source', 'failed'; 'failed' when never
     collected), 'not_run' after the first failed date, 'rejected' for a
     reversed range. Includes the run to publish for 'published' dates."""
     ranged = requests.where(F.col("base_date").isNotNull() & F.col("end_date").isNotNull())
@@ -119,7 +119,7 @@ def backfill_plan(requests: DataFrame, quote_pages: DataFrame, outcomes: DataFra
     days = ranged.where(F.col("end_date") >= F.col("base_date")).select(
         "request_id", F.explode(F.sequence("base_date", "end_date")).alias("base_date")
     )
-    latest = latest_runs(quote_pages).select(F.col("requested_base_date").alias("base_date"), "run_id")
+    latest = latest.select(F.col("requested_base_date").alias("base_date"), "run_id")
     run_status = outcomes.select("run_id", "base_date", "status", F.col("staging_row_count").alias("expected_rows"))
     per_day = days.join(latest, "base_date", "left").join(run_status, ["run_id", "base_date"], "left")
     per_day = per_day.withColumn("status", F.coalesce(F.col("status"), F.lit("failed")))
@@ -148,6 +148,57 @@ def recollect_dates(outcomes: DataFrame, quote_pages: DataFrame) -> DataFrame:
     )
 
 
+def backfill_ranges(
+    pages: DataFrame, outcomes: DataFrame, staging: DataFrame, mart: DataFrame
+) -> DataFrame:
+    """Calendar dates that need work, as unbroken ranges of the same action.
+
+    ``pages`` are the collected pages and ``outcomes`` what the gates say of
+    their runs; a date is judged by its latest run. 'collect': the run's pages
+    do not add up, or the date was never collected and a table lacks it.
+    'inspect': its data is faulty, so another collection would not help.
+    'publish': the run is good, but Staging holds none of its rows or the Mart
+    lacks the date. Every date from the first to the last of all tables
+    counts, weekends too.
+    """
+    collected = pages.select(F.col("requested_base_date").alias("base_date"), "run_id", "collected_at", "response_id")
+    staged = staging.groupBy("base_date", "source_response_id").agg(F.lit(True).alias("in_staging"))
+    # One row per date from here on: the size of the calendar.
+    marts = mart.groupBy("base_date").agg(F.lit(True).alias("in_mart"))
+    staged_dates = staged.groupBy("base_date").agg(F.lit(True).alias("in_staging"))
+    latest = collected.groupBy("base_date").agg(F.max_by("run_id", F.struct("collected_at", "run_id")).alias("run_id"))
+    loaded = (
+        collected.select("base_date", "run_id", F.col("response_id").alias("source_response_id"))
+        .join(staged, ["base_date", "source_response_id"], "left_semi")
+        .groupBy("base_date", "run_id")
+        .agg(F.lit(True).alias("is_loaded"))
+    )
+    known = marts.select("base_date").unionByName(staged_dates.select("base_date")).unionByName(latest.select("base_date"))
+    bounds = known.agg(F.min("base_date").alias("first"), F.max("base_date").alias("last"))
+    days = bounds.select(F.explode(F.sequence("first", "last")).alias("base_date"))
+    judged = (
+        days.join(latest, "base_date", "left")
+        .join(outcomes.select("base_date", "run_id", "status", "error_class"), ["base_date", "run_id"], "left")
+        .join(loaded, ["base_date", "run_id"], "left")
+        .join(staged_dates, "base_date", "left")
+        .join(marts, "base_date", "left")
+    )
+    never, failed = F.col("run_id").isNull(), F.col("status") == "failed"
+    action = (
+        F.when(never & (F.col("in_staging").isNull() | F.col("in_mart").isNull()), F.lit("collect"))
+        .when(failed & (F.col("error_class") == "PG"), F.lit("collect"))
+        .when(failed, F.lit("inspect"))
+        .when((F.col("status") == "published") & (F.col("is_loaded").isNull() | F.col("in_mart").isNull()), F.lit("publish"))
+    )
+    todo = judged.select("base_date", action.alias("action")).where("action is not null")
+    # In an unbroken series the date and its number among equal actions grow together.
+    number = F.row_number().over(Window.partitionBy("action").orderBy("base_date"))
+    series = todo.withColumn("_series", F.date_sub("base_date", number))
+    return series.groupBy("action", "_series").agg(
+        F.min("base_date").alias("start_date"), F.max("base_date").alias("end_date"), F.count(F.lit(1)).alias("date_count")
+    ).select("start_date", "end_date", "action", "date_count")
+
+
 # DuckDB SQL stating the results of the date jobs, used as test oracles. A date is
 # available when a run's first successful page declares items.
 _AVAILABLE_SQL = """

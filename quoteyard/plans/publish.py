@@ -10,6 +10,7 @@ the single-table operations of the same warehouse.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from quoteyard import schemas
 from quoteyard.operators import audits
 from quoteyard.operators.item_checks import TransformStage
-from quoteyard.operators.mart import build_rankings, current_snapshot
+from quoteyard.operators.mart import SOURCE_COLUMNS, build_rankings, current_snapshot
 from quoteyard.operators.ranking import DEFAULT_MAX_WINDOW_ROWS
 from quoteyard.operators.raw import RUN, run_first_pages, success_pages
 from quoteyard.operators.raw_checks import raw_quality_report, run_verdicts
@@ -27,19 +28,19 @@ from quoteyard.session import job_timestamp, shared_dir
 OUTCOME_COLUMNS = ["run_id", "base_date", "status", "error_class", "staging_row_count", "mart_row_count"]
 
 
-def run_order(quote_pages: DataFrame) -> DataFrame:
+def run_order(pages: DataFrame) -> DataFrame:
     """Per run: first and last collection time (collected_at of its rows)."""
-    return quote_pages.groupBy(*RUN).agg(
+    return pages.groupBy(*RUN).agg(
         F.min("collected_at").alias("first_collected_at"), F.max("collected_at").alias("last_collected_at")
     )
 
 
-def run_outcomes(quote_pages: DataFrame, stage: TransformStage) -> DataFrame:
+def run_outcomes(stage: TransformStage) -> DataFrame:
     """Status of every run: 'failed' (a Raw or transform gate broke; the
     class of the first broken check), 'skipped_empty_source' (valid, declared
     total 0) or 'published'. Counts are the item count when published."""
-    runs = quote_pages.select(*RUN).distinct()
-    report = run_verdicts(runs, success_pages(quote_pages)).select(
+    pages = stage.pages
+    report = run_verdicts(pages.select(*RUN), pages.where(F.col("result_code") == "00")).select(
         "run_id",
         F.col("base_date").alias("requested_base_date"),
         F.col("status").alias("raw_status"),
@@ -55,7 +56,7 @@ def run_outcomes(quote_pages: DataFrame, stage: TransformStage) -> DataFrame:
         "raw_item_count",
         "item_count",
     )
-    j = report.join(tr, RUN, "full_outer").join(run_order(quote_pages), RUN, "left")
+    j = report.join(tr, RUN, "full_outer").join(run_order(pages), RUN, "left")
     raw_bad = F.col("raw_status") == "invalid"
     tr_bad = F.col("tr_status") == "invalid"
     status = (
@@ -89,7 +90,7 @@ def last_published(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def audit_version(staging_rows: DataFrame, mart_rows: DataFrame, winners: DataFrame, plan: str = "window") -> DataFrame:
+def audit_version(staging_rows: DataFrame, mart_rows: DataFrame, winners: DataFrame) -> DataFrame:
     """Dates of one written version that break an audit rule: Staging rows or
     distinct ISINs differ from the run's item count, Mart rows or keys differ
     from Staging, a Mart metric or rank does not recompute, or a rate is
@@ -110,7 +111,7 @@ def audit_version(staging_rows: DataFrame, mart_rows: DataFrame, winners: DataFr
         .select("base_date")
     )
     metric = audits.mart_metric_checks(mart_rows, staging_rows).select("base_date")
-    ranks = audits.mart_rank_checks(mart_rows, plan=plan).select("base_date")
+    ranks = audits.mart_rank_checks(mart_rows).select("base_date")
     no_rate = mart_rows.where((F.col("open_price") != 0) & F.col("intraday_change_rate").isNull()).select("base_date")
     return counts.unionByName(metric).unionByName(ranks).unionByName(no_rate).distinct()
 
@@ -122,6 +123,7 @@ def publish(
     job_ts: dt.datetime | None = None,
     stage: TransformStage | None = None,
     outcomes: DataFrame | None = None,
+    settle: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Publish each date's chosen run as one audited version.
 
@@ -130,14 +132,15 @@ def publish(
     from the chosen run are not published again. Returns the run outcomes,
     which are also appended to the warehouse's receipts. A date whose written
     rows fail the audit keeps its visible version, and its run counts as
-    failed; the other dates are published.
+    failed; the other dates are published. ``settle`` may hold back more: it
+    gets the outcomes after the audit and returns those that stand.
     """
     ts = job_ts or job_timestamp()
     shared_dir(wh.spark)
     own_stage = stage is None
-    stage = stage or TransformStage(quote_pages, processed_at=ts, materialize="persist")
-    own_outcomes = outcomes is None
-    outcomes = run_outcomes(quote_pages, stage).persist() if own_outcomes else outcomes
+    stage = stage or TransformStage(quote_pages, processed_at=ts)
+    # One row per run: stored, so that later steps plan and read this small table only.
+    outcomes = run_outcomes(stage).checkpoint() if outcomes is None else outcomes
     decided = outcomes
     winners = winners if winners is not None else last_published(outcomes)
     current = wh.pointers().select("base_date", F.col("run_id").alias("visible_run"), "publish_id")
@@ -145,9 +148,10 @@ def publish(
         winners.join(F.broadcast(current), "base_date", "left")
         .where(F.col("publish_id").isNull() | ~F.col("visible_run").eqNullSafe(F.col("run_id")))
         .select("base_date", "run_id", "expected_rows")
-        .persist()
+        .checkpoint()
     )
     size = todo.agg(F.count(F.lit(1)).alias("dates"), F.max("expected_rows").alias("largest")).first()
+    pointers = None
     if size["dates"] > 0:
         publish_id = new_publish_id()
         picked = todo.select("run_id", F.col("base_date").alias("requested_base_date"))
@@ -158,7 +162,7 @@ def publish(
         plan = "window" if (size["largest"] or 0) <= DEFAULT_MAX_WINDOW_ROWS else "bounded"
         wh.write_mart_version(build_rankings(written_s, ts, plan=plan), publish_id)
         written_s, written_m = wh.version(publish_id)
-        held_back = audit_version(written_s, written_m, todo, plan).checkpoint()
+        held_back = audit_version(written_s, written_m, todo).checkpoint()
         outcomes = _hold_back(outcomes, todo, held_back)
         seq = next_seq()
         pointers = todo.join(F.broadcast(held_back), "base_date", "left_anti").select(
@@ -171,13 +175,14 @@ def publish(
             F.col("expected_rows").alias("mart_rows"),
             F.lit(ts).cast("timestamp").alias("logged_at"),
         )
-        wh.commit(pointers)
+    if settle:
+        outcomes = settle(outcomes)
+    if pointers is not None:
+        standing = outcomes.where(F.col("status") == "published").select("base_date", "run_id")
+        wh.commit(pointers.join(standing, ["base_date", "run_id"], "left_semi"))
     _revert_unpublished(wh, decided, winners, current, ts)
     receipt_seq = next_seq()
     wh.append_receipts(outcomes.select(*OUTCOME_COLUMNS).withColumn("seq", F.lit(receipt_seq)))
-    todo.unpersist()
-    if own_outcomes:
-        decided.unpersist()
     if own_stage:
         stage.release()
     return wh.receipts().where(F.col("seq") == receipt_seq).select(*OUTCOME_COLUMNS)
@@ -381,26 +386,26 @@ def snapshot_delete(wh: Warehouse, dates: DataFrame, job_ts: dt.datetime | None
     return lost
 
 
-def latest_valid_runs(quote_pages: DataFrame, stage: TransformStage) -> DataFrame:
+def latest_valid_runs(stage: TransformStage) -> DataFrame:
     """Per date, the transform-valid run collected last (greatest collected_at,
     then greatest run_id)."""
     valid = stage.runs().where(F.col("status") == "valid").select("run_id", F.col("base_date").alias("requested_base_date"))
-    ordered = valid.join(run_order(quote_pages), RUN, "left")
+    ordered = valid.join(run_order(stage.pages), RUN, "left")
     return ordered.groupBy("requested_base_date").agg(
         F.max_by("run_id", F.struct("last_collected_at", "run_id")).alias("run_id")
     )
 
 
-def collected_loads(quote_pages: DataFrame, stage: TransformStage) -> DataFrame:
+def collected_loads(stage: TransformStage) -> DataFrame:
     """Typed rows of every valid run as a load made at the run's collection time."""
-    shared_dir(quote_pages.sparkSession)
+    shared_dir(stage.rows.sparkSession)
     valid = stage.runs().where(F.col("status") == "valid").select("run_id", F.col("base_date").alias("requested_base_date"))
-    times = valid.join(run_order(quote_pages), RUN).select(*RUN, "last_collected_at")
+    times = valid.join(run_order(stage.pages), RUN).select(*RUN, "last_collected_at")
     rows = stage.typed.join(times, RUN).withColumn("processed_at", F.col("last_collected_at"))
     return rows.select(*STAGING_COLUMNS).checkpoint()
 
 
-def snapshot_replace(out_root: str, base_staging: DataFrame, quote_pages: DataFrame, stage: TransformStage) -> DataFrame:
+def snapshot_replace(out_root: str, base_staging: DataFrame, stage: TransformStage) -> DataFrame:
     """Replace whole dates of Staging with the latest valid run's rows.
 
     New rows are written once per date under ``<out_root>/stock_prices``
@@ -409,7 +414,7 @@ def snapshot_replace(out_root: str, base_staging: DataFrame, quote_pages: DataFr
     same replacement again gives the same table.
     """
     spark = base_staging.sparkSession
-    picked = latest_valid_runs(quote_pages, stage)
+    picked = latest_valid_runs(stage)
     new_rows = stage.typed.join(F.broadcast(picked), RUN, "left_semi").select(*STAGING_COLUMNS)
     path = f"{out_root.rstrip('/')}/stock_prices_replaced"
     new_rows.hint("rebalance", F.col("base_date")).write.mode("overwrite").partitionBy("base_date").parquet(path)
@@ -443,7 +448,7 @@ def mart_upsert(
         missing = sorted(set(dates) - present)
         if missing:
             raise MissingStagingError(f"no Staging rows for {missing[:10]}")
-    new = build_rankings(current_snapshot(stock_prices), ts, size_probe=stock_prices.select("base_date"))
+    new = build_rankings(current_snapshot(stock_prices, columns=SOURCE_COLUMNS), ts, size_probe=stock_prices.select("base_date"))
     merged = mart.select(*new.columns).join(new.select(*schemas.STAGING_KEY), schemas.STAGING_KEY, "left_anti").unionByName(new)
     path = f"{out_root.rstrip('/')}/published_rankings"
     merged.hint("rebalance", F.col("base_date")).write.mode("overwrite").partitionBy("base_date").parquet(path)

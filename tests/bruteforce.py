@@ -629,3 +629,33 @@ def verify_snapshot(pages):
         else:
             res.append((r[0], r[1], r[2], None, None))
     return res
+
+
+def backfill_ranges(pages, stock, mart):
+    outcomes = {(r[0], r[1]): r for r in publish_outcomes(pages)}
+    latest = latest_run_per_date(pages)
+    sources, published = {(s["base_date"], s["source_response_id"]) for s in stock}, {m["base_date"] for m in mart}
+    staged = {d for d, _ in sources}
+    own = {}
+    for p in pages:
+        own.setdefault((p["run_id"], p["requested_base_date"]), set()).add(p["response_id"])
+    known = {*staged, *published, *latest}
+    ranges, day = [], min(known)
+    while day <= max(known):
+        action = None
+        if day not in latest:
+            action = None if day in staged and day in published else "collect"
+        else:
+            run = outcomes[latest[day], day]
+            loaded = any((day, i) in sources for i in own[latest[day], day])
+            if run[2] == "failed":
+                action = "collect" if run[3] == "PG" else "inspect"
+            elif run[2] == "published" and not (loaded and day in published):
+                action = "publish"
+        before = ranges[-1] if ranges else None
+        if action and before and before[2] == action and before[1] == day - dt.timedelta(days=1):
+            before[1], before[3] = day, before[3] + 1
+        elif action:
+            ranges.append([day, day, action, 1])
+        day += dt.timedelta(days=1)
+    return [tuple(r) for r in ranges]

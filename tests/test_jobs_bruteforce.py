@@ -89,6 +89,12 @@ def test_backfill(spark, case):
     assert _rows(jobs.backfill(spark, root), ["request_id", "base_date", "status"]) == expected
 
 
+def test_backfill_ranges(spark, case):
+    root, pages = case
+    expected = canon(bf.backfill_ranges(pages, bf.read(root, "stock_prices"), bf.read(root, "published_rankings")))
+    assert _rows(jobs.backfill_ranges(spark, root), ["start_date", "end_date", "action", "date_count"]) == expected
+
+
 def test_verify_snapshot(spark, case):
     root, pages = case
     cols = ["run_id", "base_date", "status", "verification_status", "key_mismatch_count"]

@@ -61,3 +61,18 @@ def test_deleted_dates_read_as_empty(spark):
     assert wh.staging().where(F.col("base_date") == day).count() == 0
     assert wh.mart().where(F.col("base_date") == day).count() == 0
     assert wh.staging().where(F.col("base_date") != day).count() == wh.base_staging().where(F.col("base_date") != day).count()
+
+
+def test_raw_is_scanned_once_for_all_gates(spark):
+    text = plan_text(jobs.transform_runs(spark, data_dir("sf0.001")), "simple")
+    assert text.count("FileScan") == 1
+
+
+def test_rankings_read_only_their_columns(spark):
+    text = plan_text(jobs.volume_rank(spark, data_dir("sf0.001")), "simple")
+    assert "trading_volume" in text and not any(c in text for c in ("item_name", "market_cap", "low_price"))
+
+
+def test_recent_trend_reads_recent_dates_only(spark):
+    text = plan_text(jobs.recent_trend(spark, data_dir("sf0.001")), "formatted")
+    assert "GreaterThanOrEqual(base_date" in text

@@ -5,6 +5,7 @@ streaming publish ends in the same tables as the batch job."""
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import json
 import os
 import tempfile
@@ -17,6 +18,7 @@ from quoteyard.operators import audits
 from quoteyard.operators.item_checks import TransformStage
 from quoteyard.operators.raw import distinct_pages
 from quoteyard.plans import publish
+from quoteyard.plans.backfill import run_backfill
 from quoteyard.plans.warehouse import Warehouse, new_publish_id
 from quoteyard.sources.tables import read_table
 from quoteyard.streaming.publish_stream import incremental_publish
@@ -170,6 +172,26 @@ def test_only_the_date_that_fails_its_audit_is_held_back(spark):
     assert wh.staging().count() == wh.mart().count() == 3
 
 
+def test_a_range_stops_at_the_date_that_fails_its_audit(spark):
+    days = [D + dt.timedelta(days=i) for i in range(4)]
+    pages = []
+    for i, day in enumerate(days):
+        # The made-up quote of the second day passes the gates, but its rate does not fit its column.
+        own = quote("QZ900X", "Rowan", 1, 20_000_000_000, 5) if i == 1 else A
+        run = run_pages(spark, f"run-{i}", [dict(own, basDt=day.strftime("%Y%m%d"))], T0 + dt.timedelta(days=i), i)
+        pages.append(run.withColumn("requested_base_date", F.lit(day)))
+    asked = [(1, days[0], days[2]), (2, days[3], days[3])]
+    requests = spark.createDataFrame(asked, "request_id long, base_date date, end_date date")
+    for _ in range(2):  # a second run resumes at the same date and publishes nothing twice
+        wh = wh if _ else fresh(spark)
+        found = run_backfill(wh, requests, functools.reduce(lambda a, b: a.unionByName(b), pages)).collect()
+        assert sorted(tuple(r) for r in found) == [
+            (1, days[0], "published"), (1, days[1], "failed"), (1, days[2], "not_run"), (2, days[3], "published")
+        ]
+        assert {r.base_date for r in wh.staging().collect()} == {r.base_date for r in wh.mart().collect()} == {days[0], days[3]}
+        assert wh.log().count() == 2
+
+
 def test_a_wrong_ranking_function_does_not_pass_the_audit(spark, monkeypatch):
     monkeypatch.setattr(F, "dense_rank", F.row_number)
     tied = [dict(A), dict(B, trqu=A["trqu"]), dict(C)]
@@ -180,6 +202,6 @@ def test_a_wrong_ranking_function_does_not_pass_the_audit(spark, monkeypatch):
 def test_corrections_between_two_collections(spark):
     later = [dict(A, clpr=str(int(A["clpr"]) + 1)), B, quote("QZ800N", "Hazel", 500, 505, 7)]
     pages = run_pages(spark, "run-1", [A, B, C], T0, 1).unionByName(run_pages(spark, "run-2", later, T0 + dt.timedelta(days=9), 2))
-    loads = publish.collected_loads(pages, TransformStage(pages, materialize=None))
+    loads = publish.collected_loads(TransformStage(pages))
     found = {r.isin_code: r.change for r in audits.load_corrections(loads).collect()}
     assert found == {A["isinCd"]: "changed", C["isinCd"]: "removed", later[2]["isinCd"]: "added"}

@@ -21,7 +21,8 @@ PAGE = '{"response":{"header":{"resultCode":"00"},"body":{"items":{"item":%s},"t
 
 
 def test_text_after_a_value_is_not_json(spark):
-    texts = ['503 Service Unavailable', '{"a":1}}', '{"a":1}]', '{"a":1} {"b":2}', "1,2", "", " ", None]
+    texts = ['503 Service Unavailable', '{"a":1}}', '{"a":1}]', '{"a":1} {"b":2}', "1,2", "", " ", None,
+             "{'a':1}", '{"a":1},0] tail', '{"a":1},1] tail', '["a"', "{a:1}"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
     assert rows.where(pj.variant(F.col("t")).isNotNull()).count() == 0
     good = spark.createDataFrame([('{"a":1}\n',), ('"x"',), ("[1]",), ("12",)], "t string")
