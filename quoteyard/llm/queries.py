@@ -12,10 +12,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteyard.llm import byte_pairs, decontaminate, jaccard_join, language, quality_net, quality_rules, repeats, sharding, toxicity
+from quoteyard.llm import (
+    alignment,
+    byte_pairs,
+    decontaminate,
+    jaccard_join,
+    language,
+    mixing,
+    quality_net,
+    quality_rules,
+    repeats,
+    sharding,
+    toxicity,
+    whitening,
+)
 from quoteyard.sources.tables import table_path
 
 SHARDS = 8
+# Weights of the sources in turn, by name.
+MIX_WEIGHTS = [5, 2, 1]
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -103,3 +118,20 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Each document's number of five-word shingles and the group of similar documents it belongs to."""
     return jaccard_join.group_similar(_table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The leading whitened components of each embedding, counted in 1024ths from -100000 up."""
+    vectors = _table(spark, root, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return whitening.whiten(vectors, "vec_id", whitening.Steps(1024, 100_000))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level BPE and a SentencePiece model cut each document, and how common its token pairs are."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return alignment.align_corpus(_table(spark, root, "documents"), alignment.Tokenizers.read(*files))
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mix of all sources by weight takes."""
+    return mixing.mix_documents(_table(spark, root, "documents"), MIX_WEIGHTS)
