@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteyard.llm.samples import labelled_texts
+
 WIDTH, STRIDE = 16, 4
 CHANNELS, FILTERS = 6, 24
 CHUNK = 1 << 16
@@ -83,13 +85,6 @@ def score_text(net: ByteNet, text: str | None) -> float:
     return float(_probability(net, best))
 
 
-def _sample(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
-    """At most TRAIN_TEXTS labelled texts, chosen by a hash of the text; longer ones than TRAIN_BYTES only teach nothing."""
-    usable = labelled.where("text is not null and label is not null").where(F.octet_length("text") <= TRAIN_BYTES)
-    rows = usable.select("text", "label").orderBy(F.xxhash64("text"), "text", "label").limit(TRAIN_TEXTS).collect()
-    return [r["text"] for r in rows], np.array([r["label"] for r in rows], np.float32)
-
-
 def fit(texts: list[str], labels: np.ndarray, seed: int = 7) -> ByteNet:
     """Train by gradient descent (Adam); a filter learns from the window where it responds most."""
     rng = np.random.default_rng(seed)
@@ -133,9 +128,10 @@ def fit(texts: list[str], labels: np.ndarray, seed: int = 7) -> ByteNet:
     return net
 
 
-def train(labelled: DataFrame) -> ByteNet:
-    """Fit the network on a bounded sample of the columns ``text`` and ``label`` (1 good, 0 poor)."""
-    return fit(*_sample(labelled))
+def train(documents: DataFrame, labels: DataFrame) -> ByteNet:
+    """Fit the network on a bounded sample of the texts that have a ``label`` (1 good, 0 poor); equal texts enter once."""
+    rows = labelled_texts(documents, labels, TRAIN_TEXTS, TRAIN_BYTES)
+    return fit([r["text"] for r in rows], np.array([r["label"] for r in rows], np.float32))
 
 
 def quality(net: ByteNet, text: Column) -> Column:

@@ -68,7 +68,7 @@ def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Each document's probability of being good text, learned from four fifths of the labelled documents."""
     documents = _table(spark, root, "documents").select("doc_id", "text", (_fold(5) == 0).alias("held_out"))
-    net = quality_net.train(documents.where("not held_out").join(_labelled(spark, root, "quality"), "doc_id"))
+    net = quality_net.train(documents.where("not held_out"), _labelled(spark, root, "quality"))
     scored = documents.select("doc_id", "held_out", quality_net.quality(net, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
@@ -76,7 +76,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Each document's probability of being toxic, with the labelled examples that say so."""
     documents = _table(spark, root, "documents").select("doc_id", "text", (_fold(3) == 1).alias("held_out"))
-    index = toxicity.train(documents.where("not held_out").join(_labelled(spark, root, "toxic"), "doc_id"))
+    index = toxicity.train(documents.where("not held_out"), _labelled(spark, root, "toxic"))
     scored = documents.select("doc_id", "held_out", toxicity.toxicity(index, F.col("text")).alias("found"))
     return scored.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.7).cast("int").alias("predicted"), "found.evidence")
 

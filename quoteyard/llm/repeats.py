@@ -8,7 +8,7 @@ where a trigger is. A phrase is a trigger with all passages that belong to it.
 The parse (which phrase stands where) is aggregated by Spark. Triggers found once
 are dropped, and where all phrases of a trigger are equal, all of it is repeated.
 What is left is a dictionary of distinct phrases, each fetched from one of its
-places. Their suffixes are sorted, and equal neighbours in that order, to LENGTH
+places and sorted in groups of bounded size. Their suffixes are sorted, and equal neighbours in that order, to LENGTH
 bytes, are repeated passages. Joined with the parse they give every repeated byte
 of the corpus; a text that is copied a thousand times is sorted once.
 """
@@ -19,13 +19,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteyard.llm.slices import SliceHashes
 from quoteyard.session import shared_dir
 
 LENGTH, TRIGGER = 200, 64
+# Bytes of phrases that one task sorts together, about, and the distinct phrases of a trigger that it can take.
+GROUP_BYTES, MOST_PHRASES = 1 << 21, 10_000
 # Passage starts that are parsed at a time in one text.
 PART = 1 << 18
 _PLACE = np.uint64((1 << 21) - 1)
@@ -121,7 +123,36 @@ def _sort_phrases(group: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def find_repeats(documents: DataFrame) -> DataFrame:
+def _passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every passage of each phrase, by its hash; how often the phrase stands somewhere counts up to 2."""
+    for batch in batches:
+        hashes = [SliceHashes(np.frombuffer(data, np.uint8)).all_of(LENGTH) for data in batch["bytes"]]
+        counts = [len(h) for h in hashes]
+        if sum(counts):
+            yield pd.DataFrame(
+                {
+                    "trigger": np.repeat(batch["trigger"].to_numpy(), counts),
+                    "phrase": np.repeat(batch["phrase"].to_numpy(), counts),
+                    "from": np.concatenate([np.arange(n, dtype=np.int32) for n in counts]),
+                    "passage": np.concatenate(hashes).view(np.int64),
+                    "places": np.repeat(np.minimum(batch["places"].to_numpy(), 2), counts),
+                }
+            )
+
+
+def _count_passages(phrases: DataFrame) -> DataFrame:
+    """The repeated passages of triggers with too many phrases for one task.
+
+    Such a trigger lies in a passage that very many texts hold, each with other
+    text around it. Its passages are counted by their hashes, which Spark adds
+    up before it shuffles them, so no task gets all phrases.
+    """
+    passages = phrases.mapInPandas(_passages, "trigger long, phrase long, from int, passage long, places int")
+    often = passages.groupBy("passage").agg(F.sum("places").alias("n")).where("n > 1").select("passage")
+    return passages.join(often, "passage").select("trigger", "phrase", "from", (F.col("from") + LENGTH).alias("to"))
+
+
+def find_repeats(documents: DataFrame, most_phrases: int = MOST_PHRASES) -> DataFrame:
     """``doc_id``, ``from`` and ``to``: ranges of UTF-8 bytes that together cover every passage of LENGTH bytes that also starts elsewhere.
 
     Ranges of a document overlap. Null and shorter texts have none.
@@ -139,52 +170,50 @@ def find_repeats(documents: DataFrame) -> DataFrame:
     wanted = dictionary.groupBy("at.doc_id").agg(F.collect_list(F.struct("trigger", "phrase", "places", "at.start", "at.passages")).alias("phrases"))
     fetched = wanted.join(texts, "doc_id").select(F.col("text").cast("binary").alias("data"), F.explode("phrases").alias("p"))
     phrases = fetched.select("p.trigger", "p.phrase", "p.places", F.expr(f"substring(data, p.start + 1, p.passages + {LENGTH - 1})").alias("bytes"))
-    # One group for each task; more groups than tasks would only cost calls.
-    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    group = F.pmod(F.xxhash64("trigger"), F.lit(tasks * 4)).alias("group")
-    repeated = phrases.groupBy(group).applyInPandas(_sort_phrases, "trigger long, phrase long, from int, to int")
+    # The number of phrases of each trigger, and the bytes that are to be sorted in all.
+    sizes = dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("phrases"), F.sum(F.col("at.passages") + LENGTH).alias("bytes"))
+    hot = sizes.where(F.col("phrases") > most_phrases).select("trigger").checkpoint()
+    groups = max(1, -(-(sizes.agg(F.sum("bytes")).first()[0] or 0) // GROUP_BYTES))
+    group = F.pmod(F.xxhash64("trigger"), F.lit(groups)).alias("group")
+    repeated = phrases.join(hot, "trigger", "left_anti").groupBy(group).applyInPandas(_sort_phrases, "trigger long, phrase long, from int, to int")
+    if not hot.isEmpty():
+        repeated = repeated.unionByName(_count_passages(phrases.join(hot, "trigger", "left_semi")))
     partly = mixed.join(repeated, ["trigger", "phrase"]).select(
         "doc_id", (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to")
     )
     return uniform.unionByName(partly)
 
 
-def _cut(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text, own in zip(texts, ranges, strict=True):
-        data = _bytes_of(text)
-        runs: list[list[int]] = []
-        for start, stop in sorted((r["from"], r["to"]) for r in (own if own is not None else ())):
-            if runs and start <= runs[-1][1]:
-                runs[-1][1] = max(runs[-1][1], stop)
-            else:
-                runs.append([start, stop])
-        edges = [0, *(e for run in runs for e in run), len(data)]
-        kept = b"".join(data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2], strict=True))
-        rows.append((len(data), len(data) - len(kept), len(runs), kept))
-    return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
-
+def _cut(data: np.ndarray, ranges: list | None) -> tuple[int, int, int, bytes]:
+    """Length of the text, bytes removed, number of removed runs, and what is left."""
+    runs: list[list[int]] = []
+    for start, stop in sorted((r["from"], r["to"]) for r in (ranges if ranges is not None else ())):
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], stop)
+        else:
+            runs.append([start, stop])
+    edges = [0, *(e for run in runs for e in run), len(data)]
+    kept = b"".join(data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2], strict=True))
+    return len(data), len(data) - len(kept), len(runs), kept
 
-def as_text(kept: Column) -> Column:
-    """What is left of a text as a string, without characters that were cut in half."""
 
-    @F.pandas_udf("string")
-    def decoded(batch: pd.Series) -> pd.Series:
-        return batch.map(lambda data: data.decode("utf-8", "ignore"))
-
-    return decoded(kept)
-
-
-def remove_repeats(documents: DataFrame) -> DataFrame:
+def remove_repeats(documents: DataFrame, as_text: bool = False) -> DataFrame:
     """All documents without their repeated passages.
 
     Adds ``n_bytes`` (of the whole text), ``n_removed``, ``n_spans`` (maximal
-    removed runs) and ``kept`` (the remaining bytes, which a cut may have left
-    with half a character) to the columns of ``documents``. Every copy of a
-    passage goes, the first one too. A null text counts as empty.
+    removed runs) and ``kept`` to the columns of ``documents``: the remaining
+    bytes, which a cut may have left with half a character, or with ``as_text``
+    a string without such halves. Every copy of a passage goes, the first one
+    too. A null text counts as empty.
     """
+
+    @F.pandas_udf(f"n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}")
+    def cut(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
+        rows = [_cut(_bytes_of(text), own) for text, own in zip(texts, ranges, strict=True)]
+        found = pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
+        return found.assign(kept=found["kept"].map(lambda data: data.decode("utf-8", "ignore"))) if as_text else found
+
     ranges = find_repeats(documents).groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("_ranges"))
-    cut = F.pandas_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary")
     own = [c for c in documents.columns if c not in ("n_bytes", "n_removed", "n_spans", "kept")]
     # With this filter the join shuffles what the search for phrases has shuffled already.
     known = documents.where("doc_id is not null").join(ranges, "doc_id", "left")

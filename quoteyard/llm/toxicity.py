@@ -4,7 +4,9 @@ Texts are TF-IDF vectors over all their words; words typical of toxic examples
 weigh more, as a few of them decide the label of a long text. A block-max
 inverted index holds the vectors of a bounded sample of labelled examples: per
 word its weight in each example, and per block of examples the largest such
-weight. A query adds up these maxima to bound every block, opens blocks from the
+weight. Common words have a weight for every example, which a matrix product
+adds up for many texts at once. A query adds the maxima of its other words to
+bound every block, opens blocks from the
 highest bound down, and stops when no unopened block can hold one of the k
 nearest examples, so the result equals a full search by cosine. The neighbours
 vote, the closest ones most, and a monotone curve fitted on the examples' own
@@ -23,12 +25,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteyard.llm.samples import labelled_texts
+
 # Bounds of the sample of examples: their number and the bytes of any one of them.
 EXAMPLES, EXAMPLE_BYTES = 8000, 1 << 16
 NEIGHBOURS = 15
 BLOCK = 64
 # Words in this share of the examples have a weight stored for every example, others only where they occur.
 COMMON_SHARE = 1 / 32
+# Texts whose scores by common words are worked out together.
+TOGETHER = 64
 # Blocks that are opened first; each further step opens twice as many.
 OPENED = 16
 # A neighbour votes with its cosine over its distance from 1, which counts as this much at least.
@@ -44,8 +50,7 @@ class ExampleIndex:
 
     words: dict[str, int]  # common ones first
     factors: np.ndarray  # weight of each word, and last that of words in no example
-    common: np.ndarray  # common words x blocks x examples
-    common_max: np.ndarray  # common words x blocks
+    common: np.ndarray  # common words x examples
     entries: np.ndarray  # where each other word's blocks start in the next two
     block: np.ndarray
     block_max: np.ndarray
@@ -78,21 +83,33 @@ def _runs(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
-def nearest(index: ExampleIndex, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS, leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
+def _common_scores(index: ExampleIndex, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """What common words add to the cosine of each vector and example, as one matrix product."""
+    dense = np.zeros((len(vectors), len(index.common)), np.float32)
+    for row, (terms, weights) in zip(dense, vectors, strict=True):
+        held = terms < len(index.common)
+        row[terms[held]] = weights[held]
+    return dense @ index.common
+
+
+def nearest(
+    index: ExampleIndex, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS, leave_out: int = -1, common: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """The k examples of highest cosine above 0, ties by place in the index, and their cosines.
 
-    ``leave_out`` is an example that may not be found.
+    ``leave_out`` is an example that may not be found; ``common`` are the
+    vector's scores by common words where they are known already.
     """
     found, cosines = np.empty(0, np.int64), np.empty(0)
     if not len(terms):
         return found, cosines
-    is_common = terms < len(index.common)
-    rows, row_weights = terms[is_common], weights[is_common].astype(np.float32)
-    terms, weights = terms[~is_common], weights[~is_common]
+    common = (_common_scores(index, [(terms, weights)])[0] if common is None else common).reshape(-1, BLOCK)
+    is_rare = terms >= len(index.common)
+    terms, weights = terms[is_rare], weights[is_rare]
     counts = index.entries[terms + 1] - index.entries[terms]
     entries, weights = _runs(index.entries[terms], counts), np.repeat(weights, counts)
     blocks = index.block[entries]
-    bounds = row_weights @ index.common_max[rows] + np.bincount(blocks, weights * index.block_max[entries], index.common_max.shape[1])
+    bounds = common.max(axis=1) + np.bincount(blocks, weights * index.block_max[entries], len(common))
     order = np.argsort(-bounds, kind="stable")
     begin, size = 0, OPENED
     while begin < len(order):
@@ -108,7 +125,7 @@ def nearest(index: ExampleIndex, terms: np.ndarray, weights: np.ndarray, k: int
         counts = index.postings[own + 1] - index.postings[own]
         at = _runs(index.postings[own], counts)
         scores = np.bincount(index.place[at], np.repeat(weights[held], counts) * index.weight[at], len(bounds) * BLOCK).astype(np.float64)
-        scores.reshape(-1, BLOCK)[step] += (row_weights @ index.common[rows[:, None], step].reshape(len(rows), len(step) * BLOCK)).reshape(-1, BLOCK)
+        scores.reshape(-1, BLOCK)[step] += common[step]
         near = np.flatnonzero(scores > 0)
         near = near[near != leave_out]
         found, cosines = np.append(found, near), np.append(cosines, scores[near])
@@ -118,6 +135,14 @@ def nearest(index: ExampleIndex, terms: np.ndarray, weights: np.ndarray, k: int
     return found, cosines
 
 
+def nearest_to_all(index: ExampleIndex, texts: list[str | None], leave_out: list[int] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``nearest`` for each text; some texts at a time share the product for common words."""
+    for begin in range(0, len(texts), TOGETHER):
+        vectors = [_vector(index, text) for text in texts[begin : begin + TOGETHER]]
+        for i, (vector, common) in enumerate(zip(vectors, _common_scores(index, vectors), strict=True), start=begin):
+            yield nearest(index, *vector, leave_out=leave_out[i] if leave_out else -1, common=common)
+
+
 def _vote(index: ExampleIndex, found: np.ndarray, cosines: np.ndarray) -> float:
     """Share of toxic neighbours, the closest ones counting most; weak neighbours count little against the base rate."""
     closeness = cosines / np.maximum(1 - cosines, LEAST_DISTANCE)
@@ -182,7 +207,6 @@ def build_index(ids: list[int], texts: list[str], labels: np.ndarray) -> Example
     common = np.zeros((n_common, blocks * BLOCK), np.float32)
     held = terms < n_common
     common[terms[held], place[held]] = weights[held]
-    common = common.reshape(n_common, blocks, BLOCK)
     terms, place, weights = terms[~held], place[~held], weights[~held]
     by_word = np.lexsort((place, terms))
     terms, place, weights = terms[by_word], place[by_word], weights[by_word]
@@ -192,7 +216,6 @@ def build_index(ids: list[int], texts: list[str], labels: np.ndarray) -> Example
         words,
         factors,
         common,
-        common.max(axis=2),
         np.searchsorted(terms[opens], np.arange(len(words) + 1)),
         block[opens].astype(np.int32),
         np.maximum.reduceat(weights, opens) if len(opens) else np.empty(0),
@@ -206,17 +229,14 @@ def build_index(ids: list[int], texts: list[str], labels: np.ndarray) -> Example
     )
     if not texts:
         return index
-    votes = np.array([_vote(index, *nearest(index, *_vector(index, texts[i]), leave_out=at)) for at, i in enumerate(order)])
+    votes = np.array([_vote(index, *near) for near in nearest_to_all(index, [texts[i] for i in order], list(range(len(order))))])
     curve = _monotone(votes, index.labels)
     return replace(index, votes=curve[0], rates=curve[1])
 
 
-def train(labelled: DataFrame) -> ExampleIndex:
-    """Index a bounded sample of the columns ``doc_id``, ``text`` and ``label`` (1 toxic); equal texts enter once."""
-    usable = labelled.where("text is not null and label is not null").where(F.octet_length("text") <= EXAMPLE_BYTES)
-    single = usable.groupBy(F.xxhash64("text").alias("h")).agg(F.min_by(F.struct("doc_id", "label"), "doc_id").alias("one"))
-    chosen = single.orderBy("h").limit(EXAMPLES).select("one.doc_id", "one.label")
-    rows = usable.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
+def train(documents: DataFrame, labels: DataFrame) -> ExampleIndex:
+    """Index a bounded sample of the texts that have a ``label`` (1 toxic); equal texts enter once."""
+    rows = labelled_texts(documents, labels, EXAMPLES, EXAMPLE_BYTES)
     return build_index([r["doc_id"] for r in rows], [r["text"] for r in rows], np.array([int(r["label"]) for r in rows]))
 
 
@@ -233,8 +253,7 @@ def toxicity(index: ExampleIndex, text: Column) -> Column:
         known = shared.value
         for texts in batches:
             rows = []
-            for one in texts:
-                found, cosines = nearest(known, *_vector(known, one))
+            for found, cosines in nearest_to_all(known, texts.tolist()):
                 score = float(np.interp(_vote(known, found, cosines), known.votes, known.rates))
                 rows.append((score, [{"doc_id": int(i), "cosine": float(c)} for i, c in zip(known.ids[found], cosines, strict=True)]))
             yield pd.DataFrame(rows, columns=["score", "evidence"])

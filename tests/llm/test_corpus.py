@@ -157,7 +157,9 @@ def test_similar_documents_equal_all_pairs(spark):
     assert found == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
-def test_repeated_passages_equal_a_count_of_all(spark):
+@pytest.mark.parametrize("most_phrases", [repeats.MOST_PHRASES, 1])
+def test_repeated_passages_equal_a_count_of_all(spark, monkeypatch, most_phrases):
+    monkeypatch.setattr(repeats.find_repeats, "__defaults__", (most_phrases,))
     shared = prose(50, 60)
     texts = [prose(1) + shared + prose(2), shared[:250] + prose(3), prose(4), prose(4), shared[100:], *ODD]
     data = [(t or "").encode() for t in texts]
