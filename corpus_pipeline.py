@@ -37,7 +37,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that stand elsewhere too; those of which nothing is left go."""
-    cut = repeats.remove_repeats(docs).withColumn("text", repeats.as_text(F.col("kept")))
+    cut = repeats.remove_repeats(docs, as_text=True).withColumn("text", F.col("kept"))
     left = cut.where(F.trim("text") != "")
     sized = {"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
     return left.withColumns(sized).select(*docs.columns)
