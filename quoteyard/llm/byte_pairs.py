@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from quoteyard.llm import slices
 
 # Characters that are split at a time, and in one block of documents, about.
-PART_CHARS, BLOCK_CHARS = 1 << 18, 1 << 22
+PART_CHARS, BLOCK_CHARS = 1 << 17, 1 << 21
 OTHER, LETTER, NUMBER, SPACE, EDGE = range(5)
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 ENDINGS = ["s", "t", "re", "ve", "m", "ll", "d"]

@@ -22,7 +22,7 @@ BUCKETS = 1 << 16
 ORDERS = (1, 2, 3)
 SMOOTHING = 0.5
 # Texts are scored in blocks of about this many characters, to bound memory.
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 18
 UNDETERMINED = "und"
 # A text fits its language if its n-grams are as likely as in all but this share of the labelled texts, less a margin in nats.
 UNUSUAL_SHARE, FIT_MARGIN = 0.001, 1.0
