@@ -127,6 +127,26 @@ def period_bars(spark: SparkSession, root: str) -> DataFrame:
     return history.period_bars(Tables(spark, root).stock_prices())
 
 
+def adjusted_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Every quote's prices, made comparable across splits and rights issues."""
+    return history.adjusted_prices(Tables(spark, root).stock_prices())
+
+
+def price_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing averages, volatility, and the 52-week high and low of every quote."""
+    return history.price_indicators(Tables(spark, root).stock_prices())
+
+
+def market_index(spark: SparkSession, root: str) -> DataFrame:
+    """A chained price index of every market."""
+    return history.market_index(Tables(spark, root).stock_prices())
+
+
+def quote_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of a quote that the collections reported, and when it held."""
+    return history.quote_versions(TransformStage(Tables(spark, root).quote_pages()).rows)
+
+
 # ---- Audits of the stored tables ---------------------------------------------
 
 

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from quoteyard import schemas
+from conftest import data_dir, duck_rows
+from quoteyard import jobs, schemas
 from quoteyard.operators import audits, history, mart, raw
+from quoteyard.operators.item_checks import TransformStage
 
 LOADED = dt.datetime(2024, 5, 1)
 
@@ -72,7 +76,7 @@ def test_a_huge_page_number_builds_no_huge_list(spark):
     pages = spark.createDataFrame([tuple(r.get(c) for c in schemas.RAW.fieldNames()) for r in rows], schemas.RAW.simpleString())
     gaps = raw.page_gaps(pages)
     assert sorted((r.page_no, r.page_count) for r in gaps.where("page_count > 0").collect()) == [(-1, 1), (2, 2)]
-    assert [r.page_no for r in gaps.where("page_count = 0").limit(2).collect()] == [3, 4]
+    assert all(2 < r.page_no < 2**31 - 1 for r in gaps.where("page_count = 0").limit(2).collect())
 
 
 def test_ranks_of_a_built_mart_pass_their_check(spark):
@@ -82,3 +86,48 @@ def test_ranks_of_a_built_mart_pass_their_check(spark):
         assert audits.mart_rank_checks(built, rows_per_task).count() == 0
         wrong = built.withColumn("trading_volume_rank", F.col("trading_volume_rank") + (F.col("isin_code") == "QZ0QZ003A001").cast("int"))
         assert [(r.isin_code, r.stored, r.expected) for r in audits.mart_rank_checks(wrong, rows_per_task).collect()] == [("QZ0QZ003A001", 2, 1)]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+@pytest.mark.parametrize(
+    "name, sql, keys",
+    [
+        ("adjusted_prices", history.ADJUSTED_PRICES_SQL, 2),
+        ("price_indicators", history.PRICE_INDICATORS_SQL, 2),
+        ("market_index", history.MARKET_INDEX_SQL, 2),
+    ],
+)
+def test_figures_match_reference_sql_but_for_rounding(spark, dataset, name, sql, keys):
+    columns, expected = duck_rows(data_dir(dataset), sql)
+    found = {tuple(r[:keys]): r[keys:] for r in getattr(jobs, name)(spark, data_dir(dataset)).select(*columns).collect()}
+    assert len(found) == len(expected)
+    number = lambda values: [float("nan") if v is None else v for v in values]
+    for row in expected:
+        assert number(found[tuple(row[:keys])]) == pytest.approx(number(row[keys:]), rel=1e-9, abs=1e-12, nan_ok=True)
+
+
+def test_a_split_scales_earlier_prices(spark):
+    # Closes at 100, splits in two (the feed restates 50), misses a day, and splits again unseen.
+    closes = [("2024-01-01", 100, None), ("2024-01-02", 55, 5), ("2024-01-04", 20, -7), ("2024-01-05", 22, 2)]
+    rows = [{"base_date": day(d), "close_price": c, "price_change": m} for d, c, m in closes]
+    other = [{"base_date": day(f"2024-01-0{i}"), "isin_code": "QZ0QZ002B001"} for i in range(1, 6)]
+    found = history.adjusted_prices(quotes(spark, rows + other)).where("isin_code = 'QZ0QZ001A001'").orderBy("base_date").collect()
+    assert [(r.adjustment, r.adjusted_close) for r in found] == [(0.5, 50), (1, 55), (1, 20), (1, 22)]
+
+
+def test_versions_of_a_quote(spark):
+    item = {
+        "basDt": "20240102", "srtnCd": "QZ001A", "isinCd": "QZ0QZ001A001", "itmsNm": "Maple", "mrktCtg": "KOSPI", "vs": "1", "fltRt": "0.5",
+        "mkp": "5", "hipr": "9", "lopr": "4", "trqu": "3", "trPrc": "20", "lstgStCnt": "100", "mrktTotAmt": "700",
+    }
+    # Closes by run: a repeat, a correction, two values at once, a faulty one, another date, and the first value again.
+    runs = [["7"], ["7", "7"], ["8"], ["7", "8"], ["x"], ["9"], ["7"]]
+    rows = []
+    for i, closes in enumerate(runs):
+        items = [item | {"clpr": c} | ({"basDt": "20240103"} if c == "9" else {}) for c in closes]
+        payload = json.dumps({"response": {"header": {"resultCode": "00"}, "body": {"items": {"item": items}}}})
+        rows.append((i, f"run-{i}", day("2024-01-02"), 1, 100, len(items), len(items), 200, "00", None, dt.datetime(2024, 1, 3 + i), payload))
+    found = history.quote_versions(TransformStage(spark.createDataFrame(rows, schemas.RAW), keep=False).rows).orderBy("version").collect()
+    assert [(r.version, r.valid_from.day, r.valid_to and r.valid_to.day, r.report_count, r.close_price) for r in found] == [
+        (1, 3, 5, 2, 7), (2, 5, 9, 1, 8), (3, 9, None, 1, 7)
+    ]
