@@ -129,6 +129,9 @@ def nearest(
         near = np.flatnonzero(scores > 0)
         near = near[near != leave_out]
         found, cosines = np.append(found, near), np.append(cosines, scores[near])
+        if len(cosines) > k:  # only the k highest and their ties are worth sorting
+            high = cosines >= np.partition(cosines, -k)[-k]
+            found, cosines = found[high], cosines[high]
         best = np.lexsort((found, -cosines))[:k]
         found, cosines = found[best], cosines[best]
         begin, size = begin + size, 2 * size
