@@ -17,6 +17,7 @@ import json
 import unicodedata
 import zlib
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -68,6 +69,22 @@ def pre_token_starts(points: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(start)
 
 
+def _first_of_each(numbers: np.ndarray, count: int) -> np.ndarray:
+    """Where each of ``count`` numbers occurs first."""
+    first = np.zeros(count, np.int64)
+    first[numbers[::-1]] = np.arange(len(numbers))[::-1]
+    return first
+
+
+def _same_slices(points: np.ndarray, starts: np.ndarray, stops: np.ndarray, model: np.ndarray) -> bool:
+    """Whether each slice equals the one whose number ``model`` gives."""
+    lengths = stops - starts
+    if (lengths != lengths[model]).any():
+        return False
+    own = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+    return bool((points[own] == points[own + np.repeat(starts[model] - starts, lengths)]).all())
+
+
 def split_texts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Number the distinct pre-tokens of some texts: the numbers by position, their count per text, and the words."""
     joined = "\0".join([*texts, ""])
@@ -81,8 +98,11 @@ def split_texts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
     real = classes[starts] != EDGE
     starts, stops, hashes = starts[real], stops[real], hashes[real]
     numbers, distinct = pd.factorize(hashes)
-    first = np.zeros(len(distinct), np.int64)
-    first[numbers[::-1]] = np.arange(len(numbers))[::-1]
+    first = _first_of_each(numbers, len(distinct))
+    if not _same_slices(points, starts, stops, first[numbers]):
+        # Different words can have equal hashes; the words themselves decide then.
+        numbers, distinct = pd.factorize(np.array([joined[i:j] for i, j in zip(starts, stops)], object))
+        first = _first_of_each(numbers, len(distinct))
     counts = np.diff(np.append(0, np.searchsorted(starts, ends)))
     return numbers, counts, [joined[starts[i] : stops[i]] for i in first]
 
@@ -138,17 +158,22 @@ def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Merge neighbouring tokens, the pair of lowest rank first, until no pair is in the vocabulary."""
     if word in ranks:
         return [ranks[word]]
-    parts = [word[i : i + 1] for i in range(len(word))]
-    pairs = [ranks.get(a + b, np.inf) for a, b in zip(parts, parts[1:])]
-    while pairs and (least := min(pairs)) < np.inf:
-        i = pairs.index(least)
-        parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        del pairs[i]
-        if i < len(pairs):
-            pairs[i] = ranks.get(parts[i] + parts[i + 1], np.inf)
-        if i:
-            pairs[i - 1] = ranks.get(parts[i - 1] + parts[i], np.inf)
-    return [ranks[p] for p in parts]
+    size = len(word)
+    stops = list(range(1, size + 1))  # where the token that starts here ends; 0 where none starts
+    starts = list(range(-1, size))  # where the token that ends here starts
+    pairs = [(ranks[word[i : i + 2]], i, i + 2) for i in range(size - 1) if word[i : i + 2] in ranks]
+    heapify(pairs)
+    while pairs:
+        _, start, stop = heappop(pairs)
+        middle = stops[start]
+        if not 0 < middle < stop or stops[middle] != stop:
+            continue  # one of the two has been merged with another token since
+        stops[start], stops[middle], starts[stop] = stop, 0, start
+        if stop < size and (rank := ranks.get(word[start : stops[stop]])) is not None:
+            heappush(pairs, (rank, start, stops[stop]))
+        if start and (rank := ranks.get(word[starts[start] : stop])) is not None:
+            heappush(pairs, (rank, starts[start], stop))
+    return [ranks[word[i:stop]] for i, stop in enumerate(stops) if stop]
 
 
 def _reassemble(blocks: pd.DataFrame, encoded: pd.DataFrame) -> pd.DataFrame:
