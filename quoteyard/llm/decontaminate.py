@@ -6,6 +6,10 @@ within k of one diagonal. So q-grams shared by a document and a passage are
 counted in overlapping diagonal bands; only regions that reach the bound are
 verified, by an alignment that fills a band of the edit table.
 
+Texts are searched in overlapping segments, of which equal ones count once, and
+q-grams that are frequent on both sides are paired in blocks of bounded size. So
+long runs of one character take no more memory than other text.
+
 Documents are only mapped, never shuffled. The benchmark is sent to them in
 blocks of bounded size, one pass over the documents each.
 """
@@ -31,6 +35,10 @@ EDIT_RATE = 0.06
 PASSAGE, STEP = 96, 16
 # Items shorter than this many bytes are too common to tell anything and are not searched.
 SHORTEST = 30
+# Bytes of text that are searched together, and how far they reach into the next ones: more than a passage with its edits.
+SEGMENT, OVERLAP = 1 << 12, 256
+# Places of equal q-grams in a segment and the benchmark that are paired at a time, about.
+MOST_PAIRS = 1 << 20
 # Bytes of benchmark text in one block.
 BLOCK_BYTES = 4 << 20
 _TABLE_BITS = 20
@@ -73,7 +81,7 @@ class PassageIndex:
     present: np.ndarray  # whether a slot holds a q-gram
     grams: np.ndarray  # sorted, distinct
     first: np.ndarray  # where each q-gram's occurrences start in the next
-    place: np.ndarray
+    occurrences: np.ndarray  # number of the q-gram times the length of data, plus the place; sorted
 
 
 def index_passages(items: list[tuple[int, str]]) -> PassageIndex:
@@ -110,7 +118,7 @@ def index_passages(items: list[tuple[int, str]]) -> PassageIndex:
         present,
         distinct,
         np.append(first, len(every)),
-        place.astype(np.int32),
+        np.repeat(np.arange(len(distinct)), np.diff(np.append(first, len(every)))) * len(joined) + place,
     )
 
 
@@ -119,47 +127,73 @@ def _runs(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
-def banded_alignment(passage: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, int]:
-    """Fewest edits that turn the passage into some part of the region, and that part's end; ``budget + 1`` if more are needed.
+def banded_alignment(passage: bytes, regions: list[bytes], budget: int) -> tuple[int, int, int]:
+    """Fewest edits that turn the passage into some part of a region, the number of that region, and the part's end.
 
-    The region starts where the passage may start at the earliest, so only a
-    band of the table, as wide as the region is longer than the passage, is filled.
+    The edits are ``budget + 1`` if more are needed. Each region starts where the
+    passage may start at the earliest, so only a band of the table, as wide as the
+    region is longer than the passage, is filled. All regions are aligned at once.
     """
-    width = max(len(region) - len(passage), 0) + 2 * budget + 1
-    padded = np.full(len(passage) + width + budget, -1, np.int16)
-    padded[budget : budget + len(region)] = region[: len(padded) - budget]
-    steps = np.arange(width)
-    row = np.zeros(width, np.int64)  # row[j]: edits of the passage so far against text that ends at place i + j - budget
+    width = max(max(map(len, regions)) - len(passage), 0) + 2 * budget + 1
+    padded = np.full((len(regions), len(passage) + width + budget), -1, np.int16)
+    for line, region in zip(padded, regions):
+        line[budget : budget + len(region)] = np.frombuffer(region, np.uint8)[: len(line) - budget]
+    steps = np.arange(width, dtype=np.int16)
+    # rows[r, j]: edits of the passage so far against text of region r that ends at place i + j - budget
+    rows = np.zeros((len(regions), width), np.int16)
+    below = np.full_like(rows, budget + 2)
     for i, byte in enumerate(passage):
-        below = np.append(row[1:], budget + 1) + 1
-        row = np.minimum(row + (padded[i : i + width] != byte), below)
-        row = np.minimum.accumulate(row - steps) + steps
-        if row.min() > budget:
-            return budget + 1, 0
-    end = int(row.argmin())
-    return int(row[end]), end + len(passage) - budget
+        np.add(rows[:, 1:], 1, out=below[:, :-1])
+        rows = np.minimum(rows + (padded[:, i : i + width] != byte), below)
+        rows = np.minimum.accumulate(rows - steps, axis=1) + steps
+        if rows.min() > budget:
+            return budget + 1, 0, 0
+    number, end = divmod(int(rows.argmin()), width)
+    return int(rows[number, end]), number, end + len(passage) - budget
 
 
-def _regions(index: PassageIndex, grams: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """Passages and ranges of diagonals that share enough q-grams with the text."""
+def _known_grams(index: PassageIndex, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of a text whose q-gram the index holds, and the numbers of those q-grams."""
     hits = np.flatnonzero(index.present[_slot(grams)])
-    if not len(hits):
-        return
     at = np.searchsorted(index.grams, grams[hits])
     real = at < len(index.grams)
-    real[real] = index.grams[at[real]] == grams[hits][real]
-    hits, at = hits[real], at[real]
-    if not len(hits):
+    real[real] = index.grams[at[real]] == grams[hits[real]]
+    return hits[real], at[real]
+
+
+def _tally(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys, all under ``size``, that occur in themselves or one below, and how often."""
+    if size > 8 * len(keys):
+        return np.unique(np.concatenate([keys, keys + 1]), return_counts=True)
+    counts = np.bincount(keys, minlength=size)
+    counts[1:] += counts[:-1].copy()
+    found = np.flatnonzero(counts)
+    return found, counts[found]
+
+
+def _regions(index: PassageIndex, hits: np.ndarray, at: np.ndarray, first: np.ndarray, last: np.ndarray, low: int, high: int) -> Iterator[tuple[int, int, int]]:
+    """Passages that start from ``low`` to ``high`` and ranges of diagonals that share enough q-grams with a segment.
+
+    ``first`` and ``last`` delimit the occurrences of each q-gram ``at`` that are looked at.
+    """
+    counts = last - first
+    if counts.sum() > MOST_PAIRS and high - low > STEP:
+        middle = (low + high) // 2
+        base = at * len(index.data) + middle
+        reach = np.clip(np.searchsorted(index.occurrences, base + 2 * PASSAGE), first, last)
+        yield from _regions(index, hits, at, first, reach, low, middle)
+        yield from _regions(index, hits, at, np.clip(np.searchsorted(index.occurrences, base), first, last), last, middle, high)
         return
-    counts = index.first[at + 1] - index.first[at]
-    place = index.place[_runs(index.first[at], counts)].astype(np.int64)
+    place = index.occurrences[_runs(first, counts)] - np.repeat(at, counts) * len(index.data)
     hits = np.repeat(hits, counts)
     passages, diagonals = [], []
     for own in (slice(0, index.side_by_side), slice(index.side_by_side, None)):
         # Passages of one kind start and stop in the same order, so those around a q-gram are a run.
-        low = np.searchsorted(index.stops[own], place + Q)
-        counts = np.maximum(np.searchsorted(index.starts[own], place, "right") - low, 0)
-        passages.append(_runs(low + own.start, counts))
+        starts = index.starts[own]
+        begin, end = np.searchsorted(starts, [low, high])
+        from_ = np.maximum(np.searchsorted(index.stops[own], place + Q), begin)
+        counts = np.maximum(np.minimum(np.searchsorted(starts, place, "right"), end) - from_, 0)
+        passages.append(_runs(from_ + own.start, counts))
         diagonals.append(np.repeat(hits - place, counts) + index.starts[passages[-1]])
     passage, diagonal = np.concatenate(passages), np.concatenate(diagonals)
     if not len(passage):
@@ -167,56 +201,83 @@ def _regions(index: PassageIndex, grams: np.ndarray) -> Iterator[tuple[int, int,
     # Bands of twice the needed width that overlap by half hold every range of that width.
     width = 2 * index.budgets[passage] + 1
     band = (diagonal + (1 << 40)) // width
-    low, size = band.min(), band.max() - band.min() + 2
-    keys = np.concatenate([passage * size + band - low, passage * size + band - low + 1])
-    found, shared = np.unique(keys, return_counts=True)
-    enough = shared >= index.bounds[found // size]
+    least, size = band.min(), band.max() - band.min() + 2
+    present = np.flatnonzero(np.bincount(passage - passage.min())) + passage.min()
+    rank = np.zeros(present[-1] - present[0] + 1, np.int64)
+    rank[present - present[0]] = np.arange(len(present))
+    keys = rank[passage - present[0]] * size + band - least
+    found, shared = _tally(keys, len(present) * int(size))
+    enough = shared >= index.bounds[present[found // size]]
     for key in found[enough]:
-        owner, last = divmod(int(key), int(size))
+        owner, number = int(present[key // size]), int(key % size)
         step = 2 * int(index.budgets[owner]) + 1
-        start = (last + int(low) - 1) * step - (1 << 40)
+        start = (number + int(least) - 1) * step - (1 << 40)
         yield owner, start, start + 2 * step
 
 
-def _fewest_edits(passage: bytes, region: bytes, budget: int) -> tuple[int, int]:
-    exact = region.find(passage)
-    if exact >= 0:
-        return 0, exact + len(passage)
-    return banded_alignment(np.frombuffer(passage, np.uint8), np.frombuffer(region, np.uint8), budget)
+def _segments(index: PassageIndex, raw: bytes) -> Iterator[tuple[int, bytes, Iterator[tuple[int, int, int]]]]:
+    """Where each segment of a text starts, its bytes, and the regions in it; of equal segments only the first."""
+    hits, at = _known_grams(index, _grams(np.frombuffer(raw, np.uint8)))
+    seen = set()
+    for number in np.unique(np.concatenate([hits, np.maximum(hits - OVERLAP, 0)]) // SEGMENT).tolist():
+        begin = number * SEGMENT
+        segment = raw[begin : begin + SEGMENT + OVERLAP]
+        if segment in seen:
+            continue
+        seen.add(segment)
+        own = slice(*np.searchsorted(hits, [begin, begin + len(segment) - Q + 1]))
+        yield begin, segment, _regions(index, hits[own] - begin, at[own], index.first[at[own]], index.first[at[own] + 1], 0, len(index.data))
+
+
+def _fewest_edits(passage: bytes, regions: list[bytes], budget: int) -> tuple[int, int, int]:
+    """As ``banded_alignment``, which only regions without the passage itself need."""
+    for number, region in enumerate(regions):
+        exact = region.find(passage)
+        if exact >= 0:
+            return 0, number, exact + len(passage)
+    return banded_alignment(passage, regions, budget)
+
+
+def _best_places(index: PassageIndex, raw: bytes) -> dict[int, tuple[int, int]]:
+    """The fewest edits with which a text holds each passage that it holds, and where that place ends."""
+    best: dict[int, tuple[int, int]] = {}
+    for offset, segment, regions in _segments(index, raw):
+        for owner, own in groupby(regions, key=lambda region: region[0]):
+            begin, stop, budget = int(index.starts[owner]), int(index.stops[owner]), int(index.budgets[owner])
+            least = best[owner][0] if owner in best else budget + 1
+            if not least:
+                continue
+            places: dict[bytes, int] = {}  # equal regions are looked at once
+            for _, low, high in own:
+                start = max(low - budget, 0)
+                places.setdefault(segment[start : high + stop - begin + budget], start)
+            edits, number, end = _fewest_edits(index.data[begin:stop], list(places), budget)
+            if edits < least:
+                best[owner] = edits, offset + list(places.values())[number] + end
+    return best
 
 
 def find_passages(index: PassageIndex, text: str | None) -> Iterator[dict]:
     """A match for each benchmark item of which the text holds at least one passage."""
     raw = normalise(text) if text else b""
-    data = np.frombuffer(raw, np.uint8)
-    if len(data) < Q or not len(index.items):
+    if len(raw) < Q or not len(index.items):
         return
     covered: dict[int, np.ndarray] = {}  # which bytes of an item were found
     matches: dict[int, dict] = {}
-    for owner, regions in groupby(_regions(index, _grams(data)), key=lambda region: region[0]):
-        begin, stop, budget = int(index.starts[owner]), int(index.stops[owner]), int(index.budgets[owner])
+    for owner, (edits, end) in sorted(_best_places(index, raw).items()):
+        begin, stop = int(index.starts[owner]), int(index.stops[owner])
         number = int(np.searchsorted(index.edges, begin, "right")) - 1
         offset, size = int(index.edges[number]), int(index.edges[number + 1] - index.edges[number])
         known = covered.setdefault(number, np.zeros(size, bool))[begin - offset : stop - offset]
         if known.all():
             continue
-        edits, end = budget + 1, 0
-        for _, low, high in regions:
-            start = max(low - budget, 0)
-            found, at = _fewest_edits(index.data[begin:stop], raw[start : high + stop - begin + budget], budget)
-            if found < edits:
-                edits, end = found, start + at
-            if not edits:
-                break
-        if edits > budget:
-            continue
         start = max(end - (stop - begin), 0)
         counted = edits
         if edits and known.any():
             # Only edits in bytes that no other passage covers are new; no passage lies inside another, so these are one run.
             new = np.flatnonzero(~known)
             piece = index.data[begin + int(new[0]) : begin + int(new[-1]) + 1]
-            counted = _fewest_edits(piece, raw[max(start + int(new[0]) - 2 * edits, 0) : end], edits)[0]
+            counted = _fewest_edits(piece, [raw[max(start + int(new[0]) - 2 * edits, 0) : end]], edits)[0]
         match = matches.setdefault(int(index.items[number]), {"matched_bytes": 0, "item_bytes": size, "edits": 0, "start": start, "end": end})
         match["matched_bytes"] += int((~known).sum())
         match["edits"] += counted
