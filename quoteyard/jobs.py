@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteyard.operators import audits, history, item_checks, items, mart, raw, raw_checks, reports, triage
+from quoteyard.operators import audits, co_movement, history, item_checks, items, mart, raw, raw_checks, reports, triage
 from quoteyard.operators.item_checks import TransformStage
 from quoteyard.operators.raw import distinct_pages
 from quoteyard.plans import backfill as bf, daily, dates, ingest, publish
@@ -142,6 +142,11 @@ def market_index(spark: SparkSession, root: str) -> DataFrame:
     return history.market_index(Tables(spark, root).stock_prices())
 
 
+def co_movers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten instruments whose returns move most closely with those of each instrument."""
+    return co_movement.co_movers(Tables(spark, root).stock_prices())
+
+
 def quote_versions(spark: SparkSession, root: str) -> DataFrame:
     """Every version of a quote that the collections reported, and when it held."""
     return history.quote_versions(TransformStage(Tables(spark, root).quote_pages()).rows)

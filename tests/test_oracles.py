@@ -7,7 +7,7 @@ import pytest
 
 from conftest import assert_matches_sql, data_dir
 from quoteyard import jobs
-from quoteyard.operators import audits, history, mart, raw, raw_checks, reports
+from quoteyard.operators import audits, co_movement, history, mart, raw, raw_checks, reports
 from quoteyard.plans import dates, publish
 from quoteyard.sources.tables import read_table
 
@@ -53,6 +53,7 @@ ORACLES = {
     "mart_upsert": (jobs.mart_upsert, publish.mart_upsert_sql(mart.DAILY_RANKINGS_SQL)),
     "instrument_history": (jobs.instrument_history, history.INSTRUMENT_HISTORY_SQL),
     "period_bars": (jobs.period_bars, history.PERIOD_BARS_SQL),
+    "co_movers": (jobs.co_movers, co_movement.CO_MOVERS_SQL),
     "raw_append": (jobs.raw_append, raw.RAW_APPEND_SQL),
     "stream_raw_append": (jobs.stream_raw_append, raw.RAW_APPEND_SQL),
     "load_corrections": (lambda spark, root: audits.load_corrections(read_table(spark, root, "stock_prices")), audits.LOAD_CORRECTIONS_SQL),
