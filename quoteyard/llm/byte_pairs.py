@@ -81,8 +81,14 @@ def _same_slices(points: np.ndarray, starts: np.ndarray, stops: np.ndarray, mode
     lengths = stops - starts
     if (lengths != lengths[model]).any():
         return False
-    own = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-    return bool((points[own] == points[own + np.repeat(starts[model] - starts, lengths)]).all())
+    shifts, ends = starts[model] - starts, np.cumsum(lengths)
+    # About PART_CHARS characters are compared at a time, however long the text is.
+    for part in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(ends // PART_CHARS)) + 1):
+        size = lengths[part]
+        own = np.repeat(starts[part] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        if (points[own] != points[own + np.repeat(shifts[part], size)]).any():
+            return False
+    return True
 
 
 def split_texts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
