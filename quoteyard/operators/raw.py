@@ -138,6 +138,16 @@ def first_arrivals(pages: DataFrame) -> DataFrame:
     )
 
 
+def of_same_dates(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """Stored pages of the dates that the arriving pages have.
+
+    The dates, as many as the calendar has at most, become a plain filter, so
+    other partitions of the stored table are not read.
+    """
+    dates = [row[0] for row in arriving.select("requested_base_date").distinct().collect()]
+    return stored.where(F.col("requested_base_date").isin(dates))
+
+
 def new_pages(arriving: DataFrame, stored: DataFrame) -> DataFrame:
     """First arrivals whose page key is not stored yet (the stored copy wins)."""
     return first_arrivals(arriving).join(stored.select(*schemas.RAW_KEY), schemas.RAW_KEY, "left_anti")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quoteyard import schemas
 from quoteyard.operators import triage
-from quoteyard.operators.raw import new_pages
+from quoteyard.operators.raw import new_pages, of_same_dates
 from quoteyard.operators.raw_checks import BATCH_RULES, PAGE_RULES, batch_checks, page_checks
 from quoteyard.sources.tables import stored_table
 
@@ -140,7 +140,8 @@ def raw_append(spark: SparkSession, arriving: DataFrame, raw_path: str) -> tuple
     key, the first arrival (by collected_at, then response_id) wins, and a key
     already stored is never written again. Returns (pages saved per run, the
     stored table read back)."""
-    fresh = new_pages(arriving, stored_table(spark, raw_path, schemas.RAW)).checkpoint()
+    stored = of_same_dates(stored_table(spark, raw_path, schemas.RAW), arriving)
+    fresh = new_pages(arriving, stored).checkpoint()
     if fresh.limit(1).count() > 0:
         fresh.hint("rebalance", F.col("requested_base_date")).write.mode("append").partitionBy("requested_base_date").parquet(raw_path)
     saved = fresh.groupBy(*schemas.RUN_KEY).agg(F.count(F.lit(1)).alias("pages_saved")).checkpoint()

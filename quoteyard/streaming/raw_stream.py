@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteyard import schemas
-from quoteyard.operators.raw import new_pages
+from quoteyard.operators.raw import new_pages, of_same_dates
 from quoteyard.sources.tables import stored_table
 
 RAW_COLUMNS = [f.name for f in schemas.RAW.fields]
@@ -33,7 +33,8 @@ def file_source(spark: SparkSession, path: str, schema, max_files_per_trigger: i
 
 
 def append_batch(spark: SparkSession, batch: DataFrame, raw_path: str) -> None:
-    fresh = new_pages(batch.select(*RAW_COLUMNS), stored_table(spark, raw_path, schemas.RAW)).cache()
+    stored = of_same_dates(stored_table(spark, raw_path, schemas.RAW), batch)
+    fresh = new_pages(batch.select(*RAW_COLUMNS), stored).cache()
     if fresh.limit(1).count() > 0:
         fresh.hint("rebalance", F.col("requested_base_date")).write.mode("append").partitionBy("requested_base_date").parquet(raw_path)
     fresh.unpersist()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from quoteyard import schemas
-from quoteyard.operators.raw import distinct_pages
+from quoteyard.operators.raw import distinct_pages, of_same_dates
 from quoteyard.plans import ingest
 from quoteyard.sources.tables import read_table
 from quoteyard.streaming.ingest_stream import stream_ingest_runs
@@ -82,3 +82,16 @@ def test_a_run_stopped_between_its_pages_is_kept_in_the_end(spark):
             receipts = stream_ingest_runs(spark, landing + "/*", stored, out, os.path.join(out, "checkpoint"))
             seen.append([(r.status, r.raw_page_count) for r in receipts.collect()])
         assert seen == [[("failed", 0)], [("kept", 3)]]
+
+
+def test_arriving_pages_are_compared_with_their_own_dates_only(spark, tmp_path):
+    stored = distinct_pages(read_table(spark, data_dir("sf0.001"), "quote_pages"))
+    stored.coalesce(1).write.partitionBy("requested_base_date").parquet(str(tmp_path / "raw"))
+    first = stored.agg(F.min("requested_base_date")).first()[0]
+    arriving = stored.where(F.col("requested_base_date") == first)
+    read = of_same_dates(spark.read.schema(schemas.RAW).parquet(str(tmp_path / "raw")), arriving)
+    files = {r[0] for r in read.select(F.input_file_name()).distinct().collect()}
+    assert len(files) == 1 and f"requested_base_date={first}" in files.pop()
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "requested_base_date" in plan.split("PartitionFilters: ")[1].split("PushedFilters")[0]
+    assert of_same_dates(stored, stored.limit(0)).count() == 0
