@@ -20,6 +20,7 @@ from quoteyard import schemas
 from quoteyard.operators import triage
 from quoteyard.operators.raw import new_pages, of_same_dates
 from quoteyard.operators.raw_checks import BATCH_RULES, PAGE_RULES, batch_checks, page_checks
+from quoteyard.session import shared_dir
 from quoteyard.sources.tables import stored_table
 
 log = logging.getLogger(__name__)
@@ -48,7 +49,9 @@ def judge_runs(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
         .agg(F.min_by("outcome", F.struct("page_no", "request_id")).alias("transport_failure"))
     )
     clean = t.join(failing.select("run_id"), "run_id", "left_anti")
-    pages = triage.raw_envelope(responses, triaged=clean)
+    # Stored, as every check below reads them.
+    shared_dir(responses.sparkSession)
+    pages = triage.raw_envelope(responses, triaged=clean).checkpoint()
 
     page_v = (
         page_checks(pages)
