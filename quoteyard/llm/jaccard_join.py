@@ -8,6 +8,11 @@ each cluster keeps the union of its tokens, and a set is only compared with the
 members of clusters whose union it overlaps enough. Clusters grow by one link a
 member, so a cloud of near copies never becomes all its pairs. Links of all
 groups are joined into connected components.
+
+No task gets a whole large group. It is dealt into blocks of bounded size, each
+with the group's pivot, one of its sets, added. Sets that this leaves unconnected
+with the pivot are then compared with every block. In a cloud of near copies these
+are few.
 """
 
 from __future__ import annotations
@@ -17,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteyard.llm.components import connected
@@ -33,6 +38,8 @@ COLUMNS = 1 << 14
 OPENED = 64
 # Shingles that are min-hashed at a time in one document.
 PART = 1 << 12
+# Bytes of tokens and matrix rows that one task links, about; the second comparison takes twice as many.
+BLOCK_BYTES = 1 << 25
 
 
 @functools.cache
@@ -75,16 +82,21 @@ def _group_keys(tokens: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def _name(tokens: np.ndarray) -> int:
+    """What a set is known by: the sum of its mixed tokens and its size."""
+    return int(mix(np.array([mix(tokens).sum(dtype=np.uint64) + np.uint64(len(tokens))])).view(np.int64)[0])
+
+
 def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = []
+        sizes, names, keys = [], [], []
         for text in batch["text"]:
             tokens = shingles(text)
-            # A set is known by the sum of its mixed tokens and its size.
-            own = mix(np.array([mix(tokens).sum(dtype=np.uint64) + np.uint64(len(tokens))])).view(np.int64)[0] if len(tokens) else None
-            rows.append((len(tokens), own, _group_keys(tokens) if len(tokens) else []))
-        described = pd.DataFrame(rows, columns=["n_shingles", "own", "keys"])
-        yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "n_shingles": described["n_shingles"], "own": described["own"].astype("Int64"), "keys": described["keys"]})
+            sizes.append(len(tokens))
+            names.append(_name(tokens) if len(tokens) else None)
+            keys.append(_group_keys(tokens) if len(tokens) else [])
+        # Named as nullable from the start: by way of floats, names would lose their last digits.
+        yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "n_shingles": sizes, "own": pd.array(names, "Int64"), "keys": keys})
 
 
 def link_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -129,15 +141,45 @@ def link_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
 
 
 def _link_group(group: pd.DataFrame) -> pd.DataFrame:
-    own = group["own"].to_numpy()
-    links = link_sets([np.frombuffer(t, np.uint64) for t in group["tokens"]])
+    sets = [np.frombuffer(t, np.uint64) for t in group["tokens"]]
+    # Where an id has several texts, only one of them is the set that was asked for.
+    right = [i for i, (own, tokens) in enumerate(zip(group["own"], sets, strict=True)) if own == _name(tokens)]
+    own = group["own"].to_numpy()[right]
+    links = link_sets([sets[i] for i in right])
     return pd.DataFrame({"a": own[[a for a, _ in links]], "b": own[[b for _, b in links]]}, dtype="int64")
 
 
-def group_similar(documents: DataFrame) -> DataFrame:
+def _blocks(n_bytes: Column, block_bytes: int) -> Column:
+    return F.ceil(n_bytes / block_bytes).cast("int")
+
+
+def _numbers(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
+
+
+def _unconnected(spread: DataFrame, roots: DataFrame, block_bytes: int) -> DataFrame:
+    """``own``, ``group``, ``block`` and ``part`` of the comparisons left in large groups.
+
+    ``spread`` holds the members of these groups with their blocks, ``roots`` the
+    components known. Members outside their pivot's component are dealt into
+    parts, and every part meets every block of its group.
+    """
+    rooted = spread.join(roots.withColumnRenamed("node", "own"), "own", "left").withColumn("root", F.coalesce("root", "own"))
+    pivots = rooted.where("own = `group`").select("group", F.col("root").alias("pivot"))
+    apart = rooted.join(pivots, "group").where("root != pivot")
+    parts = apart.groupBy("group").agg(_blocks(F.sum("n_bytes"), block_bytes).alias("parts"))
+    part = F.pmod(F.xxhash64("own"), "parts").cast("int")
+    left = apart.join(parts, "group").select("own", "group", F.explode(_numbers(F.col("blocks"))).alias("block"), part.alias("part"))
+    right = spread.join(parts, "group").select("own", "group", "block", F.explode(_numbers(F.col("parts"))).alias("part"))
+    return left.unionByName(right).distinct()
+
+
+def group_similar(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id of the documents reachable by links.
 
-    Null texts and those without words have no shingles and stand alone.
+    Null texts and those without words have no shingles and stand alone. Repeated
+    rows give repeated rows, an empty table an empty one. ``block_bytes`` sets how
+    much of a group one task links, and has no effect on the result.
     """
 
     @F.pandas_udf("binary")
@@ -147,15 +189,28 @@ def group_similar(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text")
     shared_dir(documents.sparkSession)
     described = texts.mapInPandas(_describe, "doc_id long, n_shingles long, own long, keys array<long>").checkpoint()
-    keyed = described.where("own is not null").select("own", F.explode("keys").alias("key"))
+    keyed = described.where("own is not null").select("own", "n_shingles", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("own").alias("group"), F.max("own").alias("last")).where("`group` != last").select("key", "group")
-    members = keyed.join(shared, "key").select("own", "group").distinct()
+    members = keyed.join(shared, "key").select("own", "group", (F.col("n_shingles") * 8 + COLUMNS).alias("n_bytes")).distinct().checkpoint()
     sets = described.where("own is not null").groupBy("own").agg(F.min("doc_id").alias("first"))
-    # One document of each set that may be similar to another gives its text.
-    wanted = members.groupBy("own").agg(F.collect_set("group").alias("groups")).join(sets, "own")
-    fetched = wanted.join(texts, F.col("first") == F.col("doc_id")).select("own", "groups", tokens("text").alias("tokens"))
-    links = fetched.select("own", F.explode("groups").alias("group"), "tokens").groupBy("group").applyInPandas(_link_group, "a long, b long")
-    roots = connected(links)
+
+    def link(places: DataFrame) -> DataFrame:
+        """Links between the sets of each place: a group, or a block and a part of it."""
+        # One document of each set gives its text.
+        wanted = places.groupBy("own").agg(F.collect_list(F.struct("group", "block", "part")).alias("places")).join(sets, "own")
+        fetched = wanted.join(texts, F.col("first") == F.col("doc_id")).select("own", "places", tokens("text").alias("tokens"))
+        placed = fetched.select("own", F.explode("places").alias("place"), "tokens")
+        return placed.groupBy("place").applyInPandas(_link_group, "a long, b long")
+
+    large = members.groupBy("group").agg(_blocks(F.sum("n_bytes"), block_bytes).alias("blocks")).where("blocks > 1").checkpoint()
+    dealt = members.join(large, "group", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("own"), "blocks").cast("int"))
+    # The pivot, whose name the group bears, goes to every block.
+    block = F.explode(F.when(F.col("own") == F.col("group"), _numbers(F.col("blocks"))).otherwise(F.array("block")))
+    roots = connected(link(dealt.select("own", "group", block.alias("block"), F.lit(0).alias("part"))))
+    if not large.isEmpty():
+        more = link(_unconnected(dealt.where("blocks > 1"), roots, block_bytes))
+        roots = connected(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
     least = roots.join(sets, roots["node"] == sets["own"]).groupBy("root").agg(F.min("first").alias("component_id"))
     components = roots.join(least, "root").select(F.col("node").alias("own"), "component_id")
     copies = sets.join(components, "own", "left").select("own", F.coalesce("component_id", "first").alias("component_id"))

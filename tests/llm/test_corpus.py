@@ -140,8 +140,13 @@ def test_benchmark_quotes_are_found_wherever_they_start():
     assert (match["matched_bytes"], match["item_bytes"], match["edits"]) == (len(item), len(item), 1)
 
 
-def test_similar_documents_equal_all_pairs(spark):
+@pytest.mark.parametrize("block_bytes", [jaccard_join.BLOCK_BYTES, 50_000])
+def test_similar_documents_equal_all_pairs(spark, block_bytes):
     texts = []
+    # A chain of near copies, of which the first and the last are not similar, and a looser cloud around it.
+    chain = prose(70, 100).split()
+    for i in range(0, 60, 2):
+        texts += [" ".join(prose(71, 100).split()[:i] + chain[i:]), " ".join([*chain[:90], *prose(100 + i, 12 + i % 30).split()])]
     for i in range(12):
         words = prose(i, 80).split()
         texts += [" ".join(words), " ".join(words).upper(), " ".join(words[:-6]), " ".join(words[: 40 + i])]
@@ -153,10 +158,17 @@ def test_similar_documents_equal_all_pairs(spark):
             for b, other in enumerate(sets):
                 if one and other and 100 * len(one & other) >= 75 * len(one | other):
                     root[a] = root[b] = min(root[a], root[b])
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.group_similar(table(spark, texts)).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.group_similar(table(spark, texts), block_bytes).collect()}
     assert found == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_similar_documents_of_repeated_ids_and_empty_tables(spark):
+    rows = [(1, prose(1)), (1, prose(1)), (1, prose(2)), (2, prose(2) + " more"), (3, prose(1) + " more"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((r.doc_id, r.component_id) for r in jaccard_join.group_similar(docs).collect()) == [(1, 1)] * 3 + [(2, 1), (3, 1), (4, 4)]
+    assert jaccard_join.group_similar(docs.where("doc_id = 9")).count() == 0
+
+
 @pytest.mark.parametrize("most_phrases", [repeats.MOST_PHRASES, 1])
 def test_repeated_passages_equal_a_count_of_all(spark, monkeypatch, most_phrases):
     monkeypatch.setattr(repeats.find_repeats, "__defaults__", (most_phrases,))
