@@ -102,8 +102,9 @@ def _row(data: bytes) -> dict:
 
 def _is_whole(data: bytes) -> bool:
     """False while a payload that itself holds the text between records is not yet complete."""
-    head, end, body = data.partition(b"\r\n\r\n")
-    return not end or (_length(_parse(head)) or 0) <= len(body)
+    # A payload that starts with that text leaves its headers without the blank line after them.
+    head, _, body = data.partition(b"\r\n\r\n")
+    return (_length(_parse(head)) or 0) <= len(body)
 
 
 def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
