@@ -8,18 +8,26 @@ from pyspark.sql import functions as F
 from quoteyard.session import shared_dir
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node of ``a`` has one edge and is no other node's ``b``."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    roles = ends.groupBy("node").agg((F.sum("up") + F.max("down")).alias("roles"))
+    return (roles.agg(F.max("roles")).first()[0] or 0) <= 1
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` (smallest node of its component) for every node of the columns ``a`` and ``b``.
 
     In turn, each node links its larger neighbours, then its smaller ones, to
-    the smallest neighbour known, until nothing changes. Rounds grow with the
-    logarithm of a component's size. Each round is written to the checkpoint
-    folder, so a lost executor costs one round at most.
+    the smallest neighbour known, until every component is a star around its
+    smallest node. Rounds grow with the logarithm of a component's size. Each
+    round is written to the checkpoint folder, so a lost executor costs one
+    round at most.
     """
     shared_dir(links.sparkSession)
     edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    state = None
-    while True:
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -27,8 +35,4 @@ def connected(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))
         edges = small.where("a != b").distinct().checkpoint()
-        now = edges.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(a, b))")).first()
-        if now == state:
-            break
-        state = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())

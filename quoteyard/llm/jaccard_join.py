@@ -5,8 +5,8 @@ agree in a key made of four minimum hashes are put into one group; with KEYS
 such keys a pair at the threshold shares none in about one of 10**10 cases.
 Inside a group a token-group matrix finds the links: similar sets form clusters,
 each cluster keeps the union of its tokens, and a set is only compared with the
-members of clusters whose union it overlaps enough. Clusters grow by one link a
-member, so a cloud of near copies never becomes all its pairs. Links of all
+members of clusters whose union it overlaps enough. Every member is then linked with
+one of its cluster, so a cloud of near copies never becomes all its pairs. Links of all
 groups are joined into connected components.
 
 No task gets a whole large group. It is dealt into blocks of bounded size, each
@@ -34,8 +34,8 @@ PERCENT = 75
 KEYS, HASHES_PER_KEY = 60, 4
 # Columns of the token-group matrix; tokens that share one only loosen the bound.
 COLUMNS = 1 << 14
-# Members of an opened cluster that are compared at a time.
-OPENED = 64
+# Members of an opened cluster that are compared at first, and at a time at most.
+OPENED, MOST_OPENED = 64, 1 << 10
 # Shingles that are min-hashed at a time in one document.
 PART = 1 << 12
 # Bytes of tokens and matrix rows that one task links, about; the second comparison takes twice as many.
@@ -99,45 +99,58 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "n_shingles": sizes, "own": pd.array(names, "Int64"), "keys": keys})
 
 
-def link_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links between similar sets, as many as are needed to connect all that are linked."""
+def cluster_sets(sets: list[np.ndarray]) -> list[list[int]]:
+    """Places of the sets, put together where links connect them."""
+    if not sets:
+        return []
+    known, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    sizes = np.array([len(tokens) for tokens in sets])
+    numbered = np.split(numbers, np.cumsum(sizes)[:-1])
+    # 1 for the tokens of the set at hand.
+    held = np.zeros(len(known), np.int32)
     clusters: list[list[int]] = []
-    unions = np.zeros((16, COLUMNS), bool)
-    links = []
-    for i in sorted(range(len(sets)), key=lambda i: len(sets[i])):
-        tokens = sets[i]
-        columns = (tokens % np.uint64(COLUMNS)).astype(np.int64)
-        # A partner shares 75 % of the union, so at least 75 % of this set.
-        bound = unions[: len(clusters), columns].sum(axis=1) * 100 >= PERCENT * len(tokens)
+    smallest: list[int] = []
+    # A row for each token column, so that one set's tokens are read as whole rows.
+    unions = np.zeros((min(COLUMNS, len(known)), 16), bool)
+    for i in np.argsort(sizes, kind="stable").tolist():
+        tokens = numbered[i]
+        held[tokens] = 1
+        columns = tokens % COLUMNS
+        # A partner has 75 % of this set's size at least. Similar sets share 75 parts in 175 of their sizes' sum.
+        partner = np.maximum(100 * np.array(smallest, np.int64), PERCENT * len(tokens))
+        overlap = unions[columns, : len(clusters)].sum(axis=0, dtype=np.int64)
+        bound = 100 * (100 + PERCENT) * overlap >= PERCENT * (100 * len(tokens) + partner)
         linked = []
-        for c in np.flatnonzero(bound):
-            for begin in range(0, len(clusters[c]), OPENED):
-                members = clusters[c][begin : begin + OPENED]
-                held = np.concatenate([sets[m] for m in members])
-                at = np.minimum(np.searchsorted(tokens, held), len(tokens) - 1)
-                sizes = np.array([len(sets[m]) for m in members])
-                shared = np.add.reduceat((tokens[at] == held).astype(np.int64), np.append(0, np.cumsum(sizes)[:-1]))
-                similar = np.flatnonzero(100 * shared >= PERCENT * (len(tokens) + sizes - shared))
-                if len(similar):
-                    links.append((i, members[similar[0]]))
-                    linked.append(int(c))
+        for c in np.flatnonzero(bound).tolist():
+            begin, opened = 0, OPENED
+            while begin < len(clusters[c]):
+                members = clusters[c][begin : begin + opened]
+                own = sizes[members]
+                shared = np.add.reduceat(held[np.concatenate([numbered[m] for m in members])], np.cumsum(own) - own)
+                if (100 * shared >= PERCENT * (len(tokens) + own - shared)).any():
+                    linked.append(c)
                     break
+                begin, opened = begin + opened, min(2 * opened, MOST_OPENED)
+        held[tokens] = 0
         if not linked:
-            if len(clusters) == len(unions):
-                unions = np.concatenate([unions, np.zeros_like(unions)])
+            if len(clusters) == unions.shape[1]:
+                unions = np.concatenate([unions, np.zeros_like(unions)], axis=1)
             linked = [len(clusters)]
-            unions[len(clusters)] = False
+            unions[:, len(clusters)] = False
             clusters.append([])
+            smallest.append(len(tokens))
         home, *others = linked
         for c in reversed(others):
             clusters[home] += clusters[c]
-            unions[home] |= unions[c]
-            unions[c] = unions[len(clusters) - 1]
-            clusters[c] = clusters[-1]
+            unions[:, home] |= unions[:, c]
+            unions[:, c] = unions[:, len(clusters) - 1]
+            smallest[home] = min(smallest[home], smallest[c])
+            clusters[c], smallest[c] = clusters[-1], smallest[-1]
             clusters.pop()
+            smallest.pop()
         clusters[home].append(i)
-        unions[home, columns] = True
-    return links
+        unions[columns, home] = True
+    return clusters
 
 
 def _link_group(group: pd.DataFrame) -> pd.DataFrame:
@@ -145,8 +158,10 @@ def _link_group(group: pd.DataFrame) -> pd.DataFrame:
     # Where an id has several texts, only one of them is the set that was asked for.
     right = [i for i, (own, tokens) in enumerate(zip(group["own"], sets, strict=True)) if own == _name(tokens)]
     own = group["own"].to_numpy()[right]
-    links = link_sets([sets[i] for i in right])
-    return pd.DataFrame({"a": own[[a for a, _ in links]], "b": own[[b for _, b in links]]}, dtype="int64")
+    # All members are linked with the smallest of their cluster, which most groups that share them agree on.
+    links = [(own[c], np.full(len(c), own[c].min())) for c in cluster_sets([sets[i] for i in right]) if len(c) > 1]
+    a, b = (np.concatenate([np.empty(0, np.int64), *side]) for side in (zip(*links, strict=True) if links else ((), ())))
+    return pd.DataFrame({"a": a, "b": b})[a != b]
 
 
 def _blocks(n_bytes: Column, block_bytes: int) -> Column:
@@ -166,7 +181,7 @@ def _unconnected(spread: DataFrame, roots: DataFrame, block_bytes: int) -> DataF
     """
     rooted = spread.join(roots.withColumnRenamed("node", "own"), "own", "left").withColumn("root", F.coalesce("root", "own"))
     pivots = rooted.where("own = `group`").select("group", F.col("root").alias("pivot"))
-    apart = rooted.join(pivots, "group").where("root != pivot")
+    apart = rooted.join(pivots, "group").where("root != pivot").checkpoint()
     parts = apart.groupBy("group").agg(_blocks(F.sum("n_bytes"), block_bytes).alias("parts"))
     part = F.pmod(F.xxhash64("own"), "parts").cast("int")
     left = apart.join(parts, "group").select("own", "group", F.explode(_numbers(F.col("blocks"))).alias("block"), part.alias("part"))
@@ -202,14 +217,15 @@ def group_similar(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataF
         placed = fetched.select("own", F.explode("places").alias("place"), "tokens")
         return placed.groupBy("place").applyInPandas(_link_group, "a long, b long")
 
-    large = members.groupBy("group").agg(_blocks(F.sum("n_bytes"), block_bytes).alias("blocks")).where("blocks > 1").checkpoint()
+    large = members.groupBy("group").agg(_blocks(F.sum("n_bytes"), block_bytes).alias("blocks")).where("blocks > 1")
     dealt = members.join(large, "group", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("own"), "blocks").cast("int"))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("own"), "blocks").cast("int")).checkpoint()
     # The pivot, whose name the group bears, goes to every block.
     block = F.explode(F.when(F.col("own") == F.col("group"), _numbers(F.col("blocks"))).otherwise(F.array("block")))
     roots = connected(link(dealt.select("own", "group", block.alias("block"), F.lit(0).alias("part"))))
-    if not large.isEmpty():
-        more = link(_unconnected(dealt.where("blocks > 1"), roots, block_bytes))
+    spread = dealt.where("blocks > 1")
+    if not spread.isEmpty():
+        more = link(_unconnected(spread, roots, block_bytes))
         roots = connected(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
     least = roots.join(sets, roots["node"] == sets["own"]).groupBy("root").agg(F.min("first").alias("component_id"))
     components = roots.join(least, "root").select(F.col("node").alias("own"), "component_id")

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -162,6 +163,16 @@ def test_similar_documents_equal_all_pairs(spark, block_bytes):
     assert found == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_a_cluster_is_linked_with_its_smallest_set():
+    chain, other = np.arange(1, 201, dtype=np.uint64), np.arange(1000, 1100, dtype=np.uint64)
+    # Neighbours share 90 of 110 tokens, the ends of the chain none.
+    sets = [chain[i : i + 100] for i in range(0, 101, 10)] + [other, other[:90]]
+    group = pd.DataFrame({"own": [jaccard_join._name(t) for t in sets], "tokens": [t.tobytes() for t in sets]})
+    links = jaccard_join._link_group(group)
+    chained, others = group["own"][:11], group["own"][11:]
+    assert set(zip(links["a"], links["b"])) == {(a, min(own)) for own in (chained, others) for a in own if a != min(own)}
+
+
 def test_similar_documents_of_repeated_ids_and_empty_tables(spark):
     rows = [(1, prose(1)), (1, prose(1)), (1, prose(2)), (2, prose(2) + " more"), (3, prose(1) + " more"), (4, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
