@@ -5,6 +5,9 @@ two tokens that end there are linked. Most groups hold one token of each with
 equal bytes. Those are the fast path: a table from A ids to the B ids of equal
 bytes recognises them, and they are counted in vectors as long as the
 vocabulary. Only the links of other groups are counted as pairs in a shuffle.
+
+No token of either spans the space before a word. So the distinct words of many
+texts are encoded once, and each text is put together from its words.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ import json
 import re
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,6 +31,8 @@ from quoteyard.session import new_output_dir
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The fast encoder recurses over white space, so longer runs go to the slower one.
 _LONG_SPACE = re.compile(r"\s{100000}")
+# Characters of text whose distinct words are encoded together, about.
+SLICE = 1 << 22
 _COLUMNS = {"n_a": "long", "n_b": "long", "n_groups": "long", "n_links": "long", "groups_sha256": "string"}
 
 
@@ -36,6 +43,28 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+class Aligned(NamedTuple):
+    """One text: its numbers of tokens, the two tokens that end each group, and the groups as ``a1,a2|b1;a3|b2,b3``."""
+
+    n_a: int
+    n_b: int
+    link_a: np.ndarray
+    link_b: np.ndarray
+    groups: str
+
+
+class _Words(NamedTuple):
+    """Words with a space before each; the links of word i are those from ``first_link[i]`` to ``first_link[i + 1]``."""
+
+    kept: np.ndarray
+    n_a: np.ndarray
+    n_b: np.ndarray
+    first_link: np.ndarray
+    link_a: np.ndarray
+    link_b: np.ndarray
+    groups: list[str]
+
+
 class Tokenizers:
     """Both tokenizers from the contents of their files, which travel to the tasks."""
 
@@ -109,23 +138,56 @@ class Tokenizers:
         write = lambda table, end: np.array([f"{i}{end}" for i in range(len(table))], object)
         return write(self.bytes_a, ","), write(self.bytes_a, "|"), write(self.bytes_b, ","), write(self.bytes_b, ";")
 
-    def align(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
-        """Ids of A and B for a space and the text, and the places of the tokens that end each group.
+    @cached_property
+    def _between_words(self) -> re.Pattern:
+        """Spaces after other than white space: no pre-token of A spans one, nor does a piece of B, unless its model says so."""
+        return re.compile(r" (?<=\S )(?!\Z)" if not any(re.search(rb"[^\s] ", piece) for piece in self.bytes_b) else r"(?!)")
+
+    def align(self, texts: list[str]) -> Iterator[Aligned | None]:
+        """How A and B cut a space and each text; None where a text is empty or a tokenizer does not keep all bytes.
 
-        None for a null or empty text, and where a tokenizer does not keep all bytes.
+        Tokens of both end with each word, so every distinct word is encoded once.
         """
-        if not text:
-            return None
-        data = b" " + text.encode()
-        a, b = self.encode_a(" " + text), self.pieces.encode(text, num_threads=1)
-        if b"".join(map(self.bytes_b.__getitem__, b)) != data or b"".join(map(self.bytes_a.__getitem__, a)) != data:
-            return None
-        a, b = np.array(a), np.array(b)
-        ends = np.intersect1d(*(np.cumsum(length[ids]) for length, ids in zip(self._lengths, (a, b), strict=True)), assume_unique=True, return_indices=True)
-        return a, b, ends[1], ends[2]
-
-    def describe(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> str:
-        """The groups as text: ``a1,a2|b1;a3|b2,b3``."""
+        split = [self._between_words.split(text) if text else [] for text in texts]
+        words = [*chain.from_iterable(split)]
+        distinct = dict.fromkeys(words)
+        known = self._align_words([*distinct])
+        distinct.update(zip(distinct, range(len(distinct)), strict=True))
+        codes = np.fromiter(map(distinct.__getitem__, words), np.int64, len(words))
+        stops = np.cumsum([len(own) for own in split])
+        # The links of every text, one after the other.
+        n_links = np.diff(known.first_link)[codes]
+        link_stops = np.append(0, np.cumsum(n_links))
+        places = np.arange(link_stops[-1]) + np.repeat(known.first_link[codes] - link_stops[:-1], n_links)
+        for own, stop in zip(split, stops.tolist(), strict=True):
+            at = codes[stop - len(own) : stop]
+            if not own or not known.kept[at].all():
+                yield None
+                continue
+            links = places[link_stops[stop - len(own)] : link_stops[stop]]
+            groups = "".join([known.groups[i] for i in at.tolist()])[:-1]
+            yield Aligned(int(known.n_a[at].sum()), int(known.n_b[at].sum()), known.link_a[links], known.link_b[links], groups)
+
+    def _align_words(self, words: list[str]) -> _Words:
+        data = [b" " + word.encode() for word in words]
+        encoded = [self.encode_a(" " + word) for word in words], self.pieces.encode(words, num_threads=1)
+        tables = self.bytes_a, self.bytes_b
+        kept = np.ones(len(words), bool)
+        for ids, table in zip(encoded, tables, strict=True):
+            kept &= [b"".join([table[i] for i in own]) == word for own, word in zip(ids, data, strict=True)]
+        for i in np.flatnonzero(~kept).tolist():
+            encoded[0][i] = encoded[1][i] = []
+        n_a, n_b = (np.array([len(own) for own in ids], np.int64) for ids in encoded)
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in encoded)
+        ends = (np.cumsum(length[ids]) for length, ids in zip(self._lengths, (a, b), strict=True))
+        _, last_a, last_b = np.intersect1d(*ends, assume_unique=True, return_indices=True)
+        parts = self._describe(a, b, last_a, last_b)
+        cuts = np.append(0, np.cumsum(n_a + n_b)).tolist()
+        first_link = np.searchsorted(last_a, np.append(0, np.cumsum(n_a)))
+        return _Words(kept, n_a, n_b, first_link, a[last_a], b[last_b], ["".join(parts[i:j]) for i, j in pairwise(cuts)])
+
+    def _describe(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> list[str]:
+        """The groups as text, a string for each token: ``a1,a2|b1;a3|b2,b3;``."""
         parts = np.empty(len(a) + len(b), object)
         middle_a, end_a, middle_b, end_b = self._written
         for ids, last, middle, end, before in ((a, last_a, middle_a, end_a, last_b), (b, last_b, middle_b, end_b, last_a)):
@@ -135,7 +197,20 @@ class Tokenizers:
             # Tokens of the other side that come first: those of earlier groups, for B also those of its own group.
             others = np.append(0, before + 1)
             parts[np.arange(len(ids)) + others[group + (ids is b)]] = written
-        return "".join(parts)[:-1]
+        return parts.tolist()
+
+
+def _slices(texts: list[str | None]) -> Iterator[list[str]]:
+    """The texts in turn, in lists of about SLICE characters."""
+    own, size = [], 0
+    for text in texts:
+        own.append(text or "")
+        size += len(own[-1])
+        if size >= SLICE:
+            yield own
+            own, size = [], 0
+    if own:
+        yield own
 
 
 def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,19 +231,17 @@ def align_texts(documents: DataFrame, tokenizers: Tokenizers) -> DataFrame:
         own = sent.value
         for batch in batches:
             rows = []
-            for text in batch["text"]:
-                found = own.align(text)
+            for found in chain.from_iterable(map(own.align, _slices(batch["text"].tolist()))):
                 if found is None:
                     rows.append((0, 0, 0, 0, "", [], [], []))
                     continue
-                a, b, last_a, last_b = found
-                link_a, link_b = a[last_a], b[last_b]
+                n_a, n_b, link_a, link_b, groups = found
                 same = own.same[link_a] == link_b
                 ids, times = _counted(link_a[same])
                 pairs, often = _counted(link_a[~same] * size_b + link_b[~same])
                 others = [{"a": p // size_b, "b": p % size_b, "n": n} for p, n in zip(pairs.tolist(), often.tolist(), strict=True)]
-                digest = hashlib.sha256(own.describe(*found).encode()).hexdigest()
-                rows.append((len(a), len(b), len(last_a), len(last_a), digest, ids, times, others))
+                digest = hashlib.sha256(groups.encode()).hexdigest()
+                rows.append((n_a, n_b, len(link_a), len(link_a), digest, ids, times, others))
             out = pd.DataFrame(rows, columns=[*_COLUMNS, "same_ids", "same_n", "pairs"])
             yield pd.concat([batch[["row", "doc_id"]].reset_index(drop=True), out], axis=1)
 

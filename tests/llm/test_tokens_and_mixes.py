@@ -96,6 +96,23 @@ def test_alignment_equals_a_direct_count(spark):
     assert alignment.align_corpus(table.limit(0), both).count() == 0
 
 
+def test_words_are_encoded_once_and_as_in_their_texts(monkeypatch):
+    pytest.importorskip("tiktoken")
+    both = alignment.Tokenizers.read(*(os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")))
+    rng = random.Random(6)
+    texts = ["".join(rng.choices([" ", "  ", "\n", "\t", "\0", "\u3000", "a", "the", "é", "'s", "12", "{", "\r"], k=12)) for _ in range(300)]
+    for text, found in zip(texts, both.align(texts), strict=True):
+        a, b = both.encode_a(" " + text), both.pieces.encode(text)
+        groups = [[side.split(",") for side in group.split("|")] for group in found.groups.split(";")]
+        assert [[int(i) for group in groups for i in group[side]] for side in (0, 1)] == [a, b]
+        assert (found.n_a, found.n_b, len(found.link_a)) == (len(a), len(b), len(groups))
+    encoded = []
+    encode = both.encode_a
+    monkeypatch.setattr(both, "encode_a", lambda text: encoded.append(text) or encode(text))
+    assert len(list(both.align(["the old tree and the old river"] * 50))) == 50
+    assert sorted(encoded) == [" and", " old", " river", " the", " tree"]
+
+
 def filled(sizes, weights, most):
     """Targets by sharing the excess again and again until no source has too much."""
     targets, full = {}, {}
