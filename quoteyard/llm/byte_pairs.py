@@ -40,6 +40,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, file))}
 
 
+def _tokens(ranks: dict[bytes, int]) -> dict[int, bytes]:
+    return {rank: token for token, rank in ranks.items()}
+
+
 @functools.cache
 def _classes() -> np.ndarray:
     kinds = {"L": LETTER, "N": NUMBER}
@@ -200,14 +204,24 @@ def _reassemble(blocks: pd.DataFrame, encoded: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["doc_id", "ids"])
 
 
-def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def _join_tokens(batch: pd.Series, tokens: dict[int, bytes]) -> pd.Series:
+    token = tokens.__getitem__
+    return pd.Series([b"".join(map(token, one.tolist())) for one in batch], dtype=object)
+
+
+def encode(documents: DataFrame, ranks: dict[bytes, int], as_bytes: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` (array of int) of every document; null and empty texts have no ids.
 
+    With ``as_bytes`` also ``packed``, the ids as unsigned 32-bit numbers, the
+    lowest byte first, and ``decoded``, the bytes that they stand for. Both are
+    made where the ids are, which spares sending these to Python again.
+
     ``documents`` is read twice and must be a stored table, whose rows come in
     the same order each time; a difference ends the job with an error.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(ranks)
+    tokens = spark.sparkContext.broadcast(_tokens(ranks)) if as_bytes else None
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -241,31 +255,28 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 lengths = np.fromiter(map(len, found), np.uint32, len(found))
                 yield pd.DataFrame([{"block": row.block, "bucket": row.bucket, "lengths": _pack(lengths), "ids": _pack(flat)}])
 
+    def reassemble(blocks: pd.DataFrame, encoded: pd.DataFrame) -> pd.DataFrame:
+        whole = _reassemble(blocks, encoded)
+        if tokens is None:
+            return whole
+        packed = pd.Series([ids.astype("<u4").tobytes() for ids in whole["ids"]], dtype=object)
+        return whole.assign(packed=packed, decoded=_join_tokens(whole["ids"], tokens.value))
+
     texts = documents.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
     placed = texts.mapInPandas(number, "block long, ids array<string>, counts array<int>, numbers binary, buckets binary")
     words = texts.mapInPandas(list_words, "bucket int, block long, words binary").repartition("bucket").sortWithinPartitions("bucket")
     encoded = words.mapInPandas(encode_words, "block long, bucket int, lengths binary, ids binary")
-    whole = placed.groupBy("block").cogroup(encoded.groupBy("block")).applyInPandas(_reassemble, "doc_id string, ids array<int>")
-    return whole.select(F.col("doc_id").cast(documents.schema["doc_id"].dataType).alias("doc_id"), "ids")
+    schema = "doc_id string, ids array<int>" + (", packed binary, decoded binary" if as_bytes else "")
+    whole = placed.groupBy("block").cogroup(encoded.groupBy("block")).applyInPandas(reassemble, schema)
+    return whole.withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType))
 
 
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that a column of id arrays stands for."""
-    table = SparkSession.active().sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    table = SparkSession.active().sparkContext.broadcast(_tokens(ranks))
 
     @F.pandas_udf("binary")
     def join_bytes(batch: pd.Series) -> pd.Series:
-        token = table.value.__getitem__
-        return pd.Series([b"".join(map(token, one.tolist())) for one in batch], dtype=object)
+        return _join_tokens(batch, table.value)
 
     return join_bytes(ids)
-
-
-def packed(ids: Column) -> Column:
-    """Id arrays as bytes: unsigned 32-bit numbers, the lowest byte first."""
-
-    @F.pandas_udf("binary")
-    def pack(batch: pd.Series) -> pd.Series:
-        return pd.Series([np.asarray(one, "<u4").tobytes() for one in batch], dtype=object)
-
-    return pack(ids)

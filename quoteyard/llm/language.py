@@ -158,7 +158,8 @@ def identify(model: LanguageModel, text: Column) -> Column:
             lang, score, fit = score_texts(shared.value, texts.tolist())
             yield pd.DataFrame({"lang": lang, "score": score, "fit": fit})
 
-    return predict(text)
+    # Else a filter on the result scores each text once more, in another Python process.
+    return predict.asNondeterministic()(text)
 
 
 def least_fits(model: LanguageModel, labelled: DataFrame) -> dict[str, float]:

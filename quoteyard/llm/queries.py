@@ -89,12 +89,11 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def encode_and_check(documents: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` of each document, with SHA-256 digests of the ids and of the bytes that they decode to."""
     ranks = byte_pairs.read_ranks(vocabulary)
-    ids = F.col("ids")
-    return byte_pairs.encode(documents, ranks).select(
+    return byte_pairs.encode(documents, ranks, as_bytes=True).select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(byte_pairs.packed(ids), 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decode(ids, ranks), 256).alias("decoded_sha256"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 

@@ -218,4 +218,5 @@ def remove_repeats(documents: DataFrame, as_text: bool = False) -> DataFrame:
     # With this filter the join shuffles what the search for phrases has shuffled already.
     known = documents.where("doc_id is not null").join(ranges, "doc_id", "left")
     unknown = documents.where("doc_id is null").withColumn("_ranges", F.lit(None))
-    return known.unionByName(unknown).withColumn("_cut", cut("text", "_ranges")).select(*own, "_cut.*")
+    # Else a filter on what is left cuts each text once more, in another Python process.
+    return known.unionByName(unknown).withColumn("_cut", cut.asNondeterministic()("text", "_ranges")).select(*own, "_cut.*")
